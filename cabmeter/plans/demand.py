@@ -265,3 +265,34 @@ FROM (SELECT (SELECT min((c.dropoff_latitude - z.centre_lat) * (c.dropoff_latitu
                        + (c.dropoff_longitude - z.centre_lon) * (c.dropoff_longitude - z.centre_lon))
               FROM taxi_zones z) AS d
       FROM {q.CLEAN_DURATION} AS c) t"""
+
+
+FEATURE_TABLE_COLUMNS = (
+    "trip_id", "pickup_ts", "dropoff_ts", "pickup_hr", "Duration_in_mins", "Speed_mph",
+    "pickup_month", "pickup_day", "passenger_count", "trip_distance", "fare_amount", "tip_amount",
+    "total_amount", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+    "pickup_zone", "dropoff_zone")
+
+
+def duration_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the duration feature table, partitioned by pickup month, and return it.
+
+    One row per duration-clean row (copies kept) with the time, speed and
+    weekday features and the nearest zone of both trip ends.  A rerun
+    overwrites the table whole.
+    """
+    from cabmeter.session import output_path
+    from cabmeter.sources.tables import table_path
+    table = with_zones(enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))),
+                       zone_centres(read_zones(spark, data_dir))).select(*FEATURE_TABLE_COLUMNS)
+    path = output_path(spark, "duration-features", table_path(data_dir, "yellow_trips"))
+    table.write.mode("overwrite").partitionBy("pickup_month").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*FEATURE_TABLE_COLUMNS)
+
+
+DURATION_FEATURE_TABLE_SQL = f"""
+SELECT trip_id, CAST(pickup_ts AS TIMESTAMP) AS pickup_ts, CAST(dropoff_ts AS TIMESTAMP) AS dropoff_ts,
+       pickup_hr, Duration_in_mins, Speed_mph, pickup_month, pickup_day, passenger_count,
+       trip_distance, fare_amount, tip_amount, total_amount, pickup_longitude, pickup_latitude,
+       dropoff_longitude, dropoff_latitude, pickup_zone, dropoff_zone
+FROM {q.zoned(q.enriched(q.CLEAN_DURATION))}"""

@@ -88,3 +88,14 @@ def zoned(source: str) -> str:
 
 # Clean duration trips, one per trip id, with features and zones.
 CLEAN_TRIPS = zoned(enriched(one_per_trip(CLEAN_DURATION)))
+
+
+TRIP_TABLE_SQL = f"""
+SELECT trip_id, VendorID, CAST(pickup_ts AS TIMESTAMP) AS pickup_ts,
+       CAST(dropoff_ts AS TIMESTAMP) AS dropoff_ts, passenger_count, trip_distance,
+       pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude,
+       dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, strftime(pickup_ts, '%Y-%m') AS pickup_month
+FROM (SELECT *, {PICKUP_TS} AS pickup_ts, {DROPOFF_TS} AS dropoff_ts
+      FROM {one_per_trip('yellow_trips')}) t
+WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL"""
