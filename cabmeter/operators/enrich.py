@@ -26,13 +26,10 @@ def with_times(df: DataFrame, pickup_text: str = "tpep_pickup_datetime",
     })
 
 
-def enrich_trips(df: DataFrame, pickup_text: str = "tpep_pickup_datetime",
-                 dropoff_text: str = "tpep_dropoff_datetime",
-                 distance: str = "trip_distance") -> DataFrame:
-    """Add the duration flow's features to every row."""
-    timed = with_times(df, pickup_text, dropoff_text)
+def time_features(df: DataFrame, distance: str = "trip_distance") -> DataFrame:
+    """Add the features that follow from ``pickup_ts``, ``dropoff_ts`` and the distance."""
     minutes = duration_minutes("pickup_ts", "dropoff_ts")
-    return timed.withColumns({
+    return df.withColumns({
         "pickup_text": time_text("pickup_ts"),
         "pickup_hr": F.hour("pickup_ts"),
         "Duration_in_mins": minutes,
@@ -40,3 +37,10 @@ def enrich_trips(df: DataFrame, pickup_text: str = "tpep_pickup_datetime",
         "pickup_month": F.month("pickup_ts"),
         "pickup_day": weekday_name("pickup_ts"),
     })
+
+
+def enrich_trips(df: DataFrame, pickup_text: str = "tpep_pickup_datetime",
+                 dropoff_text: str = "tpep_dropoff_datetime",
+                 distance: str = "trip_distance") -> DataFrame:
+    """Add the duration flow's features to every row."""
+    return time_features(with_times(df, pickup_text, dropoff_text), distance)

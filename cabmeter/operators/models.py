@@ -95,10 +95,9 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str = "label",
                reg_param: float = 0.0) -> LinearFit:
     """Least squares with intercept and an optional ridge penalty, by normal equations.
 
-    One aggregation pass gathers the means and the population co-moments of
-    the features and the label (Spark's covariance aggregates merge centred
-    moments, so coordinates far from zero lose no precision); the small system
-    is solved on the driver.  Weights solve (C + (reg / sd_y) diag(C)) w = c,
+    A first aggregation pass gathers counts, means and ranges; a second sums
+    the products of centred values, so coordinates far from zero lose no
+    precision.  The small system is solved on the driver.  Weights solve (C + (reg / sd_y) diag(C)) w = c,
     with C the feature covariances, c their covariances with the label and
     sd_y the label's population deviation; reg = 0 is ordinary least squares.
     This is the standardised ridge penalty of MLlib's linear regression.  A
@@ -111,30 +110,34 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str = "label",
     y = F.col(label).cast("double")
     rows = df.select(*[xi.alias(f"x{i}") for i, xi in enumerate(x)], y.alias("y")).dropna()
     xs = [F.col(f"x{i}") for i in range(k)]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.var_pop("y").alias("vy")]
-    aggs += [F.avg(xs[i]).alias(f"m{i}") for i in range(k)]
-    aggs += [F.min(xs[i]).alias(f"lo{i}") for i in range(k)]
-    aggs += [F.max(xs[i]).alias(f"hi{i}") for i in range(k)]
-    aggs += [F.covar_pop(xs[i], F.col("y")).alias(f"cy{i}") for i in range(k)]
-    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    st = rows.agg(*aggs).first()
-    if not st["n"]:
+    first = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"),
+                     *[F.avg(xs[i]).alias(f"m{i}") for i in range(k)],
+                     *[F.min(xs[i]).alias(f"lo{i}") for i in range(k)],
+                     *[F.max(xs[i]).alias(f"hi{i}") for i in range(k)]).first()
+    if not first["n"]:
         raise ValueError("no complete rows to fit")
+    dx = [xs[i] - F.lit(first[f"m{i}"]) for i in range(k)]
+    dy = F.col("y") - F.lit(first["my"])
+    sums = [F.sum(dy * dy).alias("syy")]
+    sums += [F.sum(dx[i] * dy).alias(f"cy{i}") for i in range(k)]
+    sums += [F.sum(dx[i] * dx[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
+    second = rows.agg(*sums).first()
+    n = float(first["n"])
     C = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            C[i, j] = C[j, i] = st[f"c{i}_{j}"]
-    c = np.array([st[f"cy{i}"] for i in range(k)])
-    means = np.array([st[f"m{i}"] for i in range(k)])
-    varies = np.array([st[f"lo{i}"] < st[f"hi{i}"] for i in range(k)])
+            C[i, j] = C[j, i] = second[f"c{i}_{j}"] / n
+    c = np.array([second[f"cy{i}"] / n for i in range(k)])
+    sd_y = float(np.sqrt(second["syy"] / n))
+    means = np.array([first[f"m{i}"] for i in range(k)])
+    varies = np.array([first[f"lo{i}"] < first[f"hi{i}"] for i in range(k)])
     w = np.zeros(k)
     if varies.any():
         A = C[np.ix_(varies, varies)]
-        sd_y = float(np.sqrt(st["vy"])) if st["vy"] else 0.0
         if reg_param > 0 and sd_y > 0:
             A = A + (reg_param / sd_y) * np.diag(np.diag(A))
         w[varies] = np.linalg.lstsq(A, c[varies], rcond=None)[0]
-    intercept = float(st["my"] - w @ means)
+    intercept = float(first["my"] - w @ means)
     return LinearFit(tuple(feats), intercept, tuple(float(v) for v in w))
 
 

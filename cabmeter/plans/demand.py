@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabmeter.functions.geo import grid_cell
 from cabmeter.operators import cleaning
 from cabmeter.operators.dedup import dedup_trips
-from cabmeter.operators.enrich import enrich_trips
+from cabmeter.operators.enrich import enrich_trips, time_features, with_times
 from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles
 from cabmeter.operators.zones import assignment_cost, with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
@@ -23,8 +23,15 @@ from cabmeter.sources.tables import read_rate_codes, read_yellow, read_zones
 
 
 def clean_trips(spark: SparkSession, data_dir: str, zones: bool = True) -> DataFrame:
-    """Duration-clean yellow trips, one per trip id, with features (and zones)."""
-    trips = enrich_trips(dedup_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))))
+    """Duration-clean yellow trips, one per trip id, with features (and zones).
+
+    Times are parsed before deduplication and the raw time texts dropped, so
+    the deduplication carries fixed-width values only and runs as a hash
+    aggregation; the other features are derived after it, from the parsed times.
+    """
+    clean = cleaning.clean_for_duration(read_yellow(spark, data_dir))
+    timed = with_times(clean).drop("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    trips = time_features(dedup_trips(timed))
     if zones:
         trips = with_zones(trips, zone_centres(read_zones(spark, data_dir)))
     return trips
@@ -145,7 +152,8 @@ FROM {q.CLEAN_TRIPS} WHERE RatecodeID = 1 GROUP BY ALL"""
 
 def pickup_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips and mean fare per 0.005-degree pickup cell."""
-    t = dedup_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir)))
+    clean = cleaning.clean_for_duration(read_yellow(spark, data_dir))
+    t = dedup_trips(clean.select("trip_id", "pickup_latitude", "pickup_longitude", "fare_amount"))
     return t.groupBy(grid_cell("pickup_latitude", 0.005).alias("lat_cell"),
                      grid_cell("pickup_longitude", 0.005).alias("lon_cell")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("mean_fare"))

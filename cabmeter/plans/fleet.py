@@ -144,13 +144,14 @@ GROUP BY ALL"""
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: trips, share stored and forwarded, share with a missing or bad time."""
-    t = dedup_trips(read_yellow(spark, data_dir))
     stored = F.coalesce(F.upper(F.trim("store_and_fwd_flag")) == F.lit("Y"), F.lit(False))
     bad = ~F.coalesce(cleaning.times_rule(), F.lit(False))
+    t = dedup_trips(read_yellow(spark, data_dir).select(
+        "trip_id", "VendorID", stored.cast("double").alias("stored"),
+        bad.cast("double").alias("bad")))
     return t.groupBy("VendorID").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg(stored.cast("double")).alias("stored_share"),
-        F.avg(bad.cast("double")).alias("bad_time_share"))
+        F.count(F.lit(1)).alias("trips"), F.avg("stored").alias("stored_share"),
+        F.avg("bad").alias("bad_time_share"))
 
 
 VENDOR_SUMMARY_SQL = f"""
@@ -185,14 +186,20 @@ WHERE pickup_ts IS NOT NULL GROUP BY ALL"""
 
 
 def _quality_rows(df: DataFrame, table: str) -> DataFrame:
-    """One aggregation pass profiling every column of one table."""
+    """Profile every column of one table.
+
+    One aggregation pass gives the counts and ranges.  Distinct values are
+    counted by unpivoting to (column, value) pairs, grouping them (partial
+    aggregation removes repeats before the shuffle) and counting groups per
+    column, which avoids one distinct-aggregate expansion per column.
+    """
     aggs, rows = [F.count(F.lit(1)).alias("__rows")], []
+    numeric_types = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType)
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        numeric = isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType))
+        numeric = isinstance(f.dataType, numeric_types)
         floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         aggs.append(F.count_if(c.isNull()).alias(f"nl{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
         if numeric:
             d = c.cast("double")
             finite = F.when(~F.isnan(d), d) if floating else d
@@ -204,16 +211,29 @@ def _quality_rows(df: DataFrame, table: str) -> DataFrame:
         none_l = F.lit(None).cast("bigint")
         none_d = F.lit(None).cast("double")
         rows.append(F.struct(
-            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+            F.lit(f.name).alias("column_name"),
             F.col("__rows").cast("bigint").alias("rows"), F.col(f"nl{i}").cast("bigint").alias("nulls"),
             (F.col(f"na{i}").cast("bigint") if numeric else none_l).alias("nans"),
             (F.col(f"z{i}").cast("bigint") if numeric else none_l).alias("zeros"),
             (F.col(f"ng{i}").cast("bigint") if numeric else none_l).alias("negatives"),
             (none_l if numeric else F.col(f"b{i}").cast("bigint")).alias("blanks"),
             (F.col(f"lo{i}") if numeric else none_d).alias("min"),
-            (F.col(f"hi{i}") if numeric else none_d).alias("max"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values")))
-    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")
+            (F.col(f"hi{i}") if numeric else none_d).alias("max")))
+    measures = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"),
+                 (F.col(f.name).cast("double") if not isinstance(f.dataType, T.StringType)
+                  else F.lit(None).cast("double")).alias("d"),
+                 (F.col(f.name) if isinstance(f.dataType, T.StringType)
+                  else F.lit(None).cast("string")).alias("s"))
+        for f in df.schema.fields])).alias("__p")).select("__p.*")
+    distinct = (pairs.filter(F.col("d").isNotNull() | F.col("s").isNotNull())
+                .groupBy("column_name", "d", "s").agg()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (measures.join(distinct, "column_name", "left")
+            .select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "nans",
+                    "zeros", "negatives", "blanks", "min", "max",
+                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
