@@ -228,7 +228,7 @@ def _quality_rows(df: DataFrame, table: str) -> DataFrame:
                   else F.lit(None).cast("string")).alias("s"))
         for f in df.schema.fields])).alias("__p")).select("__p.*")
     distinct = (pairs.filter(F.col("d").isNotNull() | F.col("s").isNotNull())
-                .groupBy("column_name", "d", "s").agg()
+                .select("column_name", "d", "s").distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
     return (measures.join(distinct, "column_name", "left")
             .select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "nans",

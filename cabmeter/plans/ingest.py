@@ -36,7 +36,10 @@ def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine written by ``trip_ingest`` (runs the ingest when missing)."""
+    """Records with a missing or unparseable time, once per trip id, with the reason.
+
+    Runs the ingest (which rewrites both outputs) and returns the quarantine.
+    """
     source = table_path(data_dir, "yellow_trips")
     base = output_path(spark, "trip-ingest", source)
     trip_ingest(spark, data_dir)
@@ -44,3 +47,13 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIP_INGEST_SQL = q.TRIP_TABLE_SQL
+
+
+TRIP_QUARANTINE_SQL = f"""
+SELECT trip_id,
+  CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'missing_time'
+       WHEN {q.PICKUP_TS} IS NULL THEN 'bad_pickup_time'
+       ELSE 'bad_dropoff_time' END AS reason,
+  tpep_pickup_datetime, tpep_dropoff_datetime
+FROM {q.one_per_trip('yellow_trips')}
+WHERE {q.PICKUP_TS} IS NULL OR {q.DROPOFF_TS} IS NULL"""

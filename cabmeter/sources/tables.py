@@ -95,15 +95,20 @@ def read_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = YELLOW_SCHEMA,
-                   infer_schema: bool = False) -> DataFrame:
+                   infer_schema: bool = False, null_value: str | None = None) -> DataFrame:
     """Read delivered comma-separated trip files: one file, a folder or a glob.
 
     The header row names the columns.  With ``schema`` the types are declared;
     ``infer_schema=True`` (and ``schema=None``) infers them instead at the cost
-    of an extra pass over the files.
+    of an extra pass over the files.  Empty fields are nulls unless
+    ``null_value`` names another null marker, in which case quoted empty texts
+    stay empty texts.  White space around values is kept.
     """
     use_utc(spark)
-    reader = spark.read.option("header", True).option("sep", ",").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("sep", ",").option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None and not infer_schema:
         reader = reader.schema(schema)
     else:
