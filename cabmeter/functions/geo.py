@@ -1,21 +1,28 @@
 """Nearest-centre labelling in the latitude-longitude degree plane.
 
 The centres (zone centres or fitted cluster centres) are a small table whose
-size is checked before use.  Up to ``UNROLL_LIMIT`` centres become one
-code-generated projection, ``least`` over ``(squared distance, id)`` structs;
-larger sets use a literal array with a higher-order ``aggregate``.  Either way
-the labelling is a narrow projection: no join and no shuffle of the trips.
+size is checked before use and which travels to the tasks inside the function
+closure.  Labelling is a narrow, Arrow-batched NumPy evaluation over each
+batch of rows: no join and no shuffle of the trips.
+
+An expression form exists too (``nearest_expression``), but a few dozen
+centres turn it into a generated method too large for the JVM to compile to
+native code, and it runs several times slower than the vectorised form.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-UNROLL_LIMIT = 64
 MAX_CENTRES = 100_000
+ROW_CHUNK = 4096
+CENTRE_CHUNK = 1024
 
 
 def _col(c: str | Column) -> Column:
@@ -41,40 +48,93 @@ def squared_distance(lat: Column, lon: Column, c_lat: float, c_lon: float) -> Co
     return dlat * dlat + dlon * dlon
 
 
-def _nearest(lat: Column, lon: Column, centres: Sequence[tuple[int, float, float]]) -> Column:
-    """Struct (d, id) of the nearest centre; ties go to the smaller id."""
-    if len(centres) <= UNROLL_LIMIT:
-        items = [F.struct(squared_distance(lat, lon, cl, co).alias("d"), F.lit(cid).alias("id"))
-                 for cid, cl, co in centres]
-        return items[0] if len(items) == 1 else F.least(*items)
-    arr = F.array(*[F.struct(F.lit(cid).alias("id"), F.lit(cl).alias("lat"), F.lit(co).alias("lon"))
-                    for cid, cl, co in centres])
-
-    def dist(c):
-        dlat = lat - c["lat"]
-        dlon = lon - c["lon"]
-        return F.struct((dlat * dlat + dlon * dlon).alias("d"), c["id"].alias("id"))
-
-    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("int").alias("id"))
-    return F.aggregate(arr, start, lambda acc, c: F.least(acc, dist(c)))
-
-
-def _usable(lat: Column, lon: Column) -> Column:
-    return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-
-
-def nearest_centre(lat: str | Column, lon: str | Column,
-                   centres: Sequence[tuple[int, float, float]]) -> Column:
-    """Id of the nearest centre, or null when a coordinate is null or NaN."""
-    la, lo = _col(lat), _col(lon)
-    return F.when(_usable(la, lo), _nearest(la, lo, centres)["id"])
-
-
-def nearest_centre_distance2(lat: str | Column, lon: str | Column,
-                             centres: Sequence[tuple[int, float, float]]) -> Column:
-    """Squared distance to the nearest centre, or null when a coordinate is unusable."""
+def _kernel(row_chunk: int, centre_chunk: int):
+    """The nearest-centre search over arrays, built as a closure so that it is
+    shipped to the Python workers by value with the function that uses it."""
+
+    def search(lat, lon, ids, c_lat, c_lon):
+        n = len(lat)
+        best_i = np.zeros(n, dtype=np.int64)
+        best_d = np.full(n, np.inf)
+        for r0 in range(0, n, row_chunk):
+            la = lat[r0:r0 + row_chunk, None]
+            lo = lon[r0:r0 + row_chunk, None]
+            rows = slice(r0, r0 + row_chunk)
+            for c0 in range(0, len(ids), centre_chunk):
+                dlat = la - c_lat[None, c0:c0 + centre_chunk]
+                dlon = lo - c_lon[None, c0:c0 + centre_chunk]
+                d = dlat * dlat + dlon * dlon
+                j = np.argmin(d, axis=1)
+                dj = d[np.arange(len(j)), j]
+                better = dj < best_d[rows]
+                best_d[rows] = np.where(better, dj, best_d[rows])
+                best_i[rows] = np.where(better, j + c0, best_i[rows])
+        return best_i, best_d
+
+    return search
+
+
+def nearest_arrays(lat: np.ndarray, lon: np.ndarray, ids: np.ndarray, c_lat: np.ndarray,
+                   c_lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index into the centres and squared distance of each point's nearest centre.
+
+    Centres must be in ascending id order, so the first minimum is the
+    smallest id.  Rows are taken in chunks and centres in blocks, so memory
+    stays bounded for large centre sets.
+    """
+    return _kernel(ROW_CHUNK, CENTRE_CHUNK)(lat, lon, ids, c_lat, c_lon)
+
+
+_NEAREST_TYPE = T.StructType([T.StructField("id", T.IntegerType()),
+                              T.StructField("d", T.DoubleType())])
+
+
+def nearest_udf(centres: Sequence[tuple[int, float, float]]):
+    """Vectorised UDF (lat, lon) -> struct(id, d) of the nearest centre; null when unusable."""
+    ordered = sorted(centres)
+    ids = np.array([c[0] for c in ordered], dtype=np.int64)
+    c_lat = np.array([c[1] for c in ordered], dtype=np.float64)
+    c_lon = np.array([c[2] for c in ordered], dtype=np.float64)
+    search = _kernel(ROW_CHUNK, CENTRE_CHUNK)
+
+    @F.pandas_udf(_NEAREST_TYPE)
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        la = lat.to_numpy(dtype=np.float64, na_value=np.nan)
+        lo = lon.to_numpy(dtype=np.float64, na_value=np.nan)
+        bad = np.isnan(la) | np.isnan(lo)
+        idx, dist = search(np.where(bad, 0.0, la), np.where(bad, 0.0, lo), ids, c_lat, c_lon)
+        out = pd.DataFrame({"id": pd.array(ids[idx], dtype="Int32"), "d": dist})
+        out.loc[bad, "id"] = pd.NA
+        out.loc[bad, "d"] = np.nan
+        return out
+
+    return nearest
+
+
+def with_nearest(df: DataFrame, lat: str | Column, lon: str | Column,
+                 centres: Sequence[tuple[int, float, float]], id_col: str,
+                 distance_col: str | None = None) -> DataFrame:
+    """Add the id of the nearest centre (ties to the smaller id) and, optionally,
+    the squared distance to it; both are null when a coordinate is null or NaN."""
+    la, lo = _col(lat).cast("double"), _col(lon).cast("double")
+    usable = la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
+    tmp = f"__{id_col}_nearest"
+    out = df.withColumn(tmp, nearest_udf(centres)(la, lo))
+    out = out.withColumn(id_col, F.when(usable, F.col(f"{tmp}.id")))
+    if distance_col:
+        out = out.withColumn(distance_col, F.when(usable, F.col(f"{tmp}.d")))
+    return out.drop(tmp)
+
+
+def nearest_expression(lat: str | Column, lon: str | Column,
+                       centres: Sequence[tuple[int, float, float]]) -> Column:
+    """The nearest centre id as one built-in expression (least over (d, id) structs)."""
     la, lo = _col(lat), _col(lon)
-    return F.when(_usable(la, lo), _nearest(la, lo, centres)["d"])
+    items = [F.struct(squared_distance(la, lo, cl, co).alias("d"), F.lit(cid).alias("id"))
+             for cid, cl, co in sorted(centres)]
+    best = items[0] if len(items) == 1 else F.least(*items)
+    usable = la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
+    return F.when(usable, best["id"])
 
 
 def grid_cell(value: str | Column, size: float) -> Column:

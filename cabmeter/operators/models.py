@@ -21,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.geo import nearest_centre, nearest_centre_distance2
+from cabmeter.functions.geo import with_nearest
 from cabmeter.session import shared_dir
 
 
@@ -66,8 +66,7 @@ def cluster_summary(df: DataFrame, centres: Sequence[tuple[int, float, float]],
                     lat: str, lon: str) -> DataFrame:
     """Per centre: id, position, points nearest it (ties to the smaller id), and their cost."""
     spark = df.sparkSession
-    labelled = df.select(nearest_centre(lat, lon, centres).alias("cluster_id"),
-                         nearest_centre_distance2(lat, lon, centres).alias("d2"))
+    labelled = with_nearest(df.select(lat, lon), lat, lon, centres, "cluster_id", "d2")
     stats = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points"),
                                                F.sum("d2").alias("cost"))
     pos = spark.createDataFrame([(c, la, lo) for c, la, lo in centres],

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.geo import collect_centres, nearest_centre, nearest_centre_distance2
+from cabmeter.functions.geo import collect_centres, with_nearest
 
 
 def zone_centres(zones: DataFrame) -> list[tuple[int, float, float]]:
@@ -24,15 +24,13 @@ def with_zones(df: DataFrame, centres: Sequence[tuple[int, float, float]],
                dropoff: tuple[str, str] = ("dropoff_latitude", "dropoff_longitude"),
                names: tuple[str, str] = ("pickup_zone", "dropoff_zone")) -> DataFrame:
     """Add the nearest centre id of both trip ends (ties to the smaller id)."""
-    return df.withColumns({
-        names[0]: nearest_centre(pickup[0], pickup[1], centres),
-        names[1]: nearest_centre(dropoff[0], dropoff[1], centres),
-    })
+    out = with_nearest(df, pickup[0], pickup[1], centres, names[0])
+    return with_nearest(out, dropoff[0], dropoff[1], centres, names[1])
 
 
 def assignment_cost(df: DataFrame, centres: Sequence[tuple[int, float, float]],
                     lat: str = "dropoff_latitude", lon: str = "dropoff_longitude") -> DataFrame:
     """Points, summed squared distance to the nearest centre, and its mean (one row)."""
-    d2 = nearest_centre_distance2(lat, lon, centres)
-    return (df.agg(F.count(F.lit(1)).alias("points"), F.sum(d2).alias("cost"))
+    labelled = with_nearest(df.select(lat, lon), lat, lon, centres, "__zone", "__d2")
+    return (labelled.agg(F.count(F.lit(1)).alias("points"), F.sum("__d2").alias("cost"))
             .withColumn("mean_cost", F.try_divide(F.col("cost"), F.col("points").cast("double"))))

@@ -12,3 +12,6 @@ from cabmeter.sources.tables import (
     read_zones,
     register_trips_view,
 )
+
+__all__ = ["GREEN_SCHEMA", "YELLOW_SCHEMA", "read_green", "read_payment_types", "read_rate_codes",
+           "read_table", "read_trips_csv", "read_yellow", "read_zones", "register_trips_view"]

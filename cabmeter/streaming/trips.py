@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabmeter.functions.geo import nearest_centre
+from cabmeter.functions.geo import with_nearest
 from cabmeter.functions.times import parse_trip_time
 from cabmeter.operators import cleaning
 from cabmeter.operators.ingest import quarantined, typed_trips
@@ -103,9 +103,9 @@ def start_hourly_revenue(stream: DataFrame, path: str, checkpoint: str,
 def zone_counts(stream: DataFrame, centres: Sequence[tuple[int, float, float]]) -> DataFrame:
     """Duration-clean trips, once per trip, per pickup zone with the latest pickup time."""
     clean = cleaning.clean_for_duration(stream)
-    once = clean.select(
-        "trip_id", parse_trip_time("tpep_pickup_datetime").alias("pickup_ts"),
-        nearest_centre("pickup_latitude", "pickup_longitude", centres).alias("pickup_zone"),
+    zoned = with_nearest(clean, "pickup_latitude", "pickup_longitude", centres, "pickup_zone")
+    once = zoned.select(
+        "trip_id", parse_trip_time("tpep_pickup_datetime").alias("pickup_ts"), "pickup_zone",
     ).dropDuplicates(["trip_id"])
     return once.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("trips"),
                                            F.max("pickup_ts").alias("last_pickup"))

@@ -17,19 +17,25 @@ def test_nearest_centre_ties_and_missing(spark):
     centres = [(2, 0.0, 1.0), (1, 0.0, -1.0), (3, 5.0, 5.0)]
     rows = [(0.0, 0.0), (0.0, 0.9), (float("nan"), 0.0), (None, 1.0), (4.0, 4.0)]
     df = spark.createDataFrame(rows, "lat double, lon double")
-    got = [r.z for r in df.select(geo.nearest_centre("lat", "lon", centres).alias("z")).collect()]
+    got = [r.z for r in geo.with_nearest(df, "lat", "lon", centres, "z").collect()]
     assert got == [1, 2, None, None, 3]
 
 
-def test_large_centre_sets_use_the_array_form(spark):
+def test_udf_matches_expression_and_chunked_kernel(spark, monkeypatch):
     rng = np.random.default_rng(1)
     centres = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(100, 2)))]
     pts = rng.normal(size=(300, 2))
     df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "lat double, lon double")
-    got = [r.z for r in df.select(geo.nearest_centre("lat", "lon", centres).alias("z")).collect()]
+    got = [r.z for r in geo.with_nearest(df, "lat", "lon", centres, "z").collect()]
+    expr = [r.z for r in df.select(geo.nearest_expression("lat", "lon", centres).alias("z")).collect()]
     c = np.array([[a, b] for _, a, b in centres])
     want = [int(np.argmin(((c - p) ** 2).sum(1))) for p in pts]
-    assert got == want
+    assert got == want == expr
+    monkeypatch.setattr(geo, "ROW_CHUNK", 17)
+    monkeypatch.setattr(geo, "CENTRE_CHUNK", 7)
+    idx, d = geo.nearest_arrays(pts[:, 0], pts[:, 1], np.arange(100), c[:, 0], c[:, 1])
+    assert idx.tolist() == want
+    assert np.allclose(d, ((c[idx] - pts) ** 2).sum(1))
 
 
 def test_histogram_counts_and_constant_column(spark):
