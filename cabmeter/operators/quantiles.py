@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +48,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(*g, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    ordered = (vals.repartitionByRange(parts, *g, "__v")
-               .sortWithinPartitions(*g, "__v")
-               .checkpoint(eager=True))
+    vals = (df.select(*g, F.col(value).cast("double").alias("__v"))
+            .filter(F.col("__v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # The range partitioner samples its input and then shuffles it; the
+        # persisted narrow input is computed once for both.
+        ordered = (vals.repartitionByRange(parts, *g, "__v")
+                   .sortWithinPartitions(*g, "__v")
+                   .checkpoint(eager=True))
+    finally:
+        vals.unpersist()
     ranked = ordered.select(*g, "__v", F.spark_partition_id().alias("__p"),
                             F.monotonically_increasing_id().alias("__i"))
     blocks = ranked.groupBy("__p", *g).agg(F.count(F.lit(1)).alias("__c"),

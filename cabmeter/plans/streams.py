@@ -17,6 +17,11 @@ from cabmeter.sources.tables import YELLOW_SCHEMA, read_zones, table_path
 from cabmeter.streaming import trips as st
 
 
+# Bumped whenever a stream's plan or state layout changes, so that a new plan
+# never resumes from a checkpoint written by an older one.
+STATE_VERSION = "3"
+
+
 def _base(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:
     """The stream source and the job's folder.
 
@@ -24,7 +29,7 @@ def _base(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:
     names the single table file of a data folder.
     """
     source = f"{data_dir.rstrip('/')}/{{yellow_trips}}.parquet"
-    return source, output_path(spark, kind, table_path(data_dir, "yellow_trips"))
+    return source, output_path(spark, kind, table_path(data_dir, "yellow_trips"), STATE_VERSION)
 
 
 def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
