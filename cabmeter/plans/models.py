@@ -126,10 +126,9 @@ UNIT_VARIANCE_SCALING_SQL = "SELECT trip_id, " + ", ".join(
 
 def train_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare features standardised with train-side means and population deviations (10% test)."""
-    with persisted(fare_split(spark, data_dir, BOOSTING_TEST_FRACTION)) as split:
-        stats = standardization_stats(split, FARE_FEATURES, F.col("side") == "train")
-    return standardize(fare_split(spark, data_dir, BOOSTING_TEST_FRACTION), FARE_FEATURES, stats,
-                       keep=["trip_id", "side"])
+    split = fare_split(spark, data_dir, BOOSTING_TEST_FRACTION)
+    stats = standardization_stats(split, FARE_FEATURES, F.col("side") == "train")
+    return standardize(split, FARE_FEATURES, stats, keep=["trip_id", "side"])
 
 
 def _standardization_sql() -> str:
