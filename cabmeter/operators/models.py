@@ -42,6 +42,14 @@ def default_parallelism(df: DataFrame) -> int:
                df.sparkSession.sparkContext.defaultParallelism)
 
 
+def sized_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> int:
+    """Partitions for an iterative fit: about ``rows_per_partition`` rows each,
+    at least two and at most the cluster's parallelism.  Every boosting round
+    is a few Spark jobs, so tiny partitions cost scheduling time, not speed."""
+    n = df.count()
+    return max(2, min(default_parallelism(df), -(-n // rows_per_partition)))
+
+
 # ---------------------------------------------------------------- k-means
 
 
@@ -55,7 +63,8 @@ def fit_kmeans(df: DataFrame, lat: str, lon: str, k: int = 15, seed: int = 1,
     """
     pts = VectorAssembler(inputCols=[lat, lon], outputCol="features").transform(
         df.select(F.col(lat).cast("double").alias(lat), F.col(lon).cast("double").alias(lon)))
-    with persisted(pts.select("features"), default_parallelism(df)) as cached:
+    narrow = pts.select("features")
+    with persisted(narrow, sized_partitions(narrow)) as cached:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                        distanceMeasure="euclidean").fit(cached)
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
@@ -178,7 +187,8 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "l
                                maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                impurity="variance", maxMemoryInMB=1024, cacheNodeIds=True)
-    with persisted(data.select("features", "label"), default_parallelism(train)) as cached:
+    narrow = data.select("features", "label")
+    with persisted(narrow, sized_partitions(narrow)) as cached:
         model = rf.fit(cached)
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
                                  model])
@@ -205,7 +215,8 @@ def fit_boosted_trees(train: DataFrame, features: Sequence[str], label: str = "l
     minus that mean, which is added back when scoring.  MLlib fits each tree to
     the negative gradient of its squared error, 2 (label - prediction), so a
     step of learning_rate / 2 shrinks each tree's residual fit by learning_rate.
-    Long runs checkpoint the boosting state into the shared folder.
+    Long runs checkpoint the boosting state into the shared folder every 50
+    rounds.  Node-id caching only pays for deep trees and is off here.
     """
     shared_dir(train.sparkSession)
     base = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
@@ -214,8 +225,9 @@ def fit_boosted_trees(train: DataFrame, features: Sequence[str], label: str = "l
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds,
                        maxDepth=max_depth, stepSize=learning_rate / 2.0, lossType="squared",
                        maxBins=max_bins, seed=seed, subsamplingRate=1.0,
-                       featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=True)
-    with persisted(data.select("features", "label"), default_parallelism(train)) as cached:
+                       featureSubsetStrategy="all", checkpointInterval=50, cacheNodeIds=False)
+    narrow = data.select("features", "label")
+    with persisted(narrow, sized_partitions(narrow)) as cached:
         model = gbt.fit(cached)
     return BoostedModel(PipelineModel(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"), model]), float(base))
