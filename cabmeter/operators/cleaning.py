@@ -4,7 +4,7 @@ Each rule is a boolean column that is true when a row passes.  The flows
 combine them into one filter, so Catalyst sees a single predicate it can push
 into the scan where possible.
 
-Rules (all as the notebooks apply them):
+Rules:
 
 * ``null``: every checked column is non-null and no double is NaN.
 * ``bad_time``: both time texts parse (``cabmeter.functions.times``).

@@ -181,7 +181,12 @@ def _assembled(df: DataFrame, features: Sequence[str], label: str, keep: Sequenc
 def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "label",
                       num_trees: int = 100, max_depth: int = 10, max_bins: int = 32,
                       seed: int = 42) -> PipelineModel:
-    """Bootstrap forest of regression trees, every feature considered at each split."""
+    """Bootstrap forest of regression trees, every feature considered at each split.
+
+    Deep trees cache each row's node id, which is checkpointed periodically
+    into the shared folder.
+    """
+    shared_dir(train.sparkSession)
     data = _assembled(train, features, label, [])
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                maxDepth=max_depth, maxBins=max_bins, seed=seed,

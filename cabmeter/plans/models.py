@@ -1,6 +1,6 @@
 """Fare and duration models: inputs, splits, scaling, fits, scoring and metrics.
 
-Presets keep the notebooks' choices.  Their feature lists leak the target (the
+The presets fix the fare and duration analyses' choices.  Their feature lists leak the target (the
 duration model uses speed, computed from the duration; the fare model uses the
 tip, known only after the fare), so their scores are optimistic; the lists are
 parameters of the operators for callers who want honest inputs.
@@ -26,11 +26,11 @@ from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
 from cabmeter.sources.tables import read_yellow, read_zones, table_path
 
-# Features of the fare models, in the fare notebook's order.
+# Features of the fare models, in input order.
 FARE_FEATURES = ("passenger_count", "trip_distance", "pickup_longitude", "pickup_latitude",
                  "dropoff_longitude", "dropoff_latitude", "tip_amount")
 FARE_FLOAT_FEATURES = FARE_FEATURES[:6]
-# Features of the duration model, in the duration notebook's order.
+# Features of the duration model, in input order.
 DURATION_FEATURES = ("passenger_count", "trip_distance", "RatecodeID", "payment_type",
                      "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
                      "improvement_surcharge", "pickup_cluster", "dropoff_cluster", "pickup_hr",

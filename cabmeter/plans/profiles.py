@@ -1,4 +1,4 @@
-"""Profiles of cleaned yellow trips: the numbers behind the notebooks' charts and tables."""
+"""Profiles of cleaned yellow trips: the numbers behind distribution, share and trend charts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from cabmeter.operators.quantiles import approx_quantiles, unpivot
 from cabmeter.plans import sqlparts as q
 from cabmeter.sources.tables import read_yellow
 
-# The fare model's eight columns, in the order the fare notebook lists them.
+# The fare model's eight columns: the label first, then the seven features.
 FARE_COLUMNS = ("fare_amount", "passenger_count", "trip_distance", "pickup_longitude",
                 "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "tip_amount")
 # Columns charted as distributions: duration (duration flow) and seven fare-flow columns.
