@@ -57,7 +57,8 @@ GREEN = TripLayout("lpep_pickup_datetime", "lpep_dropoff_datetime",
                    unchecked=("ehail_fee", "trip_type"))
 
 
-def _all(conds: Iterable[Column]) -> Column:
+def all_of(conds: Iterable[Column]) -> Column:
+    """Conjunction of conditions (true for none)."""
     conds = list(conds)
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
@@ -73,7 +74,7 @@ def complete_rule(df: DataFrame, skip: Iterable[str] = ()) -> Column:
         conds.append(c.isNotNull())
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             conds.append(~F.isnan(c))
-    return _all(conds)
+    return all_of(conds)
 
 
 def pickup_box_rule(lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> Column:
@@ -122,12 +123,12 @@ def rule_columns(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column
 
 
 def duration_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
-    return _all(rule_columns(df, layout).values())
+    return all_of(rule_columns(df, layout).values())
 
 
 def fare_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
     r = rule_columns(df, layout)
-    return _all(r[k] for k in ("null", "pickup_box", "distance", "passengers", "total_amount"))
+    return all_of(r[k] for k in ("null", "pickup_box", "distance", "passengers", "total_amount"))
 
 
 def clean_for_duration(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
@@ -167,9 +168,9 @@ def rule_report(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
     A row counts for every rule it fails, whatever else it fails.
     """
     rules = rule_columns(df, layout)
-    kept_fare = _all(rules[k] for k in ("null", "pickup_box", "distance", "passengers",
+    kept_fare = all_of(rules[k] for k in ("null", "pickup_box", "distance", "passengers",
                                         "total_amount"))
-    kept_duration = _all(rules.values())
+    kept_duration = all_of(rules.values())
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count_if(~c).alias(name) for name, c in rules.items()]
     aggs += [F.count_if(kept_duration).alias("kept_duration"),

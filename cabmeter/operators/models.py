@@ -42,10 +42,11 @@ def default_parallelism(df: DataFrame) -> int:
                df.sparkSession.sparkContext.defaultParallelism)
 
 
-def sized_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> int:
-    """Partitions for an iterative fit: about ``rows_per_partition`` rows each,
-    at least two and at most the cluster's parallelism.  Every boosting round
-    is a few Spark jobs, so tiny partitions cost scheduling time, not speed."""
+def sized_partitions(df: DataFrame, rows_per_partition: int = 20_000) -> int:
+    """Partitions for a fit bound by job scheduling: about ``rows_per_partition``
+    rows each, at least two and at most the cluster's parallelism.  Every
+    boosting round is a few small Spark jobs, so on small inputs many tiny
+    partitions cost scheduling time without adding speed."""
     n = df.count()
     return max(2, min(default_parallelism(df), -(-n // rows_per_partition)))
 
@@ -63,8 +64,7 @@ def fit_kmeans(df: DataFrame, lat: str, lon: str, k: int = 15, seed: int = 1,
     """
     pts = VectorAssembler(inputCols=[lat, lon], outputCol="features").transform(
         df.select(F.col(lat).cast("double").alias(lat), F.col(lon).cast("double").alias(lon)))
-    narrow = pts.select("features")
-    with persisted(narrow, sized_partitions(narrow)) as cached:
+    with persisted(pts.select("features"), default_parallelism(df)) as cached:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                        distanceMeasure="euclidean").fit(cached)
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
@@ -192,8 +192,7 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "l
                                maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                impurity="variance", maxMemoryInMB=1024, cacheNodeIds=True)
-    narrow = data.select("features", "label")
-    with persisted(narrow, sized_partitions(narrow)) as cached:
+    with persisted(data.select("features", "label"), default_parallelism(train)) as cached:
         model = rf.fit(cached)
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
                                  model])

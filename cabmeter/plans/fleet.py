@@ -101,7 +101,7 @@ def amount_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     money = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
              "improvement_surcharge", "total_amount"]
     df = read_yellow(spark, data_dir).select("trip_id", *money)
-    df = df.filter(cleaning._all(F.col(c).isNotNull() for c in money))
+    df = df.filter(cleaning.all_of(F.col(c).isNotNull() for c in money))
     parts = (F.col("fare_amount") + F.col("extra") + F.col("mta_tax") + F.col("tip_amount")
              + F.col("tolls_amount") + F.col("improvement_surcharge"))
     out = df.select("trip_id", "total_amount", parts.alias("parts_sum"))

@@ -66,3 +66,15 @@ def test_ingest_and_reports_survive_a_restart(spark, small):
                      duck(small, STREAMING_HOURLY_REVENUE_SQL))
     assert_same_rows(spark.read.parquet(f"{work}/zones").toPandas(),
                      duck(small, STREAMING_ZONE_COUNTS_SQL))
+
+
+def test_batch_ingest_rerun_changes_nothing(spark, small):
+    from cabmeter.plans.ingest import ingest_trip_files
+    work = tempfile.mkdtemp(prefix="cabmeter-ingest-test-")
+    source = os.path.join(small, "yellow_trips.parquet")
+    first = ingest_trip_files(spark, source, f"{work}/trips", f"{work}/quarantine").toPandas()
+    again = ingest_trip_files(spark, source, f"{work}/trips", f"{work}/quarantine").toPandas()
+    assert len(first) == len(again) == first.trip_id.nunique()
+    assert_same_rows(again, first)
+    months = {p.name for p in os.scandir(f"{work}/trips") if p.is_dir()}
+    assert months and all(m.startswith("pickup_month=") for m in months)
