@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.session import shared_dir
 
-BROADCAST_BLOCKS_LIMIT = 2_000_000
+BROADCAST_BLOCKS_LIMIT = 200_000
 
 
 def _target_positions(n: Column, probs: Sequence[float]) -> Column:
