@@ -19,7 +19,8 @@ from cabmeter.operators.enrich import enrich_trips, time_features, with_times
 from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles
 from cabmeter.operators.zones import assignment_cost, with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
-from cabmeter.sources.tables import read_rate_codes, read_yellow, read_zones
+from cabmeter.session import output_path
+from cabmeter.sources.tables import read_rate_codes, read_yellow, read_zones, table_path
 
 
 def clean_trips(spark: SparkSession, data_dir: str, zones: bool = True) -> DataFrame:
@@ -289,8 +290,6 @@ def duration_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     weekday features and the nearest zone of both trip ends.  A rerun
     overwrites the table whole.
     """
-    from cabmeter.session import output_path
-    from cabmeter.sources.tables import table_path
     table = with_zones(enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))),
                        zone_centres(read_zones(spark, data_dir))).select(*FEATURE_TABLE_COLUMNS)
     path = output_path(spark, "duration-features", table_path(data_dir, "yellow_trips"))

@@ -10,7 +10,8 @@ from cabmeter.functions.times import month_text, parse_trip_time
 from cabmeter.operators import cleaning
 from cabmeter.operators.dedup import dedup_trips
 from cabmeter.plans import sqlparts as q
-from cabmeter.sources.tables import read_green, read_payment_types, read_yellow
+from cabmeter.sources.tables import (
+    GREEN_SCHEMA, YELLOW_SCHEMA, read_green, read_payment_types, read_yellow)
 
 # Common trip layout of both fleets, in output order.
 FLEET_COLUMNS = ("fleet", "trip_id", "VendorID", "pickup_datetime", "dropoff_datetime",
@@ -243,7 +244,6 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quality_sql() -> str:
-    from cabmeter.sources.tables import GREEN_SCHEMA, YELLOW_SCHEMA
     parts = []
     for table, schema in (("yellow_trips", YELLOW_SCHEMA), ("green_trips", GREEN_SCHEMA)):
         for f in schema.fields:

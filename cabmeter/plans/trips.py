@@ -12,7 +12,8 @@ from cabmeter.operators.enrich import FEATURE_COLUMNS, enrich_trips, with_times
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
-from cabmeter.sources.tables import read_yellow, read_zones, register_trips_view, table_path
+from cabmeter.sources.tables import (
+    read_green, read_yellow, read_zones, register_trips_view, table_path)
 
 # ---------------------------------------------------------------- cleaning
 
@@ -86,7 +87,6 @@ FROM yellow_trips"""
 
 def green_fare_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green rows passing the fare rules, leaving e-hail fee and trip type unchecked."""
-    from cabmeter.sources.tables import read_green
     return cleaning.clean_green_for_fare(read_green(spark, data_dir))
 
 

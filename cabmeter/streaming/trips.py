@@ -75,10 +75,29 @@ def start_trip_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint
     ]
 
 
-def start_dedup(stream: DataFrame, path: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+def dedup_stream(stream: DataFrame, max_copy_delay: str | None = None) -> DataFrame:
+    """Pass each trip id once.
+
+    Without ``max_copy_delay`` the state keeps every trip id seen, so the
+    result is exact whatever the lateness.  With it (for example
+    ``"2 days"``), a watermark on the drop-off time lets the state forget a
+    trip once no copy can still arrive; records whose drop-off time falls
+    behind the watermark, and records without a parseable drop-off time, are
+    then dropped as too late.
+    """
+    if max_copy_delay is None:
+        return stream.dropDuplicates(["trip_id"])
+    timed = stream.withColumn("__copy_ts", parse_trip_time("tpep_dropoff_datetime"))
+    return (timed.filter(F.col("__copy_ts").isNotNull())
+            .withWatermark("__copy_ts", max_copy_delay)
+            .dropDuplicatesWithinWatermark(["trip_id"])
+            .drop("__copy_ts"))
+
+
+def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                max_copy_delay: str | None = None) -> StreamingQuery:
     """Pass each trip id downstream once, with all source columns unchanged."""
-    return _append(stream.dropDuplicates(["trip_id"]), path, checkpoint, "trip_dedup",
+    return _append(dedup_stream(stream, max_copy_delay), path, checkpoint, "trip_dedup",
                    available_now=available_now)
 
 
