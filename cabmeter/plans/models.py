@@ -20,7 +20,7 @@ from cabmeter.operators.models import (
     cluster_summary, fit_boosted_trees, fit_kmeans, fit_linear, fit_random_forest,
     linear_prediction, persisted, scaled_ridge_pipeline)
 from cabmeter.operators.scaling import standardization_stats, standardize, unit_variance
-from cabmeter.operators.splits import hash_sample, holdout_split, weighted_split
+from cabmeter.operators import splits
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
@@ -80,10 +80,10 @@ def _split_sql(f: float) -> str:
 def fare_split(spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION
                ) -> DataFrame:
     """Fare model input with u and an exact-size 'train'/'test' side."""
-    return holdout_split(fare_model_input(spark, data_dir), test_fraction, SPLIT_SEED)
+    return splits.holdout_split(fare_model_input(spark, data_dir), test_fraction, SPLIT_SEED)
 
 
-def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-size 20% test side of the fare input by the seeded trip-id hash."""
     return fare_split(spark, data_dir).select("trip_id", "u", "side")
 
@@ -94,16 +94,18 @@ HOLDOUT_SPLIT_SQL = f"SELECT trip_id, u, side FROM {_split_sql(TEST_FRACTION)}"
 def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                     seed: int = SPLIT_SEED) -> DataFrame:
     """A repeatable 10% sample of the duration-cleaned rows, chosen by trip id."""
-    return hash_sample(cleaning.clean_for_duration(read_yellow(spark, data_dir)), fraction, seed)
+    return splits.hash_sample(cleaning.clean_for_duration(read_yellow(spark, data_dir)), fraction,
+                              seed)
 
 
 SAMPLE_FRACTION_SQL = f"SELECT * FROM {q.CLEAN_DURATION} WHERE {_u_sql()} < 0.1"
 
 
-def weighted_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration-cleaned rows marked 20% 'train' and 80% 'test' by trip-id hash."""
     clean = cleaning.clean_for_duration(read_yellow(spark, data_dir))
-    return weighted_split(clean, DURATION_TRAIN_FRACTION, SPLIT_SEED).select("trip_id", "side")
+    return splits.weighted_split(clean, DURATION_TRAIN_FRACTION, SPLIT_SEED).select(
+        "trip_id", "side")
 
 
 WEIGHTED_SPLIT_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabmeter.functions.features import duration_seconds_of_day
 from cabmeter.operators import cleaning
 from cabmeter.operators.dedup import dedup_trips
-from cabmeter.operators.enrich import FEATURE_COLUMNS, enrich_trips, with_times
+from cabmeter.operators import enrich as enrichment
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
@@ -125,9 +125,10 @@ FROM yellow_trips WHERE NOT coalesce({q.DURATION_RULES}, false)"""
 # ---------------------------------------------------------------- features
 
 
-def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yellow row with parsed times, pickup hour and month, minutes, speed and weekday."""
-    return enrich_trips(read_yellow(spark, data_dir)).select("trip_id", *FEATURE_COLUMNS)
+    return enrichment.enrich_trips(read_yellow(spark, data_dir)).select(
+        "trip_id", *enrichment.FEATURE_COLUMNS)
 
 
 ENRICH_TRIPS_SQL = f"""
@@ -139,7 +140,7 @@ FROM {q.enriched('yellow_trips')}"""
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds part of each duration, wrapping at one day, for every row."""
-    df = with_times(read_yellow(spark, data_dir))
+    df = enrichment.with_times(read_yellow(spark, data_dir))
     return df.select("trip_id",
                      duration_seconds_of_day("pickup_ts", "dropoff_ts").alias("duration_seconds"))
 

@@ -22,7 +22,7 @@ def test_duration_prediction_laws(spark, small):
 
 def test_forest_predicts_exactly_the_test_rows(spark, small):
     pred = models.fare_random_forest(spark, small).toPandas()
-    split = models.holdout_split_job(spark, small).toPandas()
+    split = models.holdout_split(spark, small).toPandas()
     test_ids = sorted(split[split.side == "test"].trip_id)
     assert sorted(pred.trip_id) == test_ids
     fmi = models.fare_model_input(spark, small).toPandas().merge(split, on="trip_id")

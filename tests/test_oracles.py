@@ -15,7 +15,7 @@ PAIRS = {
     "clean_for_duration": (trips.clean_for_duration, trips.CLEAN_FOR_DURATION_SQL),
     "clean_for_fare": (trips.clean_for_fare, trips.CLEAN_FOR_FARE_SQL),
     "cleaning_rule_report": (trips.cleaning_rule_report, trips.CLEANING_RULE_REPORT_SQL),
-    "enrich_trips": (trips.enrich, trips.ENRICH_TRIPS_SQL),
+    "enrich_trips": (trips.enrich_trips, trips.ENRICH_TRIPS_SQL),
     "duration_seconds": (trips.duration_seconds, trips.DURATION_SECONDS_SQL),
     "trip_preview": (trips.trip_preview, trips.TRIP_PREVIEW_SQL),
     "trips_view": (trips.trips_view, trips.TRIPS_VIEW_SQL),
@@ -44,8 +44,8 @@ PAIRS = {
     "mean_fare_by_passengers": (profiles.mean_fare_by_passengers,
                                 profiles.MEAN_FARE_BY_PASSENGERS_SQL),
     "sample_fraction": (models.sample_fraction, models.SAMPLE_FRACTION_SQL),
-    "weighted_split": (models.weighted_split_job, models.WEIGHTED_SPLIT_SQL),
-    "holdout_split": (models.holdout_split_job, models.HOLDOUT_SPLIT_SQL),
+    "weighted_split": (models.weighted_split, models.WEIGHTED_SPLIT_SQL),
+    "holdout_split": (models.holdout_split, models.HOLDOUT_SPLIT_SQL),
     "unit_variance_scaling": (models.unit_variance_scaling, models.UNIT_VARIANCE_SCALING_SQL),
     "train_standardization": (models.train_standardization, models.TRAIN_STANDARDIZATION_SQL),
     "nearest_zone_assignment": (trips.nearest_zone_assignment, trips.NEAREST_ZONE_ASSIGNMENT_SQL),
