@@ -20,6 +20,7 @@ from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles
 from cabmeter.operators.zones import assignment_cost, with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
+from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import read_rate_codes, read_yellow, read_zones, table_path
 
 
@@ -293,7 +294,7 @@ def duration_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = with_zones(enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))),
                        zone_centres(read_zones(spark, data_dir))).select(*FEATURE_TABLE_COLUMNS)
     path = output_path(spark, "duration-features", table_path(data_dir, "yellow_trips"))
-    table.write.mode("overwrite").partitionBy("pickup_month").parquet(path)
+    write_table(table, path, ["pickup_month"])
     return spark.read.schema(table.schema).parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from cabmeter.operators.ingest import (
     QUARANTINE_SCHEMA, TRIP_TABLE_SCHEMA, quarantined, typed_trips)
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
+from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import YELLOW_SCHEMA, table_path
 
 
@@ -23,8 +24,8 @@ def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine:
     """
     reader = spark.read.schema(YELLOW_SCHEMA)
     raw = reader.parquet(source) if fmt == "parquet" else reader.option("header", True).csv(source)
-    dedup_trips(typed_trips(raw)).write.mode("overwrite").partitionBy("pickup_month").parquet(table)
-    dedup_trips(quarantined(raw)).write.mode("overwrite").parquet(quarantine)
+    write_table(dedup_trips(typed_trips(raw)), table, ["pickup_month"])
+    write_table(dedup_trips(quarantined(raw)), quarantine)
     return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(table)
 
 

@@ -24,6 +24,7 @@ from cabmeter.operators import splits
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
+from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import read_yellow, read_zones, table_path
 
 # Features of the fare models, in input order.
@@ -248,7 +249,7 @@ def fare_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def _materialise(spark: SparkSession, df: DataFrame, kind: str, data_dir: str) -> DataFrame:
     """Write a result under the shared folder and read it back, ending its lineage."""
     path = output_path(spark, kind, table_path(data_dir, "yellow_trips"))
-    df.write.mode("overwrite").parquet(path)
+    write_table(df, path)
     return spark.read.parquet(path)
 
 
@@ -288,12 +289,11 @@ def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_yellow(spark, data_dir)
     clean = cleaning.clean_for_fare(raw)
     base = output_path(spark, "fare-profiles", table_path(data_dir, "yellow_trips"))
-    profiles.describe_columns(clean, [c for c in clean.columns if c != "trip_id"]).write.mode(
-        "overwrite").parquet(f"{base}/describe")
-    profiles.share_table(clean, "passenger_count").write.mode("overwrite").parquet(
-        f"{base}/passenger_share")
-    profiles.correlation_matrix(clean, ("fare_amount",) + FARE_FEATURES).write.mode(
-        "overwrite").parquet(f"{base}/correlation")
+    write_table(profiles.describe_columns(clean, [c for c in clean.columns if c != "trip_id"]),
+                f"{base}/describe")
+    write_table(profiles.share_table(clean, "passenger_count"), f"{base}/passenger_share")
+    write_table(profiles.correlation_matrix(clean, ("fare_amount",) + FARE_FEATURES),
+                f"{base}/correlation")
     parts = []
     with persisted(fare_split(spark, data_dir)) as split:
         lin = _linear_scored(split)

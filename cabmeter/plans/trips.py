@@ -12,6 +12,7 @@ from cabmeter.operators import enrich as enrichment
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
+from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import (
     read_green, read_yellow, read_zones, register_trips_view, table_path)
 
@@ -106,7 +107,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = cleaning.rejected_rows(df).select(
         "trip_id", "reason", "tpep_pickup_datetime", "tpep_dropoff_datetime")
     path = output_path(spark, "quarantine", table_path(data_dir, "yellow_trips"))
-    rejects.write.mode("overwrite").parquet(path)
+    write_table(rejects, path)
     return spark.read.parquet(path)
 
 
