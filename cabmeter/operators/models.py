@@ -191,7 +191,7 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "l
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                               impurity="variance", maxMemoryInMB=1024, cacheNodeIds=True)
+                               impurity="variance", maxMemoryInMB=256, cacheNodeIds=True)
     with persisted(data.select("features", "label"), default_parallelism(train)) as cached:
         model = rf.fit(cached)
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
