@@ -186,61 +186,77 @@ LEFT JOIN payment_types p ON p.payment_type = t.payment_type
 WHERE pickup_ts IS NOT NULL GROUP BY ALL"""
 
 
-def _quality_rows(df: DataFrame, table: str) -> DataFrame:
-    """Profile every column of one table.
+QUALITY_CHUNK = 10
 
-    One aggregation pass gives the counts and ranges.  Distinct values are
-    counted by unpivoting to (column, value) pairs, grouping them (partial
-    aggregation removes repeats before the shuffle) and counting groups per
-    column, which avoids one distinct-aggregate expansion per column.
-    """
-    aggs, rows = [F.count(F.lit(1)).alias("__rows")], []
-    numeric_types = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType)
-    for i, f in enumerate(df.schema.fields):
+
+def _chunk_measures(df: DataFrame, fields) -> dict:
+    """Counts and ranges of a few columns in one narrow aggregation."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for f in fields:
         c = F.col(f.name)
-        numeric = isinstance(f.dataType, numeric_types)
+        aggs.append(F.count_if(c.isNull()).alias(f"{f.name}:nulls"))
+        if isinstance(f.dataType, T.StringType):
+            aggs.append(F.count_if(F.trim(c) == F.lit("")).alias(f"{f.name}:blanks"))
+            continue
+        d = c.cast("double")
         floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        aggs.append(F.count_if(c.isNull()).alias(f"nl{i}"))
-        if numeric:
-            d = c.cast("double")
-            finite = F.when(~F.isnan(d), d) if floating else d
-            aggs += [(F.count_if(F.isnan(c)) if floating else F.lit(0)).alias(f"na{i}"),
-                     F.count_if(d == 0).alias(f"z{i}"), F.count_if(d < 0).alias(f"ng{i}"),
-                     F.min(finite).alias(f"lo{i}"), F.max(finite).alias(f"hi{i}")]
-        else:
-            aggs.append(F.count_if(F.trim(c) == F.lit("")).alias(f"b{i}"))
-        none_l = F.lit(None).cast("bigint")
-        none_d = F.lit(None).cast("double")
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("__rows").cast("bigint").alias("rows"), F.col(f"nl{i}").cast("bigint").alias("nulls"),
-            (F.col(f"na{i}").cast("bigint") if numeric else none_l).alias("nans"),
-            (F.col(f"z{i}").cast("bigint") if numeric else none_l).alias("zeros"),
-            (F.col(f"ng{i}").cast("bigint") if numeric else none_l).alias("negatives"),
-            (none_l if numeric else F.col(f"b{i}").cast("bigint")).alias("blanks"),
-            (F.col(f"lo{i}") if numeric else none_d).alias("min"),
-            (F.col(f"hi{i}") if numeric else none_d).alias("max")))
-    measures = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")
+        finite = F.when(~F.isnan(d), d) if floating else d
+        aggs += [(F.count_if(F.isnan(d)) if floating else F.lit(0)).alias(f"{f.name}:nans"),
+                 F.count_if(d == 0).alias(f"{f.name}:zeros"),
+                 F.count_if(d < 0).alias(f"{f.name}:negatives"),
+                 F.min(finite).alias(f"{f.name}:min"), F.max(finite).alias(f"{f.name}:max")]
+    return df.agg(*aggs).first().asDict()
+
+
+def _quality_rows(df: DataFrame, table: str) -> list[tuple]:
+    """Profile every column of one table; one row per column.
+
+    Counts and ranges are aggregated a few columns at a time: narrow
+    aggregations compile to compact code, while one aggregation over every
+    column generates a method too large for the JIT.  Distinct values are
+    counted by unpivoting to (column, value) pairs, removing repeats (partial
+    aggregation drops most before the shuffle) and counting pairs per column.
+    The result has one row per column, so it is assembled on the driver.
+    """
+    fields = df.schema.fields
+    measures: dict = {}
+    for k in range(0, len(fields), QUALITY_CHUNK):
+        measures.update(_chunk_measures(df, fields[k:k + QUALITY_CHUNK]))
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
                  (F.col(f.name).cast("double") if not isinstance(f.dataType, T.StringType)
                   else F.lit(None).cast("double")).alias("d"),
                  (F.col(f.name) if isinstance(f.dataType, T.StringType)
                   else F.lit(None).cast("string")).alias("s"))
-        for f in df.schema.fields])).alias("__p")).select("__p.*")
-    distinct = (pairs.filter(F.col("d").isNotNull() | F.col("s").isNotNull())
-                .select("column_name", "d", "s").distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (measures.join(distinct, "column_name", "left")
-            .select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "nans",
-                    "zeros", "negatives", "blanks", "min", "max",
-                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
+        for f in fields])).alias("__p")).select("__p.*")
+    distinct = dict(pairs.filter(F.col("d").isNotNull() | F.col("s").isNotNull())
+                    .select("column_name", "d", "s").distinct()
+                    .groupBy("column_name").count().collect())
+    rows = []
+    for f in fields:
+        text = isinstance(f.dataType, T.StringType)
+        get = measures.get
+        rows.append((table, f.name, measures["__rows"], get(f"{f.name}:nulls"),
+                     None if text else get(f"{f.name}:nans"),
+                     None if text else get(f"{f.name}:zeros"),
+                     None if text else get(f"{f.name}:negatives"),
+                     get(f"{f.name}:blanks") if text else None,
+                     None if text else get(f"{f.name}:min"),
+                     None if text else get(f"{f.name}:max"),
+                     distinct.get(f.name, 0)))
+    return rows
+
+
+QUALITY_SCHEMA = ("table_name string, column_name string, rows bigint, nulls bigint, nans bigint, "
+                  "zeros bigint, negatives bigint, blanks bigint, min double, max double, "
+                  "distinct_values bigint")
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, NaN, zeros, negatives, blanks, range and distinct values of every column."""
-    return _quality_rows(read_yellow(spark, data_dir), "yellow_trips").unionByName(
-        _quality_rows(read_green(spark, data_dir), "green_trips"))
+    rows = (_quality_rows(read_yellow(spark, data_dir), "yellow_trips")
+            + _quality_rows(read_green(spark, data_dir), "green_trips"))
+    return spark.createDataFrame(rows, QUALITY_SCHEMA)
 
 
 def _quality_sql() -> str:
