@@ -8,7 +8,8 @@ The exact method never gathers a group into one task.  Values are range
 partitioned by (group, value), so a hot group is spread over many partitions
 by value, and each partition is sorted.  After a reliable checkpoint fixes the
 partitioning, a small table of (partition, group) blocks gives each block's
-offset in its group's sorted order.  Only the rows sitting at the wanted ranks
+offset in its group's sorted order; it is computed on the driver when it is
+small and by Spark otherwise.  Only the rows sitting at the wanted ranks
 (two per quantile and group) are then picked out and interpolated.
 """
 
@@ -20,10 +21,12 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.session import shared_dir
 
 BROADCAST_BLOCKS_LIMIT = 200_000
+DRIVER_BLOCKS_LIMIT = 100_000
 
 
 def _target_positions(n: Column, probs: Sequence[float]) -> Column:
@@ -62,22 +65,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                             F.monotonically_increasing_id().alias("__i"))
     blocks = ranked.groupBy("__p", *g).agg(F.count(F.lit(1)).alias("__c"),
                                            F.min("__i").alias("__first"))
-    in_group = Window.partitionBy(*g)
-    earlier = in_group.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({
-        "__before": F.coalesce(F.sum("__c").over(earlier), F.lit(0)),
-        "__n": F.sum("__c").over(in_group),
-    })
-    local = F.filter(_target_positions(F.col("__n"), probs),
-                     lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__c")))
     renamed = {c: f"__g{i}" for i, c in enumerate(g)}
-    blocks = (blocks.withColumn("__want", F.transform(local, lambda r: r - F.col("__before")))
-              .filter(F.size("__want") > 0)
-              .select(F.col("__p").alias("__bp"), *[F.col(c).alias(renamed[c]) for c in g],
-                      "__first", "__before", "__n", "__want")
-              .checkpoint(eager=True))
-    if blocks.count() <= BROADCAST_BLOCKS_LIMIT:
-        blocks = F.broadcast(blocks)
+    fetched = blocks.limit(DRIVER_BLOCKS_LIMIT + 1).collect()
+    if len(fetched) <= DRIVER_BLOCKS_LIMIT:
+        schema = T.StructType(
+            [T.StructField("__bp", T.IntegerType())]
+            + [T.StructField(renamed[c], ranked.schema[c].dataType) for c in g]
+            + [T.StructField(n, T.LongType()) for n in ("__first", "__before", "__n")]
+            + [T.StructField("__want", T.ArrayType(T.LongType()))])
+        blocks = F.broadcast(spark.createDataFrame(_wanted_blocks(fetched, g, probs), schema))
+    else:
+        blocks = _wanted_blocks_table(blocks, g, probs, renamed)
     cond = [F.col("__p") == F.col("__bp")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in g]
     picked = (ranked.join(blocks, cond, "inner")
               .select(*g, "__v", "__n",
@@ -98,6 +96,51 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return per_group.select(*g, "n", *out)
 
 
+def _wanted_blocks(fetched, g: Sequence[str], probs: Sequence[float]) -> list[tuple]:
+    """Offsets of each (partition, group) block and the local ranks wanted in it.
+
+    Blocks of a group follow partition order (the data is range partitioned),
+    so a block's first global rank is the size of the group's earlier blocks.
+    """
+    groups: dict[tuple, list] = {}
+    for r in fetched:
+        groups.setdefault(tuple(r[c] for c in g), []).append((r["__p"], r["__c"], r["__first"]))
+    rows = []
+    for key, parts in groups.items():
+        parts.sort()
+        n = sum(c for _, c, _ in parts)
+        targets = set()
+        for p in probs:
+            pos = float(p) * float(n - 1)
+            targets.update((math.floor(pos), math.ceil(pos)))
+        before = 0
+        for pid, count, first in parts:
+            want = sorted(t - before for t in targets if before <= t < before + count)
+            if want:
+                rows.append((pid, *key, first, before, n, want))
+            before += count
+    return rows
+
+
+def _wanted_blocks_table(blocks: DataFrame, g: Sequence[str], probs: Sequence[float],
+                         renamed: dict[str, str]) -> DataFrame:
+    """The same offsets computed by Spark, for block tables too large to fetch."""
+    in_group = Window.partitionBy(*g)
+    earlier = in_group.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns({
+        "__before": F.coalesce(F.sum("__c").over(earlier), F.lit(0)),
+        "__n": F.sum("__c").over(in_group),
+    })
+    local = F.filter(_target_positions(F.col("__n"), probs),
+                     lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__c")))
+    table = (blocks.withColumn("__want", F.transform(local, lambda r: r - F.col("__before")))
+             .filter(F.size("__want") > 0)
+             .select(F.col("__p").alias("__bp"), *[F.col(c).alias(renamed[c]) for c in g],
+                     "__first", "__before", "__n", "__want")
+             .checkpoint(eager=True))
+    return F.broadcast(table) if table.count() <= BROADCAST_BLOCKS_LIMIT else table
+
+
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                      group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
                      accuracy: int = 10_000) -> DataFrame:

@@ -39,3 +39,16 @@ def test_sketch_quantiles_are_values_near_the_rank(spark):
         assert row[name] in set(vals)
         rank = np.searchsorted(s, row[name])
         assert abs(rank - p * len(vals)) <= 0.001 * len(vals) + 1
+
+
+def test_large_block_tables_take_the_spark_path(spark, monkeypatch):
+    from cabmeter.operators import quantiles
+    monkeypatch.setattr(quantiles, "DRIVER_BLOCKS_LIMIT", 0)
+    rng = np.random.default_rng(11)
+    rows = [(int(k), float(v)) for k, v in zip(rng.integers(0, 4, 800), rng.normal(size=800))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.1, 0.5], ["g"], partitions=5).collect()}
+    for k in range(4):
+        vals = np.array([v for g, v in rows if g == k])
+        assert got[k].q10 == pytest.approx(np.quantile(vals, 0.1), rel=1e-12)
+        assert got[k].q50 == pytest.approx(np.quantile(vals, 0.5), rel=1e-12)
