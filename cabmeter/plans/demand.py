@@ -19,7 +19,7 @@ from cabmeter.operators.enrich import enrich_trips, time_features, with_times
 from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles
 from cabmeter.operators.zones import assignment_cost, with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
-from cabmeter.session import output_path
+from cabmeter.session import run_path
 from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import read_rate_codes, read_yellow, read_zones, table_path
 
@@ -288,12 +288,12 @@ def duration_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the duration feature table, partitioned by pickup month, and return it.
 
     One row per duration-clean row (copies kept) with the time, speed and
-    weekday features and the nearest zone of both trip ends.  A rerun
-    overwrites the table whole.
+    weekday features and the nearest zone of both trip ends.  Each run writes
+    a new table.
     """
     table = with_zones(enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))),
                        zone_centres(read_zones(spark, data_dir))).select(*FEATURE_TABLE_COLUMNS)
-    path = output_path(spark, "duration-features", table_path(data_dir, "yellow_trips"))
+    path = run_path(spark, "duration-features", table_path(data_dir, "yellow_trips"))
     write_table(table, path, ["pickup_month"])
     return spark.read.schema(table.schema).parquet(path).select(*FEATURE_TABLE_COLUMNS)
 

@@ -8,19 +8,20 @@ from cabmeter.operators.dedup import dedup_trips
 from cabmeter.operators.ingest import (
     QUARANTINE_SCHEMA, TRIP_TABLE_SCHEMA, quarantined, typed_trips)
 from cabmeter.plans import sqlparts as q
-from cabmeter.session import output_path
+from cabmeter.session import run_path
 from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import YELLOW_SCHEMA, table_path
 
 
 def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine: str,
                       fmt: str = "parquet") -> DataFrame:
-    """Load delivered records (declared schema) into the trip table and the quarantine.
+    """Load delivered records (declared schema) into a new trip table and quarantine.
 
-    The trip table is partitioned by pickup_month and each run overwrites both
-    outputs whole, so a rerun after a stop, or a second run over the same
-    input, leaves exactly the same rows; the output committer publishes
-    nothing from a run that did not finish.
+    The trip table is partitioned by pickup_month.  Both outputs are written
+    as new tables at the given paths, which must not exist yet: nothing is
+    overwritten, and the output committer publishes nothing from a run that
+    did not finish, so a rerun after a stop into new paths gives the same
+    rows and never duplicates.
     """
     reader = spark.read.schema(YELLOW_SCHEMA)
     raw = reader.parquet(source) if fmt == "parquet" else reader.option("header", True).csv(source)
@@ -29,21 +30,23 @@ def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine:
     return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(table)
 
 
-def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed yellow trip table (one row per trip with parseable times) under the shared folder."""
+def _ingest_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     source = table_path(data_dir, "yellow_trips")
-    base = output_path(spark, "trip-ingest", source)
-    return ingest_trip_files(spark, source, f"{base}/trips", f"{base}/quarantine")
+    base = run_path(spark, "trip-ingest", source)
+    return ingest_trip_files(spark, source, f"{base}/trips", f"{base}/quarantine"), base
+
+
+def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed yellow trip table (one row per trip with parseable times), in a new run folder."""
+    return _ingest_run(spark, data_dir)[0]
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a missing or unparseable time, once per trip id, with the reason.
 
-    Runs the ingest (which rewrites both outputs) and returns the quarantine.
+    Runs the ingest into a new run folder and returns its quarantine.
     """
-    source = table_path(data_dir, "yellow_trips")
-    base = output_path(spark, "trip-ingest", source)
-    trip_ingest(spark, data_dir)
+    _, base = _ingest_run(spark, data_dir)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
 
 

@@ -23,7 +23,7 @@ from cabmeter.operators.scaling import standardization_stats, standardize, unit_
 from cabmeter.operators import splits
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
-from cabmeter.session import output_path
+from cabmeter.session import run_path
 from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import read_yellow, read_zones, table_path
 
@@ -248,7 +248,7 @@ def fare_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialise(spark: SparkSession, df: DataFrame, kind: str, data_dir: str) -> DataFrame:
     """Write a result under the shared folder and read it back, ending its lineage."""
-    path = output_path(spark, kind, table_path(data_dir, "yellow_trips"))
+    path = run_path(spark, kind, table_path(data_dir, "yellow_trips"))
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -288,7 +288,7 @@ def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_yellow(spark, data_dir)
     clean = cleaning.clean_for_fare(raw)
-    base = output_path(spark, "fare-profiles", table_path(data_dir, "yellow_trips"))
+    base = run_path(spark, "fare-profiles", table_path(data_dir, "yellow_trips"))
     write_table(profiles.describe_columns(clean, [c for c in clean.columns if c != "trip_id"]),
                 f"{base}/describe")
     write_table(profiles.share_table(clean, "passenger_count"), f"{base}/passenger_share")

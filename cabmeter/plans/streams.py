@@ -19,7 +19,7 @@ from cabmeter.streaming import trips as st
 
 # Bumped whenever a stream's plan or state layout changes, so that a new plan
 # never resumes from a checkpoint written by an older one.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def _base(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:
@@ -57,18 +57,18 @@ def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per one-hour pickup window."""
     source, base = _base(spark, data_dir, "stream-hourly-revenue")
-    st.await_all([st.start_hourly_revenue(st.trip_stream(spark, source), f"{base}/out",
-                                          f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/out")
+    stream = st.trip_stream(spark, source)
+    st.await_all([st.start_hourly_revenue(stream, f"{base}/out", f"{base}/checkpoint")])
+    return st.latest_result(spark, f"{base}/out", st.hourly_revenue(stream).schema)
 
 
 def streaming_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clean pickups per zone with the latest pickup time."""
     source, base = _base(spark, data_dir, "stream-zone-counts")
     centres = zone_centres(read_zones(spark, data_dir))
-    st.await_all([st.start_zone_counts(st.trip_stream(spark, source), centres, f"{base}/out",
-                                       f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/out")
+    stream = st.trip_stream(spark, source)
+    st.await_all([st.start_zone_counts(stream, centres, f"{base}/out", f"{base}/checkpoint")])
+    return st.latest_result(spark, f"{base}/out", st.zone_counts(stream, centres).schema)
 
 
 STREAMING_TRIP_INGEST_SQL = q.TRIP_TABLE_SQL

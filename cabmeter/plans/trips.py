@@ -11,7 +11,7 @@ from cabmeter.operators.dedup import dedup_trips
 from cabmeter.operators import enrich as enrichment
 from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
-from cabmeter.session import output_path
+from cabmeter.session import run_path
 from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import (
     read_green, read_yellow, read_zones, register_trips_view, table_path)
@@ -100,13 +100,13 @@ WHERE {q.complete(q.GREEN_CHECKED, q.YELLOW_DOUBLES)} AND {q.BOX} AND {q.DISTANC
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the duration cleaning rejects, with the first rule each fails.
 
-    The rows are written to a quarantine table (overwritten on a rerun) under
-    the shared folder, and the job returns that table.
+    The rows are written to a new quarantine table under the shared folder,
+    and the job returns that table.
     """
     df = read_yellow(spark, data_dir)
     rejects = cleaning.rejected_rows(df).select(
         "trip_id", "reason", "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    path = output_path(spark, "quarantine", table_path(data_dir, "yellow_trips"))
+    path = run_path(spark, "quarantine", table_path(data_dir, "yellow_trips"))
     write_table(rejects, path)
     return spark.read.parquet(path)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,15 +65,26 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, kind: str, *keys: str) -> str:
-    """A stable folder under the shared folder for a written table or stream state.
+    """A stable folder under the shared folder for one job over one input.
 
-    The same job over the same input gets the same folder, so a rerun overwrites
-    or resumes instead of duplicating.
+    A stream keeps its checkpoint and output here, so running it again resumes
+    instead of starting over; batch runs write new folders inside it
+    (``run_path``).
     """
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/cabmeter/{kind}-{digest}"
 
 
+def run_path(spark: SparkSession, kind: str, *keys: str) -> str:
+    """A new folder for one run's output, inside the job's stable folder.
+
+    Each run writes a complete table of its own and nothing is overwritten,
+    so a rerun after a stop never mixes with, or deletes, an earlier run.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{output_path(spark, kind, *keys)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Trip times are wall-clock texts with no zone; read and compute them in UTC.
 

@@ -11,15 +11,19 @@ deployments use the RocksDB state store provider.
 
 Append outputs go to file sinks, whose commit log makes them exactly-once.
 Running reports are small (one row per hour or per zone), so they run in
-complete mode and each micro-batch rewrites the whole result table, which is
-idempotent when a batch is replayed after a failure.
+complete mode and each micro-batch writes its whole result to a new folder;
+readers take the newest committed batch (``latest_result``), and a batch
+replayed after a failure writes an equal result beside the first attempt.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,8 +57,15 @@ def _append(df: DataFrame, path: str, checkpoint: str, name: str,
 
 def _rewrite_each_batch(df: DataFrame, path: str, checkpoint: str, name: str,
                         available_now: bool = True) -> StreamingQuery:
+    """Write each micro-batch's complete result to a new folder of its own.
+
+    The folder is ``batch=<id>/attempt=<random>``, so a batch replayed after a
+    failure writes beside the earlier attempt and nothing is overwritten;
+    ``latest_result`` reads the newest committed batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("errorifexists").parquet(
+            f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     w = (df.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", checkpoint).queryName(name))
@@ -62,6 +73,29 @@ def _rewrite_each_batch(df: DataFrame, path: str, checkpoint: str, name: str,
     return w.start()
 
 
+def latest_result(spark: SparkSession, path: str, schema: T.StructType | None = None
+                  ) -> DataFrame:
+    """The newest complete result written by ``_rewrite_each_batch``.
+
+    Every committed attempt of a batch holds the same complete result, so
+    one attempt of the highest batch id is read.  Before the first batch the
+    result is empty (with ``schema``, when given).
+    """
+    try:
+        all_batches = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    newest = (all_batches.select("batch", "attempt").distinct()
+              .orderBy(F.col("batch").desc(), F.col("attempt")).first())
+    if newest is None:
+        return all_batches.drop("batch", "attempt")
+    return (all_batches.filter((F.col("batch") == newest["batch"])
+                               & (F.col("attempt") == newest["attempt"]))
+            .drop("batch", "attempt"))
+
+
 def start_trip_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint_root: str,
                       available_now: bool = True) -> list[StreamingQuery]:
     """Typed trips (partitioned by pickup_month) and quarantined records, once per trip id."""

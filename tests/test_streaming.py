@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from cabmeter.operators.dedup import dedup_trips
 from cabmeter.operators.ingest import TRIP_TABLE_SCHEMA, typed_trips
@@ -62,9 +63,9 @@ def test_ingest_and_reports_survive_a_restart(spark, small):
     assert dedup.count() == dedup.select("trip_id").distinct().count()
     quarantine = spark.read.parquet(f"{work}/quarantine")
     assert quarantine.count() == quarantine.select("trip_id").distinct().count()
-    assert_same_rows(spark.read.parquet(f"{work}/hourly").toPandas(),
+    assert_same_rows(st.latest_result(spark, f"{work}/hourly").toPandas(),
                      duck(small, STREAMING_HOURLY_REVENUE_SQL))
-    assert_same_rows(spark.read.parquet(f"{work}/zones").toPandas(),
+    assert_same_rows(st.latest_result(spark, f"{work}/zones").toPandas(),
                      duck(small, STREAMING_ZONE_COUNTS_SQL))
 
 
@@ -72,11 +73,13 @@ def test_batch_ingest_rerun_changes_nothing(spark, small):
     from cabmeter.plans.ingest import ingest_trip_files
     work = tempfile.mkdtemp(prefix="cabmeter-ingest-test-")
     source = os.path.join(small, "yellow_trips.parquet")
-    first = ingest_trip_files(spark, source, f"{work}/trips", f"{work}/quarantine").toPandas()
-    again = ingest_trip_files(spark, source, f"{work}/trips", f"{work}/quarantine").toPandas()
+    first = ingest_trip_files(spark, source, f"{work}/a/trips", f"{work}/a/quarantine").toPandas()
+    again = ingest_trip_files(spark, source, f"{work}/b/trips", f"{work}/b/quarantine").toPandas()
     assert len(first) == len(again) == first.trip_id.nunique()
     assert_same_rows(again, first)
-    months = {p.name for p in os.scandir(f"{work}/trips") if p.is_dir()}
+    with pytest.raises(Exception):
+        ingest_trip_files(spark, source, f"{work}/a/trips", f"{work}/c/quarantine")
+    months = {p.name for p in os.scandir(f"{work}/a/trips") if p.is_dir()}
     assert months and all(m.startswith("pickup_month=") for m in months)
 
 
