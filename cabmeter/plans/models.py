@@ -366,7 +366,7 @@ def fit_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole duration job.
+    """The whole duration job: cluster drop-offs, fit a scaled ridge model on a fifth, score the rest.
 
     Clean with the duration rules, fit 15 k-means centres to all kept drop-off
     points, label both trip ends with the nearest centre, fit unit-variance
