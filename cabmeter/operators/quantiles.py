@@ -27,6 +27,7 @@ from cabmeter.session import shared_dir
 
 BROADCAST_BLOCKS_LIMIT = 200_000
 DRIVER_BLOCKS_LIMIT = 100_000
+ROWS_PER_RANGE = 5_000_000
 
 
 def _target_positions(n: Column, probs: Sequence[float]) -> Column:
@@ -55,7 +56,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             .filter(F.col("__v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         # The range partitioner samples its input and then shuffles it; the
-        # persisted narrow input is computed once for both.
+        # persisted narrow input is computed once for all passes.  Partitions
+        # hold at most about ROWS_PER_RANGE values, whatever the session's
+        # shuffle setting, so no sorted partition outgrows a task.
+        if partitions is None:
+            parts = max(parts, -(-vals.count() // ROWS_PER_RANGE))
         ordered = (vals.repartitionByRange(parts, *g, "__v")
                    .sortWithinPartitions(*g, "__v")
                    .checkpoint(eager=True))
