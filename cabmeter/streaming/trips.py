@@ -7,7 +7,8 @@ checkpoint folder and can be stopped and restarted from it at any point.
 Deduplication keeps the trip ids seen so far in the state store, with no event
 time watermark: records can arrive weeks late, and a watermark would drop them
 as too late.  The state grows with the number of distinct trips; for large
-deployments use the RocksDB state store provider.
+deployments use the RocksDB state store provider, or bound the state with
+``dedup_stream(max_copy_delay=...)`` where records are never that late.
 
 Append outputs go to file sinks, whose commit log makes them exactly-once.
 Running reports are small (one row per hour or per zone), so they run in
@@ -23,8 +24,8 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cabmeter.functions.geo import with_nearest
