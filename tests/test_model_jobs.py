@@ -51,3 +51,18 @@ def test_location_clusters_law(spark, small):
     assert all(r.points > 0 for r in rows)
     kept = models.duration_rows(spark, small).count()
     assert sum(r.points for r in rows) == kept
+
+
+def test_location_centres_are_means_of_their_points(spark, small):
+    from cabmeter.functions.geo import with_nearest
+    from cabmeter.operators import cleaning
+    from cabmeter.sources.tables import read_yellow
+    rows = models.fit_location_clusters(spark, small).collect()
+    centres = [(r.cluster_id, r.centre_lat, r.centre_lon) for r in rows]
+    pts = cleaning.clean_for_duration(read_yellow(spark, small)).select(
+        "dropoff_latitude", "dropoff_longitude")
+    means = {r.c: r for r in with_nearest(pts, "dropoff_latitude", "dropoff_longitude", centres, "c")
+             .groupBy("c").agg(F.avg("dropoff_latitude").alias("la"),
+                               F.avg("dropoff_longitude").alias("lo")).collect()}
+    for cid, lat, lon in centres:
+        assert abs(means[cid].la - lat) < 1e-6 and abs(means[cid].lo - lon) < 1e-6
