@@ -175,11 +175,15 @@ def fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_train_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear fare model on both sides: n, r2 and bias raw; test errors on cent-rounded predictions."""
-    scored = _linear_scored(fare_split(spark, data_dir))
-    test = regression_metrics(scored.filter(F.col("side") == "test"), group_cols=["side"],
-                              rounded_prediction="prediction_cents")
-    train = regression_metrics(scored.filter(F.col("side") == "train"), group_cols=["side"])
-    return test.unionByName(train).select("side", "n", "r2", "mse", "rmse", "bias")
+    with persisted(fare_split(spark, data_dir)) as split:
+        scored = _linear_scored(split)
+        test = regression_metrics(scored.filter(F.col("side") == "test"), group_cols=["side"],
+                                  rounded_prediction="prediction_cents")
+        train = regression_metrics(scored.filter(F.col("side") == "train"), group_cols=["side"])
+        rows = [(r["side"], r["n"], r["r2"], r["mse"], r["rmse"], r["bias"])
+                for r in test.unionByName(train).collect()]
+    return spark.createDataFrame(
+        rows, "side string, n bigint, r2 double, mse double, rmse double, bias double")
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
