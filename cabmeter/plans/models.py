@@ -346,7 +346,9 @@ def _duration_fit(rows: DataFrame):
 
 def duration_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regression of trip minutes on the 14 features over the train rows (u < 0.2)."""
-    return _terms(spark, _duration_fit(duration_rows(spark, data_dir)))
+    with persisted(duration_rows(spark, data_dir).select(
+            "u", "Duration_in_mins", *DURATION_FEATURES)) as rows:
+        return _terms(spark, _duration_fit(rows))
 
 
 def duration_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
