@@ -66,3 +66,20 @@ def test_location_centres_are_means_of_their_points(spark, small):
                                F.avg("dropoff_longitude").alias("lo")).collect()}
     for cid, lat, lon in centres:
         assert abs(means[cid].la - lat) < 1e-6 and abs(means[cid].lo - lon) < 1e-6
+
+
+def test_duration_ridge_matches_closed_form(spark, small):
+    import numpy as np
+    got = {r.term: r.weight for r in models.duration_ridge_fit(spark, small).collect()}
+    rows = (models.duration_rows(spark, small).filter(F.col("u") < 0.2)
+            .select("Duration_in_mins", *models.DURATION_FEATURES).toPandas().astype("float64"))
+    X = rows[list(models.DURATION_FEATURES)].to_numpy()
+    y = rows.Duration_in_mins.to_numpy()
+    keep = X.min(0) < X.max(0)
+    C = np.cov(X[:, keep], rowvar=False, bias=True)
+    c = ((X[:, keep] - X[:, keep].mean(0)) * (y - y.mean())[:, None]).mean(0)
+    w = np.zeros(X.shape[1])
+    w[keep] = np.linalg.solve(C + (0.01 / y.std()) * np.diag(np.diag(C)), c)
+    assert got["intercept"] == pytest.approx(y.mean() - w @ X.mean(0), rel=1e-7, abs=1e-7)
+    for i, name in enumerate(models.DURATION_FEATURES):
+        assert got[name] == pytest.approx(w[i], rel=1e-6, abs=1e-9), name
