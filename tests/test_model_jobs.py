@@ -83,3 +83,17 @@ def test_duration_ridge_matches_closed_form(spark, small):
     assert got["intercept"] == pytest.approx(y.mean() - w @ X.mean(0), rel=1e-7, abs=1e-7)
     for i, name in enumerate(models.DURATION_FEATURES):
         assert got[name] == pytest.approx(w[i], rel=1e-6, abs=1e-9), name
+
+
+def test_fare_linear_fit_matches_least_squares(spark, small):
+    import numpy as np
+    from conftest import duck
+    got = {r.term: r.weight for r in models.fare_linear_fit(spark, small).collect()}
+    split = duck(small, f"SELECT * FROM {models._split_sql(0.2)}")
+    train = split[split.side == "train"]
+    X = np.column_stack([np.ones(len(train))] + [train[c].astype("float64").to_numpy()
+                                                 for c in models.FARE_FEATURES])
+    w = np.linalg.lstsq(X, train.label.to_numpy(), rcond=None)[0]
+    assert got["intercept"] == pytest.approx(w[0], rel=1e-7)
+    for i, name in enumerate(models.FARE_FEATURES):
+        assert got[name] == pytest.approx(w[i + 1], rel=1e-6, abs=1e-9), name
