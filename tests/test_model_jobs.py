@@ -68,8 +68,13 @@ def test_location_centres_are_means_of_their_points(spark, small):
         assert abs(means[cid].la - lat) < 1e-6 and abs(means[cid].lo - lon) < 1e-6
 
 
-def test_duration_ridge_matches_closed_form(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_duration_ridge_matches_closed_form(spark, data_root, folder):
+    import os
     import numpy as np
+    small = os.path.join(data_root, folder)
+    if not os.path.isdir(small):
+        pytest.skip(f"no {folder} data")
     got = {r.term: r.weight for r in models.duration_ridge_fit(spark, small).collect()}
     rows = (models.duration_rows(spark, small).filter(F.col("u") < 0.2)
             .select("Duration_in_mins", *models.DURATION_FEATURES).toPandas().astype("float64"))
@@ -85,9 +90,14 @@ def test_duration_ridge_matches_closed_form(spark, small):
         assert got[name] == pytest.approx(w[i], rel=1e-6, abs=1e-9), name
 
 
-def test_fare_linear_fit_matches_least_squares(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fare_linear_fit_matches_least_squares(spark, data_root, folder):
+    import os
     import numpy as np
     from conftest import duck
+    small = os.path.join(data_root, folder)
+    if not os.path.isdir(small):
+        pytest.skip(f"no {folder} data")
     got = {r.term: r.weight for r in models.fare_linear_fit(spark, small).collect()}
     split = duck(small, f"SELECT * FROM {models._split_sql(0.2)}")
     train = split[split.side == "train"]
