@@ -36,7 +36,7 @@ CALIBRATION_ROWS = 20_000
 """At most about so many labelled texts are fetched (two numbers each) for the calibration."""
 THRESHOLD = 0.7
 
-_COUNTS = "gram long, slot int, context_slot int, toxic long, ordinary long"
+_COUNTS = "gram long, toxic long, ordinary long"
 _FLUSH_ROWS = 2_000_000
 
 
@@ -77,10 +77,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def flush() -> pa.RecordBatch:
         codes, toxic, total = (np.concatenate(x) for x in zip(*held, strict=True))
         codes, toxic, total = _summed(codes, toxic, total)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(codes), pa.array(_slot(codes, GRAM_BITS)), pa.array(_slot(codes >> 8, CONTEXT_BITS)),
-             pa.array(toxic), pa.array(total - toxic)],
-            names=["gram", "slot", "context_slot", "toxic", "ordinary"])
+        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(toxic), pa.array(total - toxic)],
+                                          names=["gram", "toxic", "ordinary"])
 
     for batch in batches:
         labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -125,17 +123,22 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
         return seen + mass(c) * F.col("shared")
 
     return rows.join(contexts, "context").join(shared, "tail").select(
-        "slot", "context_slot", (F.col("toxic") + F.col("ordinary")).alias("texts"),
+        "gram", "context", (F.col("toxic") + F.col("ordinary")).alias("texts"),
         F.ln(chance("toxic") / chance("ordinary")).alias("ratio"),
         F.ln(mass("toxic") / mass("ordinary")).alias("backoff"))
 
 
-def _table(ratios: DataFrame, slot: str, value: str, bits: int, empty: float) -> np.ndarray:
-    """Fetch one number per hash slot; at most two to the power of ``bits`` rows."""
-    rows = ratios.groupBy(slot).agg(
+def _table(ratios: DataFrame, code: str, value: str, bits: int, empty: float) -> np.ndarray:
+    """Fetch one number per hash slot of a code; at most two to the power of ``bits`` rows."""
+
+    @F.arrow_udf("int")
+    def slot_of(codes: pa.Array) -> pa.Array:
+        return pa.array(_slot(codes.to_numpy(), bits))
+
+    rows = ratios.groupBy(slot_of(code).alias("slot")).agg(
         (F.sum(F.col(value) * F.col("texts")) / F.sum("texts")).cast("float").alias(value)).toArrow()
     table = np.full(1 << bits, empty, dtype=np.float32)
-    table[rows[slot].to_numpy()] = rows[value].to_numpy()
+    table[rows["slot"].to_numpy()] = rows[value].to_numpy()
     return table
 
 
@@ -196,12 +199,13 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     known = known.filter("toxic in (0, 1)")
     part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE))
     counts = known.filter(part != 0).mapInArrow(_count_batches, _COUNTS)
-    counts = counts.groupBy("gram", "slot", "context_slot").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counts = counts.groupBy("gram").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).persist()
     ratios = likelihood_ratios(counts).persist()
-    grams = _table(ratios, "slot", "ratio", GRAM_BITS, np.nan)
-    contexts = _table(ratios, "context_slot", "backoff", CONTEXT_BITS, 0.0)
+    grams = _table(ratios, "gram", "ratio", GRAM_BITS, np.nan)
+    contexts = _table(ratios, "context", "backoff", CONTEXT_BITS, 0.0)
     ratios.unpersist()
+    counts.unpersist()
     found = _evidence_column(spark, grams, contexts, F.col("text"))
     rows = (known.filter(part == 0).select("toxic", found.alias("found"), F.xxhash64("text", F.lit(1)).alias("h"))
             .orderBy("h").limit(CALIBRATION_ROWS).select("toxic", "found.*").toPandas())
