@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm import textbytes
@@ -104,15 +104,15 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
     classes' shares of discounted mass, as the shared lower-order estimate cancels out.
     """
     shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * (ORDER - 1))) - 1))
-    rows = counts.withColumns({"context": F.shiftright("gram", 8), "tail": shorter,
-                               "tail_context": F.shiftright(shorter, 8)})
-    contexts = rows.groupBy("context").agg(
-        *(F.sum(c).alias(f"{c}_sum") for c in ("toxic", "ordinary")),
-        *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")))
-    tails = rows.groupBy("tail", "tail_context").agg(F.count("*").alias("before"))
-    ends = tails.groupBy("tail_context").agg(F.sum("before").alias("before_sum"), F.count("*").alias("kinds"))
-    shared = tails.join(ends, "tail_context").select(
-        "tail", ((F.col("before") - DISCOUNT + DISCOUNT * F.col("kinds") / 64) / F.col("before_sum")).alias("shared"))
+    same_context = Window.partitionBy("context")
+    rows = counts.withColumns({"tail": shorter, "context": F.shiftright("gram", 8)}).select(
+        "*", *(F.sum(c).over(same_context).alias(f"{c}_sum") for c in ("toxic", "ordinary")),
+        *(F.count_if(F.col(c) > 0).over(same_context).alias(f"{c}_kinds") for c in ("toxic", "ordinary")))
+    tails = counts.groupBy(shorter.alias("tail")).agg(F.count("*").alias("before"))
+    same_tail = Window.partitionBy(F.shiftright("tail", 8))
+    shared = tails.select("tail", (
+        (F.col("before") - DISCOUNT + DISCOUNT * F.count("*").over(same_tail) / 64)
+        / F.sum("before").over(same_tail)).alias("shared"))
 
     def mass(c: str) -> Column:
         return F.when(F.col(f"{c}_sum") == 0, 1.0).otherwise(
@@ -122,7 +122,7 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{c}_sum"), F.lit(1))
         return seen + mass(c) * F.col("shared")
 
-    return rows.join(contexts, "context").join(shared, "tail").select(
+    return rows.join(shared, "tail").select(
         "gram", "context", (F.col("toxic") + F.col("ordinary")).alias("texts"),
         F.ln(chance("toxic") / chance("ordinary")).alias("ratio"),
         F.ln(mass("toxic") / mass("ordinary")).alias("backoff"))
