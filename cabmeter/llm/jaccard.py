@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm import textbytes
 from cabmeter.llm.components import connected_components
+from cabmeter.llm.idfilter import may_contain
 from cabmeter.session import shared_dir
 
 WORDS = 5
@@ -368,12 +369,12 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     first = _linked(largest, sketches, False, percent).checkpoint()
     rest = _linked(_labelled(groups, first), sketches, False, percent)
     possible = connected_components(first.union(rest), "a", "b").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("set_group"))
+        F.col("node").alias("doc_id"), F.col("component").alias("set_group")).checkpoint()
 
     similar = possible.join(filled.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id").withColumn(
         "label", F.col("doc_id"))
-    sets = texts.join(possible.select("doc_id"), "doc_id").select("doc_id", gram_bytes("text").alias("data")).filter(
-        "length(data) > 0").dropDuplicates(["doc_id", "data"])
+    sets = texts.filter(may_contain(possible, "doc_id", F.col("doc_id"))).select(
+        "doc_id", gram_bytes("text").alias("data")).filter("length(data) > 0").dropDuplicates(["doc_id", "data"])
     exact = _linked(similar, sets, True, percent)
     copies = filled.join(classes.select("set_code", F.col("doc_id").alias("b")), "set_code").select(
         F.col("doc_id").alias("a"), "b").filter("a <> b")

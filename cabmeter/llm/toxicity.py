@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm import textbytes
+from cabmeter.llm.idfilter import may_contain
 
 ORDER = 6
 """Bytes in a counted sequence: five of context and the one they predict."""
@@ -30,13 +31,15 @@ CONTEXT_BITS = 20
 DISCOUNT = 0.75
 PASSAGE = 8
 """Bytes in a compared passage, about one word."""
-CALIBRATION_SHARE = 8
-"""One labelled text in so many is kept from the counts, to calibrate on unseen text."""
+CALIBRATION_SHARE = 3
+"""The calibration scores one labelled text in so many, by counts of the others only."""
 CALIBRATION_ROWS = 20_000
 """At most about so many labelled texts are fetched (two numbers each) for the calibration."""
 THRESHOLD = 0.7
 
-_COUNTS = "gram long, toxic long, ordinary long"
+_CLASSES = ("toxic", "ordinary", "toxic_other", "ordinary_other")
+"""Texts per class; the last two leave out the texts that the calibration scores."""
+_COUNTS = "gram long, " + ", ".join(f"{c} long" for c in _CLASSES)
 _FLUSH_ROWS = 2_000_000
 
 
@@ -61,13 +64,12 @@ def _slot(codes: np.ndarray, bits: int) -> np.ndarray:
     return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def _summed(codes: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Add up the counts of equal codes."""
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts (a row each) of equal codes."""
     order = np.argsort(codes, kind="stable")
     codes = codes[order]
     at = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, int)
-    add = lambda v: np.add.reduceat(v[order], at) if len(at) else v[:0]
-    return codes[at], add(toxic), add(total)
+    return codes[at], np.add.reduceat(counts[order], at) if len(at) else counts[:0]
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,21 +77,20 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     held: list[tuple[np.ndarray, ...]] = []
 
     def flush() -> pa.RecordBatch:
-        codes, toxic, total = (np.concatenate(x) for x in zip(*held, strict=True))
-        codes, toxic, total = _summed(codes, toxic, total)
-        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(toxic), pa.array(total - toxic)],
-                                          names=["gram", "toxic", "ordinary"])
+        codes, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        return pa.RecordBatch.from_arrays([pa.array(codes), *(pa.array(c.astype(np.int64)) for c in counts.T)],
+                                          names=["gram", *_CLASSES])
 
     for batch in batches:
-        labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        toxic, scored = (batch.column(k).to_numpy(zero_copy_only=False).astype(bool) for k in (1, 2))
+        classes = np.column_stack([toxic, ~toxic, toxic & ~scored, ~toxic & ~scored]).astype(np.int32)
         for first, last, data, offsets in textbytes.slices(batch.column(0)):
             clean, starts = textbytes.padded(data, offsets, ORDER - 1)
             codes, each = _pack(clean), []
             for k in range(last - first):
                 own = np.sort(codes[starts[k] + ORDER - 1:starts[k + 1]])
                 each.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
-            toxic = np.repeat(labels[first:last], [len(x) for x in each])
-            held.append(_summed(np.concatenate(each), toxic, np.ones(len(toxic), np.int64)))
+            held.append(_summed(np.concatenate(each), np.repeat(classes[first:last], [len(x) for x in each], axis=0)))
             if sum(len(x[0]) for x in held) > _FLUSH_ROWS:
                 yield flush()
                 held = []
@@ -142,6 +143,14 @@ def _table(ratios: DataFrame, code: str, value: str, bits: int, empty: float) ->
     return table
 
 
+def _tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    ratios = likelihood_ratios(counts).persist()
+    grams = _table(ratios, "gram", "ratio", GRAM_BITS, np.nan)
+    contexts = _table(ratios, "context", "backoff", CONTEXT_BITS, 0.0)
+    ratios.unpersist()
+    return grams, contexts
+
+
 def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's strongest passage and average, as log-likelihood differences per byte."""
     strongest, average = np.zeros(len(texts)), np.zeros(len(texts))
@@ -196,19 +205,16 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     spark = labelled.sparkSession
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    known = known.filter("toxic in (0, 1)")
-    part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE))
-    counts = known.filter(part != 0).mapInArrow(_count_batches, _COUNTS)
-    counts = counts.groupBy("gram").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).persist()
-    ratios = likelihood_ratios(counts).persist()
-    grams = _table(ratios, "gram", "ratio", GRAM_BITS, np.nan)
-    contexts = _table(ratios, "context", "backoff", CONTEXT_BITS, 0.0)
-    ratios.unpersist()
-    counts.unpersist()
-    found = _evidence_column(spark, grams, contexts, F.col("text"))
-    rows = (known.filter(part == 0).select("toxic", found.alias("found"), F.xxhash64("text", F.lit(1)).alias("h"))
+    known = known.filter("toxic in (0, 1)").withColumn(
+        "scored", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
+    counts = known.mapInArrow(_count_batches, _COUNTS).groupBy("gram").agg(
+        *(F.sum(c).alias(c) for c in _CLASSES)).persist()
+    others = counts.select("gram", F.col("toxic_other").alias("toxic"), F.col("ordinary_other").alias("ordinary"))
+    found = _evidence_column(spark, *_tables(others.filter("toxic + ordinary > 0")), F.col("text"))
+    rows = (known.filter("scored").select("toxic", found.alias("found"), F.xxhash64("text", F.lit(1)).alias("h"))
             .orderBy("h").limit(CALIBRATION_ROWS).select("toxic", "found.*").toPandas())
+    grams, contexts = _tables(counts.select("gram", "toxic", "ordinary"))
+    counts.unpersist()
     y = rows["toxic"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         share = min(max(y.mean() if len(y) else 0.0, 1e-3), 1 - 1e-3)
@@ -234,8 +240,7 @@ def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts outside the held-out third (by checksum of the id)."""
     known = labels.filter(F.crc32(F.col("doc_id").cast("string")) % 3 != 1).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).filter("toxic is not null")
-    return documents.select("doc_id", "text").filter(
-        F.crc32(F.col("doc_id").cast("string")) % 3 != 1).join(known, "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").filter(may_contain(known, "doc_id", F.col("doc_id"))).join(known, "doc_id").select("text", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
