@@ -25,13 +25,18 @@ THRESHOLD = 0.93
 SHARD_ROWS = 16_384
 DEGREE = 16
 BEAM = 24
+WIDEST = 384
 AUDITED = 64
 """So many searches of each task are audited."""
 _BATCH = 256
 
 
 def _diverse(vectors: np.ndarray, ids: np.ndarray, near: np.ndarray, degree: int) -> np.ndarray:
-    """Keep up to ``degree`` candidates per row, each closer to the row than to those kept."""
+    """Pick up to ``degree`` candidates per row.
+
+    First come those closer to the row than to the ones already picked, which keeps far parts
+    of the graph in reach; then the closest others, which knits groups of near copies together.
+    """
     order = np.argsort(-near, axis=1, kind="stable")[:, :3 * degree]
     ids, near = np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
     own = vectors[ids]
@@ -39,17 +44,17 @@ def _diverse(vectors: np.ndarray, ids: np.ndarray, near: np.ndarray, degree: int
     kept = np.zeros(ids.shape, bool)
     for k in range(ids.shape[1]):
         blocked = (kept & (between[:, k] > near[:, k, None])).any(1)
-        kept[:, k] = ~blocked & (near[:, k] > -2) & (kept.sum(1) < degree)
+        kept[:, k] = ~blocked & (near[:, k] > -2) & (kept.sum(1) < degree // 2)
     place = np.argsort(~kept, axis=1, kind="stable")[:, :degree]
-    out = np.where(np.take_along_axis(kept, place, 1), np.take_along_axis(ids, place, 1), -1)
+    out = np.where(np.take_along_axis(near, place, 1) > -2, np.take_along_axis(ids, place, 1), -1)
     return np.pad(out, ((0, 0), (0, degree - out.shape[1])), constant_values=-1)
 
 
 def _beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
-                 beam: int, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+                 beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Search many queries in step; returns the best ids and cosines of each (-1: none)."""
     rows = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(vectors) + 1), bool) if seen is None else seen
+    seen = np.zeros((len(queries), len(vectors) + 1), bool)
     seen[rows, entry] = True
     seen[:, -1] = True
     ids = np.full((len(queries), beam), -1)
@@ -134,14 +139,15 @@ def close_pairs(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
     margin = threshold - 0.002 * beam
     for low in range(0, len(queries), _BATCH):
         part = queries[low:low + _BATCH]
-        entry = np.zeros(len(part), int) + np.flatnonzero((layers[0] >= 0).any(1) | (len(vectors) == 1))[0] \
-            if (layers[0] >= 0).any() else np.zeros(len(part), int)
+        # Any vector of the top layer will do to start from.
+        entry = np.full(len(part), (layers[0] >= 0).any(1).argmax())
         for upper in layers[:-1]:
             entry = _beam_search(vectors, upper, part, entry, 1)[0][:, 0]
-        seen = np.zeros((len(part), len(vectors) + 1), bool)
-        ids, near = _beam_search(vectors, layers[-1], part, entry, beam, seen)
+        ids, near = _beam_search(vectors, layers[-1], part, entry, beam)
         row, at = np.nonzero(near >= margin)
         node = ids[row, at]
+        seen = np.zeros((len(part), len(vectors) + 1), bool)
+        seen[row, node] = seen[:, -1] = True
         while len(row):  # spread through close vectors
             found.append((row + low, node))
             more = layers[-1][node]
@@ -169,8 +175,12 @@ def audited_pairs(vectors: np.ndarray, layers: list[np.ndarray], queries: np.nda
         a, b = close_pairs(small[0], layers, small[1], threshold, beam)
         linked = exact(a, b)
         a, b = a[linked], b[linked]
-        if (np.bincount(a, minlength=len(queries))[sample] >= truth).all() or beam > 2 * len(vectors):
+        if (np.bincount(a, minlength=len(queries))[sample] >= truth).all():
             return a, b
+        if beam >= WIDEST:  # a graph that fails its audits is read in full
+            every = [np.nonzero(queries[k:k + _BATCH] @ vectors.T >= threshold) for k in range(0, len(queries), _BATCH)]
+            return (np.concatenate([x[0] + k * _BATCH for k, x in enumerate(every)]),
+                    np.concatenate([x[1] for x in every]))
         beam *= 2
 
 
