@@ -108,9 +108,16 @@ def positive_duration_rule(layout: TripLayout = YELLOW) -> Column:
     return parse_trip_time(layout.dropoff_text) > parse_trip_time(layout.pickup_text)
 
 
-def rule_columns(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column]:
-    """Every rule as a pass condition; a null result counts as failing."""
-    rules = {
+FARE_RULES = ("null", "pickup_box", "distance", "passengers", "total_amount")
+"""Rules of the fare flow; the duration flow uses all."""
+
+
+def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column]:
+    """Every rule as a plain condition, null where it can't be judged.
+
+    Filters drop rows with a null condition, and plain ranges reach the file reader.
+    """
+    return {
         "null": complete_rule(df, layout.unchecked),
         "bad_time": times_rule(layout),
         "pickup_box": pickup_box_rule(),
@@ -119,7 +126,11 @@ def rule_columns(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column
         "total_amount": total_amount_rule(),
         "speed": positive_duration_rule(layout),
     }
-    return {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()}
+
+
+def rule_columns(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column]:
+    """Every rule as a pass flag for reports; a null result counts as failing."""
+    return {k: F.coalesce(v, F.lit(False)) for k, v in rule_conditions(df, layout).items()}
 
 
 def duration_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
@@ -128,17 +139,18 @@ def duration_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
 
 def fare_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
     r = rule_columns(df, layout)
-    return all_of(r[k] for k in ("null", "pickup_box", "distance", "passengers", "total_amount"))
+    return all_of(r[k] for k in FARE_RULES)
 
 
 def clean_for_duration(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
     """Rows passing every duration-flow rule, columns unchanged, copies kept."""
-    return df.filter(duration_rules(df, layout))
+    return df.filter(all_of(rule_conditions(df, layout).values()))
 
 
 def clean_for_fare(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
     """Rows passing the fare-flow rules (no time or speed rule), columns unchanged."""
-    return df.filter(fare_rules(df, layout))
+    conditions = rule_conditions(df, layout)
+    return df.filter(all_of(conditions[k] for k in FARE_RULES))
 
 
 def clean_green_for_fare(df: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ FLEET_COLUMNS = ("fleet", "trip_id", "VendorID", "pickup_datetime", "dropoff_dat
                  "improvement_surcharge", "total_amount", "trip_type")
 
 
+OUTER_SPACE = r"^[\s]+|[\s]+$"
+"""White space of any kind around a text."""
+
+
 def to_fleet_layout(df: DataFrame, fleet: str, pickup_text: str, dropoff_text: str) -> DataFrame:
     """Rename a fleet's columns to the common layout, matching columns by name."""
     cols = []
@@ -145,7 +149,7 @@ GROUP BY ALL"""
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: trips, share stored and forwarded, share with a missing or bad time."""
-    stored = F.coalesce(F.upper(F.trim("store_and_fwd_flag")) == F.lit("Y"), F.lit(False))
+    stored = F.coalesce(F.upper(F.regexp_replace("store_and_fwd_flag", OUTER_SPACE, "")) == F.lit("Y"), F.lit(False))
     bad = ~F.coalesce(cleaning.times_rule(), F.lit(False))
     t = dedup_trips(read_yellow(spark, data_dir).select(
         "trip_id", "VendorID", stored.cast("double").alias("stored"),
@@ -157,7 +161,7 @@ def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VENDOR_SUMMARY_SQL = f"""
 SELECT VendorID, count(*) AS trips,
-       avg(CASE WHEN upper(trim(store_and_fwd_flag)) = 'Y' THEN 1.0 ELSE 0.0 END) AS stored_share,
+       avg(CASE WHEN upper(regexp_replace(store_and_fwd_flag, '{OUTER_SPACE}', '', 'g')) = 'Y' THEN 1.0 ELSE 0.0 END) AS stored_share,
        avg(CASE WHEN coalesce({q.TIMES}, false) THEN 0.0 ELSE 1.0 END) AS bad_time_share
 FROM {q.one_per_trip('yellow_trips')} GROUP BY ALL"""
 
@@ -196,7 +200,7 @@ def _chunk_measures(df: DataFrame, fields) -> dict:
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"{f.name}:nulls"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.trim(c) == F.lit("")).alias(f"{f.name}:blanks"))
+            aggs.append(F.count_if(F.regexp_replace(c, OUTER_SPACE, "") == F.lit("")).alias(f"{f.name}:blanks"))
             continue
         d = c.cast("double")
         floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
@@ -273,7 +277,7 @@ def _quality_sql() -> str:
                      f"count(*) FILTER (WHERE {c} < 0), NULL::BIGINT, min({fin}), max({fin})")
             else:
                 m = ("NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, "
-                     f"count(*) FILTER (WHERE trim({c}) = ''), NULL::DOUBLE, NULL::DOUBLE")
+                     f"count(*) FILTER (WHERE regexp_replace({c}, '{OUTER_SPACE}', '', 'g') = ''), NULL::DOUBLE, NULL::DOUBLE")
             parts.append(f"SELECT '{table}', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL), "
                          f"{m}, count(DISTINCT {c}) FROM {table}")
     head = ("SELECT * FROM (" + "\nUNION ALL ".join(parts) + ") AS t(table_name, column_name, rows, "

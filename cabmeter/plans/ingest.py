@@ -8,7 +8,7 @@ from cabmeter.operators.dedup import dedup_trips
 from cabmeter.operators.ingest import (
     QUARANTINE_SCHEMA, TRIP_TABLE_SCHEMA, quarantined, typed_trips)
 from cabmeter.plans import sqlparts as q
-from cabmeter.session import run_path
+from cabmeter.session import run_path, use_utc
 from cabmeter.sources.sinks import write_table
 from cabmeter.sources.tables import YELLOW_SCHEMA, table_path
 
@@ -23,6 +23,7 @@ def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine:
     did not finish, so a rerun after a stop into new paths gives the same
     rows and never duplicates.
     """
+    use_utc(spark)
     reader = spark.read.schema(YELLOW_SCHEMA)
     raw = reader.parquet(source) if fmt == "parquet" else reader.option("header", True).csv(source)
     write_table(dedup_trips(typed_trips(raw)), table, ["pickup_month"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.operators import cleaning, profiles
@@ -70,9 +70,15 @@ FROM {q.enriched(q.CLEAN_DURATION)} GROUP BY pickup_day"""
 
 def passenger_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per passenger count and the percentage of all kept rows (one decimal)."""
-    t = profiles.share_table(fare_clean(spark, data_dir), "passenger_count")
-    return t.select("passenger_count", "trips",
-                    F.round(F.col("__share") * F.lit(100.0), 1).alias("percent"))
+    t = fare_clean(spark, data_dir).groupBy("passenger_count").agg(F.count("*").alias("trips"))
+    return passenger_percent(t)
+
+
+def passenger_percent(counts: DataFrame) -> DataFrame:
+    """Add each row's percentage of all trips; multiplying first keeps halves exact."""
+    total = F.sum("trips").over(Window.partitionBy())
+    return counts.select("passenger_count", "trips",
+                         F.round(100.0 * F.col("trips") / total, 1).alias("percent"))
 
 
 PASSENGER_SHARE_SQL = f"""

@@ -7,8 +7,7 @@ checkpoint folder and can be stopped and restarted from it at any point.
 Deduplication keeps the trip ids seen so far in the state store, with no event
 time watermark: records can arrive weeks late, and a watermark would drop them
 as too late.  The state grows with the number of distinct trips; for large
-deployments use the RocksDB state store provider, or bound the state with
-``dedup_stream(max_copy_delay=...)`` where records are never that late.
+deployments use the RocksDB state store provider.
 
 Append outputs go to file sinks, whose commit log makes them exactly-once.
 Running reports are small (one row per hour or per zone), so they run in
@@ -22,7 +21,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,22 +77,20 @@ def latest_result(spark: SparkSession, path: str, schema: T.StructType | None =
     """The newest complete result written by ``_rewrite_each_batch``.
 
     Every committed attempt of a batch holds the same complete result, so
-    one attempt of the highest batch id is read.  Before the first batch the
+    one attempt of the highest batch id is read; attempts that were cut off
+    have no success mark and don't count.  Only folder names are listed.  Before the first batch the
     result is empty (with ``schema``, when given).
     """
-    try:
-        all_batches = spark.read.parquet(path)
-    except AnalysisException:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "batch=*/attempt=*/_SUCCESS")) or []
+    complete = [s.getPath().getParent() for s in done]
+    if not complete:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no complete result under {path}")
         return spark.createDataFrame([], schema)
-    newest = (all_batches.select("batch", "attempt").distinct()
-              .orderBy(F.col("batch").desc(), F.col("attempt")).first())
-    if newest is None:
-        return all_batches.drop("batch", "attempt")
-    return (all_batches.filter((F.col("batch") == newest["batch"])
-                               & (F.col("attempt") == newest["attempt"]))
-            .drop("batch", "attempt"))
+    newest = max(complete, key=lambda p: (int(p.getParent().getName().split("=")[1]), p.getName()))
+    return spark.read.parquet(newest.toString())
 
 
 def start_trip_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint_root: str,
@@ -110,29 +106,14 @@ def start_trip_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint
     ]
 
 
-def dedup_stream(stream: DataFrame, max_copy_delay: str | None = None) -> DataFrame:
-    """Pass each trip id once.
-
-    Without ``max_copy_delay`` the state keeps every trip id seen, so the
-    result is exact whatever the lateness.  With it (for example
-    ``"2 days"``), a watermark on the drop-off time lets the state forget a
-    trip once no copy can still arrive; records whose drop-off time falls
-    behind the watermark, and records without a parseable drop-off time, are
-    then dropped as too late.
-    """
-    if max_copy_delay is None:
-        return stream.dropDuplicates(["trip_id"])
-    timed = stream.withColumn("__copy_ts", parse_trip_time("tpep_dropoff_datetime"))
-    return (timed.filter(F.col("__copy_ts").isNotNull())
-            .withWatermark("__copy_ts", max_copy_delay)
-            .dropDuplicatesWithinWatermark(["trip_id"])
-            .drop("__copy_ts"))
+def dedup_stream(stream: DataFrame) -> DataFrame:
+    """Pass each trip id once.  The state keeps every id, so lateness never drops a record."""
+    return stream.dropDuplicates(["trip_id"])
 
 
-def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                max_copy_delay: str | None = None) -> StreamingQuery:
+def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each trip id downstream once, with all source columns unchanged."""
-    return _append(dedup_stream(stream, max_copy_delay), path, checkpoint, "trip_dedup",
+    return _append(dedup_stream(stream), path, checkpoint, "trip_dedup",
                    available_now=available_now)
 
 

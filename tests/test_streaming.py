@@ -83,17 +83,10 @@ def test_batch_ingest_rerun_changes_nothing(spark, small):
     assert months and all(m.startswith("pickup_month=") for m in months)
 
 
-def test_bounded_dedup_drops_copies_within_the_delay(spark):
-    from rows import trip, trips_frame
-    work = tempfile.mkdtemp(prefix="cabmeter-bounded-test-")
-    inbox = os.path.join(work, "inbox")
-    # Made-up trips: trip 2 is sent twice, the copy in a later file.
-    first = [trip(trip_id=1), trip(trip_id=2, tpep_dropoff_datetime="2016-03-01 00:10:00")]
-    second = [trip(trip_id=2, tpep_dropoff_datetime="2016-03-01 00:10:00"),
-              trip(trip_id=3, tpep_dropoff_datetime="2016-03-01 01:00:00")]
-    trips_frame(spark, first).coalesce(1).write.parquet(os.path.join(inbox, "a"))
-    trips_frame(spark, second).coalesce(1).write.parquet(os.path.join(inbox, "b"))
-    stream = st.trip_stream(spark, f"{inbox}/*", max_files_per_trigger=1)
-    st.await_all([st.start_dedup(stream, f"{work}/out", f"{work}/ck", max_copy_delay="2 days")])
-    ids = sorted(r.trip_id for r in spark.read.parquet(f"{work}/out").collect())
-    assert ids == [1, 2, 3]
+def test_cut_off_attempts_do_not_count(spark):
+    work = tempfile.mkdtemp(prefix="cabmeter-attempt-test-")
+    spark.range(10).write.parquet(f"{work}/batch=10/attempt=b")
+    spark.range(3).write.parquet(f"{work}/batch=9/attempt=a")
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{work}/batch=11/attempt=a")
+    assert st.latest_result(spark, work).count() == 10
