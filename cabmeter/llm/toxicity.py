@@ -40,7 +40,9 @@ THRESHOLD = 0.7
 _CLASSES = ("toxic", "ordinary", "toxic_other", "ordinary_other")
 """Texts per class; the last two leave out the texts that the calibration scores."""
 _COUNTS = "gram long, " + ", ".join(f"{c} long" for c in _CLASSES)
-_FLUSH_ROWS = 2_000_000
+_HELD_ROWS = 1_000_000
+_SLICE_BYTES = 500_000
+"""A task holds about so many counted rows and reads so many bytes of text at once, to bound its memory."""
 
 
 @dataclass(frozen=True)
@@ -76,26 +78,29 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Texts per sequence and class, added up within the task before they are shuffled."""
     held: list[tuple[np.ndarray, ...]] = []
 
-    def flush() -> pa.RecordBatch:
-        codes, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        return _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+    def record(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(codes), *(pa.array(c.astype(np.int64)) for c in counts.T)],
                                           names=["gram", *_CLASSES])
 
     for batch in batches:
         toxic, scored = (batch.column(k).to_numpy(zero_copy_only=False).astype(bool) for k in (1, 2))
         classes = np.column_stack([toxic, ~toxic, toxic & ~scored, ~toxic & ~scored]).astype(np.int32)
-        for first, last, data, offsets in textbytes.slices(batch.column(0)):
+        for first, last, data, offsets in textbytes.slices(batch.column(0), _SLICE_BYTES):
             clean, starts = textbytes.padded(data, offsets, ORDER - 1)
             codes, each = _pack(clean), []
             for k in range(last - first):
                 own = np.sort(codes[starts[k] + ORDER - 1:starts[k + 1]])
                 each.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
             held.append(_summed(np.concatenate(each), np.repeat(classes[first:last], [len(x) for x in each], axis=0)))
-            if sum(len(x[0]) for x in held) > _FLUSH_ROWS:
-                yield flush()
-                held = []
+            if sum(len(x[0]) for x in held) > _HELD_ROWS:
+                held = [merged()]
+                if len(held[0][0]) > _HELD_ROWS * 3 // 4:
+                    yield record(*held.pop())
     if held:
-        yield flush()
+        yield record(*merged())
 
 
 def likelihood_ratios(counts: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def _tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's strongest passage and average, as log-likelihood differences per byte."""
     strongest, average = np.zeros(len(texts)), np.zeros(len(texts))
-    for first, last, data, offsets in textbytes.slices(texts):
+    for first, last, data, offsets in textbytes.slices(texts, _SLICE_BYTES):
         clean, starts = textbytes.padded(data, offsets, PASSAGE + ORDER)
         codes = _pack(clean)
         values = grams[_slot(codes, GRAM_BITS)]
