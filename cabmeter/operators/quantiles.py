@@ -4,13 +4,13 @@ Exact quantiles follow the linear rule: with the n values of a group sorted as
 x0 .. x(n-1), the p-quantile is the value at position p*(n-1), interpolating
 between its two neighbours.
 
-The exact method never gathers a group into one task.  Values are range
-partitioned by (group, value), so a hot group is spread over many partitions
-by value, and each partition is sorted.  After a reliable checkpoint fixes the
-partitioning, a small table of (partition, group) blocks gives each block's
-offset in its group's sorted order; it is computed on the driver when it is
-small and by Spark otherwise.  Only the rows sitting at the wanted ranks
-(two per quantile and group) are then picked out and interpolated.
+The exact method never gathers a group into one task.  Rows are first counted
+per (group, value), so a value that most rows share becomes one counted row
+before anything moves.  The counted rows are range partitioned by (group,
+value), which spreads a group with many values over many partitions.  The
+sizes of the (partition, group) blocks give each block's offset in its group's
+sorted order; only the blocks that hold a wanted rank (two per quantile and
+group) are sorted, and running counts in them find the values to interpolate.
 """
 
 from __future__ import annotations
@@ -21,13 +21,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabmeter.session import shared_dir
 
-BROADCAST_BLOCKS_LIMIT = 200_000
-DRIVER_BLOCKS_LIMIT = 100_000
-ROWS_PER_RANGE = 5_000_000
+VALUES_PER_RANGE = 5_000_000
 
 
 def _target_positions(n: Column, probs: Sequence[float]) -> Column:
@@ -52,41 +49,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = (df.select(*g, F.col(value).cast("double").alias("__v"))
-            .filter(F.col("__v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
+    counted = (df.select(*g, F.col(value).cast("double").alias("__v"))
+               .filter(F.col("__v").isNotNull())
+               .groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         # The range partitioner samples its input and then shuffles it; the
-        # persisted narrow input is computed once for all passes.  Partitions
-        # hold at most about ROWS_PER_RANGE values, whatever the session's
-        # shuffle setting, so no sorted partition outgrows a task.
+        # persisted counts are computed once for both.
         if partitions is None:
-            parts = max(parts, -(-vals.count() // ROWS_PER_RANGE))
-        ordered = (vals.repartitionByRange(parts, *g, "__v")
-                   .sortWithinPartitions(*g, "__v")
-                   .checkpoint(eager=True))
+            parts = max(parts, -(-counted.count() // VALUES_PER_RANGE))
+        placed = (counted.repartitionByRange(parts, *g, "__v")
+                  .withColumn("__p", F.spark_partition_id())
+                  .checkpoint(eager=True))
     finally:
-        vals.unpersist()
-    ranked = ordered.select(*g, "__v", F.spark_partition_id().alias("__p"),
-                            F.monotonically_increasing_id().alias("__i"))
-    blocks = ranked.groupBy("__p", *g).agg(F.count(F.lit(1)).alias("__c"),
-                                           F.min("__i").alias("__first"))
-    renamed = {c: f"__g{i}" for i, c in enumerate(g)}
-    fetched = blocks.limit(DRIVER_BLOCKS_LIMIT + 1).collect()
-    if len(fetched) <= DRIVER_BLOCKS_LIMIT:
-        schema = T.StructType(
-            [T.StructField("__bp", T.IntegerType())]
-            + [T.StructField(renamed[c], ranked.schema[c].dataType) for c in g]
-            + [T.StructField(n, T.LongType()) for n in ("__first", "__before", "__n")]
-            + [T.StructField("__want", T.ArrayType(T.LongType()))])
-        blocks = F.broadcast(spark.createDataFrame(_wanted_blocks(fetched, g, probs), schema))
-    else:
-        blocks = _wanted_blocks_table(blocks, g, probs, renamed)
-    cond = [F.col("__p") == F.col("__bp")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in g]
-    picked = (ranked.join(blocks, cond, "inner")
-              .select(*g, "__v", "__n",
-                      (F.col("__before") + F.col("__i") - F.col("__first")).alias("__r"),
-                      (F.col("__i") - F.col("__first")).alias("__local"), "__want")
-              .filter(F.array_contains("__want", F.col("__local"))))
+        counted.unpersist()
+    blocks = _wanted_blocks(placed, g, probs)
+    same_block = [F.col("__p") == F.col("__bp")]
+    same_block += [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(g)]
+    in_block = Window.partitionBy("__p", *g).orderBy("__v")
+    ranked = placed.join(blocks, same_block, "inner").withColumn(
+        "__end", F.col("__before") + F.sum("__c").over(in_block))
+    here = F.filter("__want", lambda r: (r >= F.col("__end") - F.col("__c")) & (r < F.col("__end")))
+    picked = ranked.select(*g, "__v", "__n", F.explode(here).alias("__r"))
     per_group = picked.groupBy(*g).agg(F.first("__n").alias("n"),
                                        F.map_from_entries(F.collect_list(
                                            F.struct("__r", "__v"))).alias("__m"))
@@ -101,49 +85,24 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return per_group.select(*g, "n", *out)
 
 
-def _wanted_blocks(fetched, g: Sequence[str], probs: Sequence[float]) -> list[tuple]:
-    """Offsets of each (partition, group) block and the local ranks wanted in it.
+def _wanted_blocks(placed: DataFrame, g: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """The (partition, group) blocks that hold a wanted rank, with those ranks.
 
     Blocks of a group follow partition order (the data is range partitioned),
-    so a block's first global rank is the size of the group's earlier blocks.
+    so a block's first rank is the size of the group's earlier blocks.  A group
+    has at most one block per partition.
     """
-    groups: dict[tuple, list] = {}
-    for r in fetched:
-        groups.setdefault(tuple(r[c] for c in g), []).append((r["__p"], r["__c"], r["__first"]))
-    rows = []
-    for key, parts in groups.items():
-        parts.sort()
-        n = sum(c for _, c, _ in parts)
-        targets = set()
-        for p in probs:
-            pos = float(p) * float(n - 1)
-            targets.update((math.floor(pos), math.ceil(pos)))
-        before = 0
-        for pid, count, first in parts:
-            want = sorted(t - before for t in targets if before <= t < before + count)
-            if want:
-                rows.append((pid, *key, first, before, n, want))
-            before += count
-    return rows
-
-
-def _wanted_blocks_table(blocks: DataFrame, g: Sequence[str], probs: Sequence[float],
-                         renamed: dict[str, str]) -> DataFrame:
-    """The same offsets computed by Spark, for block tables too large to fetch."""
     in_group = Window.partitionBy(*g)
     earlier = in_group.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({
-        "__before": F.coalesce(F.sum("__c").over(earlier), F.lit(0)),
-        "__n": F.sum("__c").over(in_group),
+    blocks = placed.groupBy("__p", *g).agg(F.sum("__c").alias("__rows")).withColumns({
+        "__before": F.coalesce(F.sum("__rows").over(earlier), F.lit(0)),
+        "__n": F.sum("__rows").over(in_group),
     })
-    local = F.filter(_target_positions(F.col("__n"), probs),
-                     lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__c")))
-    table = (blocks.withColumn("__want", F.transform(local, lambda r: r - F.col("__before")))
-             .filter(F.size("__want") > 0)
-             .select(F.col("__p").alias("__bp"), *[F.col(c).alias(renamed[c]) for c in g],
-                     "__first", "__before", "__n", "__want")
-             .checkpoint(eager=True))
-    return F.broadcast(table) if table.count() <= BROADCAST_BLOCKS_LIMIT else table
+    inside = F.filter(_target_positions(F.col("__n"), probs),
+                      lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__rows")))
+    return (blocks.withColumn("__want", inside).filter(F.size("__want") > 0)
+            .select(F.col("__p").alias("__bp"), *[F.col(c).alias(f"__g{i}") for i, c in enumerate(g)],
+                    "__before", "__n", "__want"))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float],

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cabmeter.operators import quantiles
 from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -41,14 +42,20 @@ def test_sketch_quantiles_are_values_near_the_rank(spark):
         assert abs(rank - p * len(vals)) <= 0.001 * len(vals) + 1
 
 
-def test_large_block_tables_take_the_spark_path(spark, monkeypatch):
-    from cabmeter.operators import quantiles
-    monkeypatch.setattr(quantiles, "DRIVER_BLOCKS_LIMIT", 0)
-    rng = np.random.default_rng(11)
-    rows = [(int(k), float(v)) for k, v in zip(rng.integers(0, 4, 800), rng.normal(size=800))]
-    df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r for r in exact_quantiles(df, "v", [0.1, 0.5], ["g"], partitions=5).collect()}
-    for k in range(4):
-        vals = np.array([v for g, v in rows if g == k])
-        assert got[k].q10 == pytest.approx(np.quantile(vals, 0.1), rel=1e-12)
-        assert got[k].q50 == pytest.approx(np.quantile(vals, 0.5), rel=1e-12)
+def test_a_value_that_most_rows_share_is_counted_before_it_moves(spark, monkeypatch):
+    placed = []
+    wanted_blocks = quantiles._wanted_blocks
+
+    def watched(table, g, probs):
+        placed.append(table)
+        return wanted_blocks(table, g, probs)
+
+    monkeypatch.setattr(quantiles, "_wanted_blocks", watched)
+    vals = [1.0] * 7000 + [float(v) for v in range(2, 3002)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    row = exact_quantiles(df, "v", [0.5, 0.9], partitions=10).first()
+    assert (row.n, row.q50) == (10000, 1.0)
+    assert row.q90 == pytest.approx(np.quantile(vals, 0.9), rel=1e-12)
+    sizes = [r["count"] for r in placed[0].groupBy("__p").count().collect()]
+    assert sum(sizes) == 3001
+    assert max(sizes) < 1000
