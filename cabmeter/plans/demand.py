@@ -304,3 +304,79 @@ SELECT trip_id, CAST(pickup_ts AS TIMESTAMP) AS pickup_ts, CAST(dropoff_ts AS TI
        trip_distance, fare_amount, tip_amount, total_amount, pickup_longitude, pickup_latitude,
        dropoff_longitude, dropoff_latitude, pickup_zone, dropoff_zone
 FROM {q.zoned(q.enriched(q.CLEAN_DURATION))}"""
+
+
+def duration_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median trip minutes per pickup zone and hour of day, for dispatchers."""
+    t = clean_trips(spark, data_dir).select("pickup_zone", "pickup_hr", "Duration_in_mins")
+    medians = exact_quantiles(t, "Duration_in_mins", [0.5], ["pickup_zone", "pickup_hr"],
+                              names=["median_minutes"])
+    return medians.select("pickup_zone", "pickup_hr", F.col("n").alias("trips"), "median_minutes")
+
+
+DURATION_BY_ZONE_HOUR_SQL = f"""
+SELECT pickup_zone, pickup_hr, count(*) AS trips,
+       quantile_cont(Duration_in_mins, 0.5) AS median_minutes
+FROM {q.CLEAN_TRIPS} GROUP BY ALL"""
+
+
+def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare lies far outside the usual range of their route and rate code.
+
+    The range reaches 1.5 interquartile ranges beyond the quartiles; a fare within
+    0.0001 of a bound is not reported.
+    """
+    route = ["pickup_zone", "dropoff_zone", "RatecodeID"]
+    t = clean_trips(spark, data_dir).select("trip_id", *route, "fare_amount")
+    usual = exact_quantiles(t, "fare_amount", [0.25, 0.75], route, names=["q1", "q3"])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    bounds = usual.select(*route, (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    far = (F.col("fare_amount") < F.col("low") - 0.0001) | (F.col("fare_amount") > F.col("high") + 0.0001)
+    return t.join(bounds, route).filter(far).select("trip_id", *route, "fare_amount", "low", "high")
+
+
+ROUTE_FARE_OUTLIERS_SQL = f"""
+SELECT trip_id, pickup_zone, dropoff_zone, RatecodeID, fare_amount, low, high
+FROM (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+      FROM (SELECT *, quantile_cont(fare_amount, 0.25) OVER route AS q1,
+                   quantile_cont(fare_amount, 0.75) OVER route AS q3
+            FROM {q.CLEAN_TRIPS}
+            WINDOW route AS (PARTITION BY pickup_zone, dropoff_zone, RatecodeID)) a) b
+WHERE fare_amount < low - 0.0001 OR fare_amount > high + 0.0001"""
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied cabs per clock hour: the peak at any moment, and the minutes in total.
+
+    A trip counts from its pickup up to, but not at, its drop-off.  Each trip is cut
+    at the full hours it spans.  The pieces of an hour are then summed per second, so
+    an hour has at most 3,600 changes to run through, however many trips it has.
+    """
+    t = clean_trips(spark, data_dir, zones=False).select(
+        F.unix_timestamp("pickup_ts").alias("start"), F.unix_timestamp("dropoff_ts").alias("end"))
+    first_hour = F.col("start") - F.pmod("start", F.lit(3600))
+    pieces = t.select("start", "end", F.explode(
+        F.sequence(first_hour, F.col("end") - 1, F.lit(3600).cast("long"))).alias("hour")).select(
+        "hour", F.greatest("start", "hour").alias("start"),
+        F.least("end", F.col("hour") + 3600).alias("end"))
+    changes = pieces.select("hour", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("cabs"), (F.col("end") - F.col("start")).alias("seconds")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("cabs"), F.lit(0).cast("long").alias("seconds")),
+    )).alias("c")).groupBy("hour", "c.at").agg(F.sum("c.cabs").alias("cabs"), F.sum("c.seconds").alias("seconds"))
+    running = F.sum("cabs").over(Window.partitionBy("hour").orderBy("at"))
+    return changes.withColumn("under_way", running).groupBy("hour").agg(
+        F.max("under_way").alias("peak_trips"), (F.sum("seconds") / 60.0).alias("occupied_minutes")).select(
+        F.timestamp_seconds("hour").alias("hour_start"), "peak_trips", "occupied_minutes")
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS (SELECT CAST(epoch(pickup_ts) AS BIGINT) AS s, CAST(epoch(dropoff_ts) AS BIGINT) AS e
+               FROM {q.enriched(q.one_per_trip(q.CLEAN_DURATION))}),
+pieces AS (SELECT h, greatest(s, h) AS s, least(e, h + 3600) AS e
+           FROM (SELECT s, e, unnest(range(s - s % 3600, e, 3600)) AS h FROM trips) x),
+moments AS (SELECT h, moment, sum(sum(d)) OVER (PARTITION BY h ORDER BY moment) AS n
+            FROM (SELECT h, s AS moment, 1 AS d FROM pieces UNION ALL SELECT h, e, -1 FROM pieces) y
+            GROUP BY h, moment)
+SELECT make_timestamp(p.h * 1000000) AS hour_start, m.peak AS peak_trips, p.minutes AS occupied_minutes
+FROM (SELECT h, sum(e - s) / 60.0 AS minutes FROM pieces GROUP BY h) p
+JOIN (SELECT h, CAST(max(n) AS BIGINT) AS peak FROM moments GROUP BY h) m ON m.h = p.h"""

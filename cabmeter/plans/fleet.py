@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from cabmeter.functions.times import month_text, parse_trip_time
 from cabmeter.operators import cleaning
 from cabmeter.operators.dedup import dedup_trips
+from cabmeter.operators.zones import with_zones, zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.sources.tables import (
-    GREEN_SCHEMA, YELLOW_SCHEMA, read_green, read_payment_types, read_yellow)
+    GREEN_SCHEMA, YELLOW_SCHEMA, read_green, read_payment_types, read_yellow, read_zones)
 
 # Common trip layout of both fleets, in output order.
 FLEET_COLUMNS = ("fleet", "trip_id", "VendorID", "pickup_datetime", "dropoff_datetime",
@@ -286,3 +287,24 @@ def _quality_sql() -> str:
 
 
 DATA_QUALITY_PROFILE_SQL = _quality_sql()
+
+
+def fleet_zone_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean fare per pickup and drop-off zone pair, over both fleets together."""
+    cols = ["trip_id", "pickup_latitude", "pickup_longitude", "dropoff_latitude",
+            "dropoff_longitude", "fare_amount"]
+    yellow = cleaning.clean_for_fare(read_yellow(spark, data_dir)).select(*cols)
+    green = cleaning.clean_green_for_fare(read_green(spark, data_dir)).select(*cols)
+    trips = dedup_trips(yellow).unionByName(dedup_trips(green))
+    return with_zones(trips, zone_centres(read_zones(spark, data_dir))).groupBy(
+        "pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("trips"),
+                                           F.avg("fare_amount").alias("mean_fare"))
+
+
+_GREEN_FARE_RULES = f"({q.complete(q.GREEN_CHECKED)} AND {q.BOX} AND {q.DISTANCE} AND {q.PASSENGERS} AND {q.TOTAL})"
+_PLACES = "pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, fare_amount"
+_BOTH_FLEETS = f"""(SELECT {_PLACES} FROM {q.one_per_trip(q.CLEAN_FARE)}
+  UNION ALL SELECT {_PLACES} FROM {q.one_per_trip(f'(SELECT * FROM green_trips WHERE {_GREEN_FARE_RULES})')})"""
+FLEET_ZONE_OD_MATRIX_SQL = f"""
+SELECT pickup_zone, dropoff_zone, count(*) AS trips, avg(fare_amount) AS mean_fare
+FROM {q.zoned(_BOTH_FLEETS)} GROUP BY ALL"""

@@ -76,6 +76,10 @@ PAIRS = {
     "tip_rate_by_hour": (demand.tip_rate_by_hour, demand.TIP_RATE_BY_HOUR_SQL),
     "speed_by_hour_weekday": (demand.speed_by_hour_weekday, demand.SPEED_BY_HOUR_WEEKDAY_SQL),
     "fare_per_mile_by_zone": (demand.fare_per_mile_by_zone, demand.FARE_PER_MILE_BY_ZONE_SQL),
+    "duration_by_zone_hour": (demand.duration_by_zone_hour, demand.DURATION_BY_ZONE_HOUR_SQL),
+    "route_fare_outliers": (demand.route_fare_outliers, demand.ROUTE_FARE_OUTLIERS_SQL),
+    "trips_under_way": (demand.trips_under_way, demand.TRIPS_UNDER_WAY_SQL),
+    "fleet_zone_od_matrix": (fleet.fleet_zone_od_matrix, fleet.FLEET_ZONE_OD_MATRIX_SQL),
 }
 
 
