@@ -330,6 +330,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     and blank texts have no n-grams and link with nothing.  Rows that repeat a doc_id count as
     one document; different texts under one id are all compared.  A null doc_id stays null.
     """
+    textbytes.bound_batches(documents.sparkSession)
     spark = documents.sparkSession
     shared_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -80,6 +80,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
     Without such rows the model knows no language and answers ``und`` for every text.
     """
+    textbytes.bound_batches(labelled.sparkSession)
     spark = labelled.sparkSession
     counts = (labelled.select("text", "lang").filter("text is not null and lang is not null")
               .mapInArrow(_slot_counts, "lang string, slot int, n long")

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.llm import textbytes
 from cabmeter.session import shared_dir
 
 LENGTH = 1024
@@ -194,6 +195,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = LENGTH,
     and with ``with_ids`` the token ids as little-endian 32-bit integers.  A null or empty text
     is just its end token.  Repeated rows are packed each, and so are rows with a null doc_id.
     """
+    textbytes.bound_batches(documents.sparkSession)
     spark = documents.sparkSession
     shared_dir(spark)
     with open(vocabulary, "rb") as file:

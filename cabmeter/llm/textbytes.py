@@ -11,9 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 """Texts are processed in slices of about so many bytes, to bound memory in a task."""
+BATCH_BYTES = 4_000_000
+"""Spark hands texts to Python in batches of about so many bytes; longer texts come alone."""
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -24,6 +27,11 @@ _BYTE_CODES = np.random.Generator(np.random.PCG64(20160101)).integers(
     1, 2**63, 256, dtype=np.int64).astype(np.uint64)[_LOWER]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by bytes, as ten thousand long texts would fill a task's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets (one more than texts); null reads as empty."""
     texts = texts.cast(pa.large_string())

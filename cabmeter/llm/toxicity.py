@@ -40,9 +40,8 @@ THRESHOLD = 0.7
 _CLASSES = ("toxic", "ordinary", "toxic_other", "ordinary_other")
 """Texts per class; the last two leave out the texts that the calibration scores."""
 _COUNTS = "gram long, " + ", ".join(f"{c} long" for c in _CLASSES)
-_HELD_ROWS = 1_000_000
-_SLICE_BYTES = 500_000
-"""A task holds about so many counted rows and reads so many bytes of text at once, to bound its memory."""
+_HELD_ROWS = 400_000
+"""A task holds about so many counted rows, to bound its memory."""
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         toxic, scored = (batch.column(k).to_numpy(zero_copy_only=False).astype(bool) for k in (1, 2))
         classes = np.column_stack([toxic, ~toxic, toxic & ~scored, ~toxic & ~scored]).astype(np.int32)
-        for first, last, data, offsets in textbytes.slices(batch.column(0), _SLICE_BYTES):
+        for first, last, data, offsets in textbytes.slices(batch.column(0)):
             clean, starts = textbytes.padded(data, offsets, ORDER - 1)
             codes, each = _pack(clean), []
             for k in range(last - first):
@@ -159,7 +158,7 @@ def _tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's strongest passage and average, as log-likelihood differences per byte."""
     strongest, average = np.zeros(len(texts)), np.zeros(len(texts))
-    for first, last, data, offsets in textbytes.slices(texts, _SLICE_BYTES):
+    for first, last, data, offsets in textbytes.slices(texts):
         clean, starts = textbytes.padded(data, offsets, PASSAGE + ORDER)
         codes = _pack(clean)
         values = grams[_slot(codes, GRAM_BITS)]
@@ -208,6 +207,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     Rows with a null label are left out; null text reads as empty.  Without any rows, or
     with one class only, the model scores every text by the share of toxic labels.
     """
+    textbytes.bound_batches(labelled.sparkSession)
     spark = labelled.sparkSession
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     known = known.filter("toxic in (0, 1)").withColumn(
