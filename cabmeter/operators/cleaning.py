@@ -4,7 +4,7 @@ Each rule is a boolean column that is true when a row passes.  The flows
 combine them into one filter, so Catalyst sees a single predicate it can push
 into the scan where possible.
 
-Rules:
+Rules, with New York's bounds (``Bounds`` holds others):
 
 * ``null``: every checked column is non-null and no double is NaN.
 * ``bad_time``: both time texts parse (``cabmeter.functions.times``).
@@ -33,13 +33,22 @@ from pyspark.sql import types as T
 
 from cabmeter.functions.times import parse_trip_time
 
-# Pickup box of the city, in degrees, and the value bounds of both flows.
-LAT_MIN, LAT_MAX = 40.53, 40.88
-LON_MIN, LON_MAX = -74.09, -73.72
-DISTANCE_MIN, DISTANCE_MAX = 0.25, 31.0
-PASSENGERS_MIN, PASSENGERS_MAX = 1, 6
-TOTAL_MIN, TOTAL_MAX = 2.5, 500.0
 
+@dataclass(frozen=True)
+class Bounds:
+    """Value ranges of both flows: the city's pickup box in degrees, miles, riders and dollars.
+
+    The defaults are New York's; another city or period passes its own.
+    """
+
+    latitude: tuple[float, float] = (40.53, 40.88)
+    longitude: tuple[float, float] = (-74.09, -73.72)
+    distance: tuple[float, float] = (0.25, 31.0)
+    passengers: tuple[int, int] = (1, 6)
+    total: tuple[float, float] = (2.5, 500.0)
+
+
+NEW_YORK = Bounds()
 RULE_ORDER = ("null", "bad_time", "pickup_box", "distance", "passengers", "total_amount", "speed")
 
 
@@ -77,26 +86,27 @@ def complete_rule(df: DataFrame, skip: Iterable[str] = ()) -> Column:
     return all_of(conds)
 
 
-def pickup_box_rule(lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> Column:
+def pickup_box_rule(lat: str = "pickup_latitude", lon: str = "pickup_longitude",
+                    bounds: Bounds = NEW_YORK) -> Column:
     la = F.col(lat).cast("float")
     lo = F.col(lon).cast("float")
-    return ((la >= F.lit(LAT_MIN)) & (la <= F.lit(LAT_MAX))
-            & (lo >= F.lit(LON_MIN)) & (lo <= F.lit(LON_MAX)))
+    return ((la >= F.lit(bounds.latitude[0])) & (la <= F.lit(bounds.latitude[1]))
+            & (lo >= F.lit(bounds.longitude[0])) & (lo <= F.lit(bounds.longitude[1])))
 
 
-def distance_rule(col: str = "trip_distance") -> Column:
+def distance_rule(col: str = "trip_distance", bounds: Bounds = NEW_YORK) -> Column:
     c = F.col(col)
-    return (c >= F.lit(DISTANCE_MIN)) & (c < F.lit(DISTANCE_MAX))
+    return (c >= F.lit(bounds.distance[0])) & (c < F.lit(bounds.distance[1]))
 
 
-def passengers_rule(col: str = "passenger_count") -> Column:
+def passengers_rule(col: str = "passenger_count", bounds: Bounds = NEW_YORK) -> Column:
     c = F.col(col)
-    return (c >= F.lit(PASSENGERS_MIN)) & (c <= F.lit(PASSENGERS_MAX))
+    return (c >= F.lit(bounds.passengers[0])) & (c <= F.lit(bounds.passengers[1]))
 
 
-def total_amount_rule(col: str = "total_amount") -> Column:
+def total_amount_rule(col: str = "total_amount", bounds: Bounds = NEW_YORK) -> Column:
     c = F.col(col)
-    return (c > F.lit(TOTAL_MIN)) & (c < F.lit(TOTAL_MAX))
+    return (c > F.lit(bounds.total[0])) & (c < F.lit(bounds.total[1]))
 
 
 def times_rule(layout: TripLayout = YELLOW) -> Column:
@@ -112,7 +122,7 @@ FARE_RULES = ("null", "pickup_box", "distance", "passengers", "total_amount")
 """Rules of the fare flow; the duration flow uses all."""
 
 
-def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column]:
+def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> dict[str, Column]:
     """Every rule as a plain condition, null where it can't be judged.
 
     Filters drop rows with a null condition, and plain ranges reach the file reader.
@@ -120,36 +130,36 @@ def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Col
     return {
         "null": complete_rule(df, layout.unchecked),
         "bad_time": times_rule(layout),
-        "pickup_box": pickup_box_rule(),
-        "distance": distance_rule(),
-        "passengers": passengers_rule(),
-        "total_amount": total_amount_rule(),
+        "pickup_box": pickup_box_rule(bounds=bounds),
+        "distance": distance_rule(bounds=bounds),
+        "passengers": passengers_rule(bounds=bounds),
+        "total_amount": total_amount_rule(bounds=bounds),
         "speed": positive_duration_rule(layout),
     }
 
 
-def rule_columns(df: DataFrame, layout: TripLayout = YELLOW) -> dict[str, Column]:
+def rule_columns(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> dict[str, Column]:
     """Every rule as a pass flag for reports; a null result counts as failing."""
-    return {k: F.coalesce(v, F.lit(False)) for k, v in rule_conditions(df, layout).items()}
+    return {k: F.coalesce(v, F.lit(False)) for k, v in rule_conditions(df, layout, bounds).items()}
 
 
-def duration_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
-    return all_of(rule_columns(df, layout).values())
+def duration_rules(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
+    return all_of(rule_columns(df, layout, bounds).values())
 
 
-def fare_rules(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
-    r = rule_columns(df, layout)
+def fare_rules(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
+    r = rule_columns(df, layout, bounds)
     return all_of(r[k] for k in FARE_RULES)
 
 
-def clean_for_duration(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
+def clean_for_duration(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
     """Rows passing every duration-flow rule, columns unchanged, copies kept."""
-    return df.filter(all_of(rule_conditions(df, layout).values()))
+    return df.filter(all_of(rule_conditions(df, layout, bounds).values()))
 
 
-def clean_for_fare(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
+def clean_for_fare(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
     """Rows passing the fare-flow rules (no time or speed rule), columns unchanged."""
-    conditions = rule_conditions(df, layout)
+    conditions = rule_conditions(df, layout, bounds)
     return df.filter(all_of(conditions[k] for k in FARE_RULES))
 
 
@@ -158,9 +168,9 @@ def clean_green_for_fare(df: DataFrame) -> DataFrame:
     return clean_for_fare(df, GREEN)
 
 
-def first_failing_rule(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
+def first_failing_rule(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
     """Name of the first rule a row fails, in ``RULE_ORDER``; null when it passes all."""
-    rules = rule_columns(df, layout)
+    rules = rule_columns(df, layout, bounds)
     expr = None
     for name in RULE_ORDER:
         expr = (F.when(~rules[name], F.lit(name)) if expr is None
@@ -168,18 +178,18 @@ def first_failing_rule(df: DataFrame, layout: TripLayout = YELLOW) -> Column:
     return expr
 
 
-def rejected_rows(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
+def rejected_rows(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
     """Rows the duration flow rejects, with the first failing rule as ``reason``."""
-    return (df.withColumn("reason", first_failing_rule(df, layout))
+    return (df.withColumn("reason", first_failing_rule(df, layout, bounds))
             .filter(F.col("reason").isNotNull()))
 
 
-def rule_report(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
+def rule_report(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
     """Rows failing each rule, and rows kept by each flow, in one aggregation pass.
 
     A row counts for every rule it fails, whatever else it fails.
     """
-    rules = rule_columns(df, layout)
+    rules = rule_columns(df, layout, bounds)
     kept_fare = all_of(rules[k] for k in ("null", "pickup_box", "distance", "passengers",
                                         "total_amount"))
     kept_duration = all_of(rules.values())

@@ -4,14 +4,17 @@ Copies of a trip share its trip_id and are identical in every column, so
 keeping any one row per trip_id is exact.  ``dropDuplicates`` plans a partial
 aggregation before the shuffle, so a trip sent many times costs one row per map
 task on the wire.  Prune columns and apply row filters before calling it: both
-commute with deduplication because copies are identical.
+commute with deduplication because copies are identical.  Text columns join the
+key for the same reason: outside it, they would force a sort before aggregating.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def dedup_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
     """One row per trip id, all columns unchanged."""
-    return df.dropDuplicates([key])
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name != key]
+    return df.dropDuplicates([key, *texts])

@@ -1,4 +1,4 @@
-"""Turning delivered trip records into the typed trip table.
+"""Turning delivered trip records of either fleet into a typed trip table.
 
 A record enters the trip table when both time texts parse; it keeps every
 other column as delivered (nulls and NaN included) and gains ``pickup_month``
@@ -14,49 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.functions.times import month_text, parse_trip_time
+from cabmeter.operators.cleaning import YELLOW, TripLayout
+from cabmeter.sources.tables import YELLOW_SCHEMA
 
-TRIP_TABLE_COLUMNS = ("trip_id", "VendorID", "pickup_ts", "dropoff_ts", "passenger_count",
-                      "trip_distance", "pickup_longitude", "pickup_latitude", "RatecodeID",
-                      "store_and_fwd_flag", "dropoff_longitude", "dropoff_latitude",
-                      "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
-                      "tolls_amount", "improvement_surcharge", "total_amount", "pickup_month")
-
-_I, _D, _S = T.IntegerType(), T.DoubleType(), T.StringType()
-TRIP_TABLE_SCHEMA = T.StructType([
-    T.StructField("trip_id", T.LongType()), T.StructField("VendorID", _I),
-    T.StructField("pickup_ts", T.TimestampType()), T.StructField("dropoff_ts", T.TimestampType()),
-    T.StructField("passenger_count", _I), T.StructField("trip_distance", _D),
-    T.StructField("pickup_longitude", _D), T.StructField("pickup_latitude", _D),
-    T.StructField("RatecodeID", _I), T.StructField("store_and_fwd_flag", _S),
-    T.StructField("dropoff_longitude", _D), T.StructField("dropoff_latitude", _D),
-    T.StructField("payment_type", _I), T.StructField("fare_amount", _D),
-    T.StructField("extra", _D), T.StructField("mta_tax", _D), T.StructField("tip_amount", _D),
-    T.StructField("tolls_amount", _D), T.StructField("improvement_surcharge", _D),
-    T.StructField("total_amount", _D), T.StructField("pickup_month", _S),
-])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("trip_id", T.LongType()), T.StructField("reason", _S),
-    T.StructField("tpep_pickup_datetime", _S), T.StructField("tpep_dropoff_datetime", _S),
-])
-
-
-def _timed(df: DataFrame) -> DataFrame:
-    return df.withColumns({"pickup_ts": parse_trip_time("tpep_pickup_datetime"),
-                           "dropoff_ts": parse_trip_time("tpep_dropoff_datetime")})
-
-
-def typed_trips(df: DataFrame) -> DataFrame:
+
+def trip_table_schema(source: T.StructType, layout: TripLayout = YELLOW) -> T.StructType:
+    """The trip table's columns: the source's, with parsed times in place of texts, and the month."""
+    times = {layout.pickup_text: "pickup_ts", layout.dropoff_text: "dropoff_ts"}
+    return T.StructType([T.StructField(times[f.name], T.TimestampType()) if f.name in times else f
+                         for f in source] + [T.StructField("pickup_month", T.StringType())])
+
+
+TRIP_TABLE_SCHEMA = trip_table_schema(YELLOW_SCHEMA)
+
+
+def _timed(df: DataFrame, layout: TripLayout) -> DataFrame:
+    return df.withColumns({"pickup_ts": parse_trip_time(layout.pickup_text),
+                           "dropoff_ts": parse_trip_time(layout.dropoff_text)})
+
+
+def typed_trips(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
     """Records whose times both parse, in the trip table layout (not deduplicated)."""
-    t = _timed(df).filter(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
-    return t.withColumn("pickup_month", month_text("pickup_ts")).select(*TRIP_TABLE_COLUMNS)
+    t = _timed(df, layout).filter(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
+    return t.withColumn("pickup_month", month_text("pickup_ts")).select(
+        *trip_table_schema(df.schema, layout).names)
 
 
-def quarantined(df: DataFrame) -> DataFrame:
+def quarantined(df: DataFrame, layout: TripLayout = YELLOW) -> DataFrame:
     """Records with a missing or unparseable time, with the reason (not deduplicated)."""
-    t = _timed(df)
-    missing = F.col("tpep_pickup_datetime").isNull() | F.col("tpep_dropoff_datetime").isNull()
+    t = _timed(df, layout)
+    missing = F.col(layout.pickup_text).isNull() | F.col(layout.dropoff_text).isNull()
     reason = (F.when(missing, F.lit("missing_time"))
               .when(F.col("pickup_ts").isNull(), F.lit("bad_pickup_time"))
               .when(F.col("dropoff_ts").isNull(), F.lit("bad_dropoff_time")))
     return (t.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("trip_id", "reason", "tpep_pickup_datetime", "tpep_dropoff_datetime"))
+            .select("trip_id", "reason", layout.pickup_text, layout.dropoff_text))

@@ -15,15 +15,19 @@ import numpy as np
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.geo import with_nearest
 from cabmeter.session import shared_dir
 
+# Rows per partition of a fit.  Every boosting round is a few short jobs, so its
+# partitions are sized for few tasks; the other fits use at least all cores.
+FIT_ROWS, BOOSTING_ROWS = 500_000, 50_000
+
 
 @contextmanager
 def persisted(df: DataFrame, partitions: int | None = None):
@@ -42,31 +46,32 @@ def default_parallelism(df: DataFrame) -> int:
                df.sparkSession.sparkContext.defaultParallelism)
 
 
-def sized_partitions(df: DataFrame, rows_per_partition: int = 20_000) -> int:
-    """Partitions for a fit bound by job scheduling: about ``rows_per_partition``
-    rows each, at least two and at most the cluster's parallelism.  Every
-    boosting round is a few small Spark jobs, so on small inputs many tiny
-    partitions cost scheduling time without adding speed."""
-    n = df.count()
-    return max(2, min(default_parallelism(df), -(-n // rows_per_partition)))
+def sized_partitions(df: DataFrame, rows_per_partition: int, least: int) -> int:
+    """Partitions of about ``rows_per_partition`` rows, as many as the table needs and at
+    least ``least``."""
+    return max(least, -(-df.count() // rows_per_partition))
 
 
 # ---------------------------------------------------------------- k-means
 
 
 def fit_kmeans(df: DataFrame, lat: str, lon: str, k: int = 15, seed: int = 1,
-               max_iter: int = 300, tol: float = 0.0) -> list[tuple[int, float, float]]:
+               max_iter: int = 10_000, tol: float = 0.0) -> list[tuple[int, float, float]]:
     """Fit k centres to (lat, lon) points by k-means; ids follow ascending (lat, lon).
 
-    The fit iterates until no centre moves (``tol`` 0) or ``max_iter`` rounds,
-    so the centres are the means of their points.  Renumbering by position
-    makes the ids independent of the fit's internal order.
+    The fit iterates until no centre moves (by more than ``tol``), so the
+    centres are the means of their points; a fit that is still moving after
+    ``max_iter`` rounds is an error.  Renumbering by position makes the ids
+    independent of the fit's internal order.
     """
     pts = VectorAssembler(inputCols=[lat, lon], outputCol="features").transform(
         df.select(F.col(lat).cast("double").alias(lat), F.col(lon).cast("double").alias(lon)))
-    with persisted(pts.select("features"), default_parallelism(df)) as cached:
+    partitions = sized_partitions(df, FIT_ROWS, default_parallelism(df))
+    with persisted(pts.select("features"), partitions) as cached:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                        distanceMeasure="euclidean").fit(cached)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"centres still move after {max_iter} rounds; allow more, or set tol")
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     return [(i, la, lo) for i, (la, lo) in enumerate(centres)]
 
@@ -108,14 +113,15 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str = "label",
     precision.  The small system is solved on the driver.  Weights solve (C + (reg / sd_y) diag(C)) w = c,
     with C the feature covariances, c their covariances with the label and
     sd_y the label's population deviation; reg = 0 is ordinary least squares.
+    Texts are read as numbers; rows with a missing or unreadable value are left out.
     This is the standardised ridge penalty of MLlib's linear regression.  A
     constant feature (min = max) gets weight 0; the intercept is
     mean(y) - w . mean(x).
     """
     feats = list(features)
     k = len(feats)
-    x = [F.col(c).cast("double") for c in feats]
-    y = F.col(label).cast("double")
+    x = [F.col(c).try_cast("double") for c in feats]
+    y = F.col(label).try_cast("double")
     rows = df.select(*[xi.alias(f"x{i}") for i, xi in enumerate(x)], y.alias("y")).dropna()
     xs = [F.col(f"x{i}") for i in range(k)]
     first = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"),
@@ -157,18 +163,6 @@ def linear_prediction(fit: LinearFit, cast: str = "double") -> Column:
     return expr
 
 
-def scaled_ridge_pipeline(features: Sequence[str], label: str = "label",
-                          reg_param: float = 0.01, max_iter: int = 10) -> Pipeline:
-    """Assemble features, scale them to unit sample deviation, fit a ridge model."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="unscaled_features"),
-        StandardScaler(inputCol="unscaled_features", outputCol="features", withStd=True,
-                       withMean=False),
-        LinearRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
-                         regParam=reg_param, elasticNetParam=0.0),
-    ])
-
-
 # ---------------------------------------------------------------- tree ensembles
 
 
@@ -192,7 +186,8 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "l
                                maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                impurity="variance", maxMemoryInMB=256, cacheNodeIds=True)
-    with persisted(data.select("features", "label"), default_parallelism(train)) as cached:
+    partitions = sized_partitions(train, FIT_ROWS, default_parallelism(train))
+    with persisted(data.select("features", "label"), partitions) as cached:
         model = rf.fit(cached)
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
                                  model])
@@ -231,7 +226,7 @@ def fit_boosted_trees(train: DataFrame, features: Sequence[str], label: str = "l
                        maxBins=max_bins, seed=seed, subsamplingRate=1.0,
                        featureSubsetStrategy="all", checkpointInterval=50, cacheNodeIds=False)
     narrow = data.select("features", "label")
-    with persisted(narrow, sized_partitions(narrow)) as cached:
+    with persisted(narrow, sized_partitions(narrow, BOOSTING_ROWS, least=2)) as cached:
         model = gbt.fit(cached)
     return BoostedModel(PipelineModel(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"), model]), float(base))

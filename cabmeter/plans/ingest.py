@@ -1,20 +1,22 @@
-"""Batch ingest of delivered yellow records into the typed, partitioned trip table."""
+"""Batch ingest of delivered trip records into typed, partitioned trip tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from cabmeter.operators.cleaning import GREEN, YELLOW, TripLayout
 from cabmeter.operators.dedup import dedup_trips
-from cabmeter.operators.ingest import (
-    QUARANTINE_SCHEMA, TRIP_TABLE_SCHEMA, quarantined, typed_trips)
+from cabmeter.operators.ingest import quarantined, trip_table_schema, typed_trips
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import run_path, use_utc
 from cabmeter.sources.sinks import write_table
-from cabmeter.sources.tables import YELLOW_SCHEMA, table_path
+from cabmeter.sources.tables import GREEN_SCHEMA, YELLOW_SCHEMA, read_yellow, table_path
 
 
 def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", schema: T.StructType = YELLOW_SCHEMA,
+                      layout: TripLayout = YELLOW) -> DataFrame:
     """Load delivered records (declared schema) into a new trip table and quarantine.
 
     The trip table is partitioned by pickup_month.  Both outputs are written
@@ -24,35 +26,43 @@ def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine:
     rows and never duplicates.
     """
     use_utc(spark)
-    reader = spark.read.schema(YELLOW_SCHEMA)
+    reader = spark.read.schema(schema)
     raw = reader.parquet(source) if fmt == "parquet" else reader.option("header", True).csv(source)
-    write_table(dedup_trips(typed_trips(raw)), table, ["pickup_month"])
-    write_table(dedup_trips(quarantined(raw)), quarantine)
-    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(table)
+    write_table(dedup_trips(typed_trips(raw, layout)), table, ["pickup_month"])
+    write_table(dedup_trips(quarantined(raw, layout)), quarantine)
+    return spark.read.schema(trip_table_schema(schema, layout)).parquet(table)
 
 
-def _ingest_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed yellow trip table (one row per trip with parseable times), in a new run folder."""
     source = table_path(data_dir, "yellow_trips")
     base = run_path(spark, "trip-ingest", source)
-    return ingest_trip_files(spark, source, f"{base}/trips", f"{base}/quarantine"), base
+    return ingest_trip_files(spark, source, f"{base}/trips", f"{base}/quarantine")
 
 
-def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed yellow trip table (one row per trip with parseable times), in a new run folder."""
-    return _ingest_run(spark, data_dir)[0]
+def green_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed green trip table, with the e-hail fee and trip type as delivered."""
+    source = table_path(data_dir, "green_trips")
+    base = run_path(spark, "green-trip-ingest", source)
+    return ingest_trip_files(spark, source, f"{base}/trips", f"{base}/quarantine",
+                             schema=GREEN_SCHEMA, layout=GREEN)
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with a missing or unparseable time, once per trip id, with the reason.
-
-    Runs the ingest into a new run folder and returns its quarantine.
-    """
-    _, base = _ingest_run(spark, data_dir)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
+    """Records with a missing or unparseable time, once per trip id, with the reason."""
+    return dedup_trips(quarantined(read_yellow(spark, data_dir)))
 
 
 TRIP_INGEST_SQL = q.TRIP_TABLE_SQL
 
+GREEN_TRIP_INGEST_SQL = f"""
+SELECT trip_id, VendorID, pickup_ts, dropoff_ts,
+       * EXCLUDE (trip_id, VendorID, pickup_ts, dropoff_ts, lpep_pickup_datetime, lpep_dropoff_datetime),
+       strftime(pickup_ts, '%Y-%m') AS pickup_month
+FROM (SELECT *, CAST({q.parse_time('lpep_pickup_datetime')} AS TIMESTAMP) AS pickup_ts,
+             CAST({q.parse_time('lpep_dropoff_datetime')} AS TIMESTAMP) AS dropoff_ts
+      FROM {q.one_per_trip('green_trips')}) t
+WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL"""
 
 TRIP_QUARANTINE_SQL = f"""
 SELECT trip_id,

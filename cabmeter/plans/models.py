@@ -18,7 +18,7 @@ from cabmeter.operators.enrich import enrich_trips
 from cabmeter.operators.metrics import regression_metrics
 from cabmeter.operators.models import (
     cluster_summary, fit_boosted_trees, fit_kmeans, fit_linear, fit_random_forest,
-    linear_prediction, persisted, scaled_ridge_pipeline)
+    linear_prediction, persisted)
 from cabmeter.operators.scaling import standardization_stats, standardize, unit_variance
 from cabmeter.operators import splits
 from cabmeter.operators.zones import with_zones, zone_centres
@@ -372,24 +372,26 @@ def fit_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole duration job: cluster drop-offs, fit a scaled ridge model on a fifth, score the rest.
+    """The whole duration job: cluster drop-offs, fit a ridge model on a fifth, score the rest.
 
     Clean with the duration rules, fit 15 k-means centres to all kept drop-off
-    points, label both trip ends with the nearest centre, fit unit-variance
-    scaling and a ridge model (penalty 0.01) on the rows with u < 0.2, and
-    score the rest.
+    points, label both trip ends with the nearest centre, fit a ridge model
+    (penalty 0.01 on standardised features) on the rows with u < 0.2, and score
+    the rest.
     """
-    clean = enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir)))
-    centres = fit_kmeans(clean, "dropoff_latitude", "dropoff_longitude", CLUSTERS, CLUSTER_SEED)
-    rows = with_zones(clean, centres, names=("pickup_cluster", "dropoff_cluster")).select(
-        F.col("Duration_in_mins").alias("label"), *DURATION_FEATURES,
+    clusters = ("pickup_cluster", "dropoff_cluster")
+    clean = enrich_trips(cleaning.clean_for_duration(read_yellow(spark, data_dir))).select(
+        "Duration_in_mins", *(c for c in DURATION_FEATURES if c not in clusters),
+        "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude",
         seeded_uniform("trip_id", SPLIT_SEED).alias("u"))
-    with persisted(rows) as cached:
-        train = cached.filter(F.col("u") < F.lit(DURATION_TRAIN_FRACTION))
-        model = scaled_ridge_pipeline(DURATION_FEATURES, reg_param=RIDGE_PENALTY).fit(train)
-        test = cached.filter(F.col("u") >= F.lit(DURATION_TRAIN_FRACTION))
-        m = regression_metrics(model.transform(test)).first()
-        n_train = train.count()
+    with persisted(clean) as kept:
+        centres = fit_kmeans(kept, "dropoff_latitude", "dropoff_longitude", CLUSTERS, CLUSTER_SEED)
+        with persisted(with_zones(kept, centres, names=clusters)) as rows:
+            fit = _duration_fit(rows)
+            test = rows.filter(F.col("u") >= F.lit(DURATION_TRAIN_FRACTION)).select(
+                F.col("Duration_in_mins").alias("label"), linear_prediction(fit).alias("prediction"))
+            m = regression_metrics(test).first()
+            n_train = rows.filter(F.col("u") < F.lit(DURATION_TRAIN_FRACTION)).count()
     return spark.createDataFrame(
         [(n_train, m["n"], m["rmse"], m["mse"], m["mae"], m["r2"])],
         "n_train bigint, n_test bigint, rmse double, mse double, mae double, r2 double")

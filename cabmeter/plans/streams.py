@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.operators.ingest import QUARANTINE_SCHEMA, TRIP_TABLE_SCHEMA
+from cabmeter.operators.ingest import TRIP_TABLE_SCHEMA
 from cabmeter.operators.zones import zone_centres
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import output_path
@@ -19,7 +19,7 @@ from cabmeter.streaming import trips as st
 
 # Bumped whenever a stream's plan or state layout changes, so that a new plan
 # never resumes from a checkpoint written by an older one.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def _base(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:
@@ -40,12 +40,6 @@ def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(f"{base}/trips")
 
 
-def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, base = _base(spark, data_dir, "stream-ingest")
-    streaming_trip_ingest(spark, data_dir)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
-
-
 def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip passed downstream once from the yellow record stream."""
     source, base = _base(spark, data_dir, "stream-dedup")

@@ -100,7 +100,8 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
 
     The header row names the columns.  With ``schema`` the types are declared;
     ``infer_schema=True`` (and ``schema=None``) infers them instead at the cost
-    of an extra pass over the files.  Empty fields are nulls unless
+    of an extra pass over the files.  Times stay text either way, so that the
+    cleaning rules judge them as delivered.  Empty fields are nulls unless
     ``null_value`` names another null marker, in which case quoted empty texts
     stay empty texts.  White space around values is kept.
     """
@@ -109,11 +110,12 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    if schema is not None and not infer_schema:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None or infer_schema:
+        times = (T.DateType, T.TimestampType, T.TimestampNTZType)
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        schema = T.StructType([T.StructField(f.name, _S if isinstance(f.dataType, times) else f.dataType)
+                               for f in inferred])
+    return reader.schema(schema).csv(path)
 
 
 def register_trips_view(df: DataFrame, name: str = "yellow_taxi") -> DataFrame:

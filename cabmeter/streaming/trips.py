@@ -6,8 +6,8 @@ checkpoint folder and can be stopped and restarted from it at any point.
 
 Deduplication keeps the trip ids seen so far in the state store, with no event
 time watermark: records can arrive weeks late, and a watermark would drop them
-as too late.  The state grows with the number of distinct trips; for large
-deployments use the RocksDB state store provider.
+as too late.  The state grows with the number of distinct trips, so the jobs
+keep it in RocksDB, on the executors' disks instead of in their heaps.
 
 Append outputs go to file sinks, whose commit log makes them exactly-once.
 Running reports are small (one row per hour or per zone), so they run in
@@ -33,11 +33,17 @@ from cabmeter.operators.ingest import quarantined, typed_trips
 from cabmeter.session import use_utc
 from cabmeter.sources.tables import YELLOW_SCHEMA
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Stream of delivered yellow records from a folder or file pattern."""
+    """Stream of delivered yellow records from a folder or file pattern.
+
+    Also selects the RocksDB state store for streams that the session starts from now on.
+    """
     use_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(YELLOW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -21,6 +21,7 @@ PAIRS = {
     "trips_view": (trips.trips_view, trips.TRIPS_VIEW_SQL),
     "row_counts": (trips.row_counts, trips.ROW_COUNTS_SQL),
     "trip_ingest": (ingest.trip_ingest, ingest.TRIP_INGEST_SQL),
+    "green_trip_ingest": (ingest.green_trip_ingest, ingest.GREEN_TRIP_INGEST_SQL),
     "trip_quarantine": (ingest.trip_quarantine, ingest.TRIP_QUARANTINE_SQL),
     "fleet_union": (fleet.fleet_union, fleet.FLEET_UNION_SQL),
     "duration_feature_table": (demand.duration_feature_table, demand.DURATION_FEATURE_TABLE_SQL),

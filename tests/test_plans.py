@@ -7,12 +7,25 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def pushed_filters(df) -> str:
+    """All filters that reach the file reader; the plan's text form shortens long lists."""
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metadata().get("PushedFilters").get() + scan.verboseStringWithOperatorId()
+
+
 def test_cleaning_is_one_scan_with_pushed_filters(spark, small):
     p = plan(trips.clean_for_duration(spark, small))
     assert "PushedFilters: [IsNotNull(trip_id)" in p
+    for bound in ("GreaterThanOrEqual(trip_distance,0.25)", "LessThan(trip_distance,31.0)", "LessThan(total_amount,500.0)"):
+        assert bound in pushed_filters(trips.clean_for_duration(spark, small))
     assert "Exchange" not in p
 
 
+def test_copies_are_removed_without_sorting(spark, small):
+    p = plan(trips.trip_dedup(spark, small))
+    assert "SortAggregate" not in p and p.count("HashAggregate") == 2
+
+
 def test_zone_labelling_needs_no_join_or_shuffle(spark, small):
     p = plan(trips.nearest_zone_assignment(spark, small))
     assert "Join" not in p and "Exchange" not in p
