@@ -28,8 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter and those whose language is ambiguous."""
+    """Drop documents without any letter and those whose language is ambiguous.
+
+    If no document to learn from has a language label, only those without any letter go.
+    """
     model = language.fit_language_model(language.training_rows(docs))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(spark, model, F.col("text"))
     return docs.filter((found["lang"] != language.UNDETERMINED) & ~found["ambiguous"])
 

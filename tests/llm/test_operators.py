@@ -109,6 +109,12 @@ def test_language_of_held_out_texts(spark, odd_documents, no_documents):
     assert odd_documents.select(language.identify_language(spark, empty, F.col("text")).alias("f")).first().f.lang == "und"
 
 
+def test_unlabelled_documents_with_letters_stay(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 4, 5, 6, 7, 8, 8]
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, sentence(k, 1 + k % 40), "abcdef"[min(5, k % 17)]) for k in range(1500)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
