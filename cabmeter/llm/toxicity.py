@@ -17,17 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm import textbytes
 from cabmeter.llm.idfilter import may_contain
+from cabmeter.session import shared_dir
 
 ORDER = 6
 """Bytes in a counted sequence: five of context and the one they predict."""
-GRAM_BITS = 21
-CONTEXT_BITS = 20
-"""The fitted tables have two to the power of so many slots, whatever the corpus size."""
+PART_ROWS = 1 << 16
+"""The model is dealt over parts of about so many counted sequences; a task reads one at a time."""
 DISCOUNT = 0.75
 PASSAGE = 8
 """Bytes in a compared passage, about one word."""
@@ -40,16 +41,19 @@ THRESHOLD = 0.7
 _CLASSES = ("toxic", "ordinary", "toxic_other", "ordinary_other")
 """Texts per class; the last two leave out the texts that the calibration scores."""
 _COUNTS = "gram long, " + ", ".join(f"{c} long" for c in _CLASSES)
+_CONTEXT = 1 << 48
+"""Marks a context's code in a table that also holds whole sequences."""
+_PRIME = 1_000_003
+"""Contexts modulo this prime depend on all their bytes."""
 _HELD_ROWS = 400_000
 """A task holds about so many counted rows, to bound its memory."""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood differences by hash slot, and the calibration's weights."""
+    """Log-likelihood difference of every counted sequence, and the calibration's weights."""
 
-    grams: np.ndarray
-    contexts: np.ndarray
+    parts: list[Broadcast]
     weights: tuple[float, float, float]
 
 
@@ -61,8 +65,10 @@ def _pack(clean: np.ndarray) -> np.ndarray:
     return code
 
 
-def _slot(codes: np.ndarray, bits: int) -> np.ndarray:
-    return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
+def _slot(codes: np.ndarray, size: int) -> np.ndarray:
+    """First place to look for a code in a table of ``size`` slots, a power of two."""
+    bits = size.bit_length() - 1
+    return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,37 +139,98 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
         F.ln(mass("toxic") / mass("ordinary")).alias("backoff"))
 
 
-def _table(ratios: DataFrame, code: str, value: str, bits: int, empty: float) -> np.ndarray:
-    """Fetch one number per hash slot of a code; at most two to the power of ``bits`` rows."""
+def _hash_table(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and values by slot, at most half of the slots filled (-1: free).
 
-    @F.arrow_udf("int")
-    def slot_of(codes: pa.Array) -> pa.Array:
-        return pa.array(_slot(codes.to_numpy(), bits))
-
-    rows = ratios.groupBy(slot_of(code).alias("slot")).agg(
-        (F.sum(F.col(value) * F.col("texts")) / F.sum("texts")).cast("float").alias(value)).toArrow()
-    table = np.full(1 << bits, empty, dtype=np.float32)
-    table[rows["slot"].to_numpy()] = rows[value].to_numpy()
-    return table
-
-
-def _tables(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    A code whose slot is taken goes to the next free one.
+    """
+    size = 1 << max(1, int(2 * len(codes) - 1).bit_length())
+    keys, found = np.full(size, -1, np.int64), np.zeros(size, np.float32)
+    at = _slot(codes, size)
+    while len(codes):
+        free = keys[at] < 0
+        keys[at[free]] = codes[free]
+        placed = keys[at] == codes
+        found[at[placed]] = values[placed]
+        codes, values, at = codes[~placed], values[~placed], (at[~placed] + 1) % size
+    return keys, found
+
+
+def _look_up(keys: np.ndarray, found: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Value of each code, NaN where the table doesn't have it."""
+    values = np.full(len(codes), np.nan, np.float32)
+    rows, at = np.arange(len(codes)), _slot(codes, len(keys))
+    while len(rows):
+        held = keys[at]
+        hit = held == codes
+        values[rows[hit]] = found[at[hit]]
+        on = ~hit & (held >= 0)
+        rows, codes, at = rows[on], codes[on], (at[on] + 1) % len(keys)
+    return values
+
+
+def _part_table(rows: pa.Table) -> pa.Table:
+    """The hash table of one part: its sequences' ratios and its contexts' backoffs."""
+    gram, context, ratio, backoff = (rows[c].to_numpy() for c in ("gram", "context", "ratio", "backoff"))
+    contexts, first = np.unique(context, return_index=True)
+    table = _hash_table(np.concatenate([gram, contexts | _CONTEXT]), np.concatenate([ratio, backoff[first]]))
+    return pa.table({"part": rows["part"][:1], **{
+        name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(("keys", "found"), table, strict=True)}})
+
+
+def _parts(counts: DataFrame) -> list[Broadcast]:
+    """Deal the ratios of all counted sequences over hash tables of bounded size.
+
+    A sequence is in the part of its context.  The tables pass through the driver one by one
+    and lie on the executors' disks.
+    """
+    sc = counts.sparkSession.sparkContext
+    shared_dir(counts.sparkSession)
     ratios = likelihood_ratios(counts).persist()
-    grams = _table(ratios, "gram", "ratio", GRAM_BITS, np.nan)
-    contexts = _table(ratios, "context", "backoff", CONTEXT_BITS, 0.0)
+    parts = 1 + ratios.count() // PART_ROWS
+    tables = ratios.select((F.col("context") % _PRIME % parts).cast("int").alias("part"), "gram", "context", "ratio",
+                           "backoff").groupBy("part").applyInArrow(
+        _part_table, "part int, keys binary, found binary").coalesce(parts).checkpoint()
     ratios.unpersist()
-    return grams, contexts
-
-
-def _evidence(texts: pa.Array, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nothing = sc.broadcast(_hash_table(np.zeros(0, np.int64), np.zeros(0)))
+    found = [nothing] * parts
+    for row in tables.toLocalIterator():
+        found[row["part"]] = sc.broadcast((np.frombuffer(row["keys"], np.int64), np.frombuffer(row["found"], np.float32)))
+    return found
+
+
+def _values(codes: np.ndarray, parts: list[Broadcast]) -> np.ndarray:
+    """Each sequence's log-likelihood difference, or its context's backoff, or 0."""
+    part = ((codes >> 8) % _PRIME % len(parts)).astype(np.min_scalar_type(len(parts)))
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=len(parts)))
+    values = np.zeros(len(codes), np.float32)
+    for k, held in enumerate(parts):
+        rows = order[ends[k - 1] if k else 0:ends[k]]
+        if len(rows):
+            # Read from the local disk each time: ``value`` would keep every part in memory.
+            path = getattr(held, "_path", None)
+            table = held.load_from_path(path) if path else held.value
+            asked = codes[rows]
+            got = _look_up(*table, asked)
+            missing = np.flatnonzero(np.isnan(got))
+            got[missing] = np.nan_to_num(_look_up(*table, (asked[missing] >> 8) | _CONTEXT))
+            values[rows] = got
+    return values
+
+
+def _evidence(texts: pa.Array, parts: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's strongest passage and average, as log-likelihood differences per byte."""
     strongest, average = np.zeros(len(texts)), np.zeros(len(texts))
-    for first, last, data, offsets in textbytes.slices(texts):
-        clean, starts = textbytes.padded(data, offsets, PASSAGE + ORDER)
-        codes = _pack(clean)
-        values = grams[_slot(codes, GRAM_BITS)]
-        missing = np.flatnonzero(np.isnan(values))
-        values[missing] = contexts[_slot(codes[missing] >> 8, CONTEXT_BITS)]
+    held = [(first, last, offsets, textbytes.padded(data, offsets, PASSAGE + ORDER))
+            for first, last, data, offsets in textbytes.slices(texts)]
+    if not held:
+        return strongest, average
+    found = _values(np.concatenate([_pack(clean) for *_, (clean, _) in held]), parts)
+    done = 0
+    for first, last, offsets, (clean, starts) in held:
+        values = found[done:done + len(clean)]
+        done += len(clean)
         for k in range(PASSAGE + ORDER):  # a text starts anew: nothing before it counts
             values[starts[:-1] + k] = 0
         sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
@@ -190,12 +257,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(float(v) for v in w)
 
 
-def _evidence_column(spark: SparkSession, grams: np.ndarray, contexts: np.ndarray, text: Column) -> Column:
-    shared = spark.sparkContext.broadcast((grams, contexts))
-
+def _evidence_column(parts: list[Broadcast], text: Column) -> Column:
     @F.arrow_udf("strongest double, average double")
     def evidence(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(v) for v in _evidence(texts, *shared.value)],
+        return pa.StructArray.from_arrays([pa.array(v) for v in _evidence(texts, parts)],
                                           names=["strongest", "average"])
 
     return evidence(text)
@@ -208,34 +273,33 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     with one class only, the model scores every text by the share of toxic labels.
     """
     textbytes.bound_batches(labelled.sparkSession)
-    spark = labelled.sparkSession
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     known = known.filter("toxic in (0, 1)").withColumn(
         "scored", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
     counts = known.mapInArrow(_count_batches, _COUNTS).groupBy("gram").agg(
         *(F.sum(c).alias(c) for c in _CLASSES)).persist()
     others = counts.select("gram", F.col("toxic_other").alias("toxic"), F.col("ordinary_other").alias("ordinary"))
-    found = _evidence_column(spark, *_tables(others.filter("toxic + ordinary > 0")), F.col("text"))
+    other_parts = _parts(others.filter("toxic + ordinary > 0"))
+    found = _evidence_column(other_parts, F.col("text"))
     rows = (known.filter("scored").select("toxic", found.alias("found"), F.xxhash64("text", F.lit(1)).alias("h"))
             .orderBy("h").limit(CALIBRATION_ROWS).select("toxic", "found.*").toPandas())
-    grams, contexts = _tables(counts.select("gram", "toxic", "ordinary"))
+    for part in other_parts:
+        part.unpersist()
+    parts = _parts(counts.select("gram", "toxic", "ordinary"))
     counts.unpersist()
     y = rows["toxic"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         share = min(max(y.mean() if len(y) else 0.0, 1e-3), 1 - 1e-3)
-        return ToxicityModel(grams, contexts, (0.0, 0.0, float(np.log(share / (1 - share)))))
-    return ToxicityModel(grams, contexts, _logistic(rows[["strongest", "average"]].to_numpy(), y))
+        return ToxicityModel(parts, (0.0, 0.0, float(np.log(share / (1 - share)))))
+    return ToxicityModel(parts, _logistic(rows[["strongest", "average"]].to_numpy(), y))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Score of a text column, 0 to 1; null and empty texts get the score of no evidence."""
-    shared = spark.sparkContext.broadcast(model)
-
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        fitted = shared.value
-        strongest, average = _evidence(texts, fitted.grams, fitted.contexts)
-        a, b, c = fitted.weights
+        strongest, average = _evidence(texts, model.parts)
+        a, b, c = model.weights
         return pa.array(1 / (1 + np.exp(-np.clip(a * strongest + b * average + c, -30, 30))))
 
     return score(text)

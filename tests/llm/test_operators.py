@@ -85,6 +85,17 @@ def test_toxicity_finds_held_out_texts(spark):
     assert all((r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in scored)
 
 
+def test_toxicity_keeps_every_sequence_apart(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_ROWS", 4_000)
+    draw = np.random.Generator(np.random.PCG64(5))
+    codes = np.unique(draw.integers(97, 123, (20_000, 6)) @ (256 ** np.arange(6)))
+    rows = zip(codes.tolist(), *draw.integers(1, 50, (2, len(codes))).tolist(), strict=True)
+    counts = spark.createDataFrame(list(rows), "gram long, toxic long, ordinary long")
+    expected = toxicity.likelihood_ratios(counts).toPandas().set_index("gram")["ratio"][codes].to_numpy()
+    parts = toxicity._parts(counts)
+    assert len(parts) == 5 and np.allclose(toxicity._values(codes, parts), expected, atol=1e-5)
+
+
 def test_toxicity_of_odd_rows(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, 1), (4, 0), (5, None), (6, 0), (6, 0)], "doc_id long, toxic int")
     for labelled in (toxicity.training_rows(odd_documents, labels), toxicity.training_rows(no_documents, labels)):
