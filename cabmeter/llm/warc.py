@@ -7,12 +7,46 @@ response's id, address, date and payload digest, and carry a digest of their own
 
 from __future__ import annotations
 
+import html
+import re
+from html.entities import html5
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from cabmeter.llm import textbytes
+
+_BLANK = re.compile(r"&(?:nbsp|#0*160|#[xX]0*[aA]0);")
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
+_ATTRIBUTE = re.compile(r"""[\s"'/]([^\s=>"'/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
+
+
+@F.arrow_udf(StringType())
+def _decoded(texts: pa.Array) -> pa.Array:
+    """Texts with all named and numeric character references replaced; fixed blanks become plain."""
+    return pa.array([x and html.unescape(_BLANK.sub(" ", x)) for x in texts.to_pylist()], pa.string())
+
+
+def link_address(tag: str) -> str | None:
+    """Address of an opening link tag, quoted in any way; None without ``href``.
+
+    As browsers do, a name without a semicolon stays if a letter, digit or ``=`` follows, so
+    that ``?a=1&copy=2`` keeps its parameter.  Tabs and line ends don't belong to an address.
+    """
+    for found in _ATTRIBUTE.finditer(tag):
+        if found[1].lower() == "href":
+            value = _REFERENCE.sub(lambda m: html5.get(m[1], m[0]) if m[1] else html.unescape(m[0]),
+                                   found[2] or found[3] or found[4] or "")
+            return re.sub(r"[\t\r\n]", "", value).strip()
+    return None
+
 
-ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&copy;", "©"),
-            ("&middot;", "·"), ("&amp;", "&"))
-"""Character references that pages use most; the ampersand comes last."""
+@F.arrow_udf(ArrayType(StringType()))
+def _addresses(tags: pa.Array) -> pa.Array:
+    found = ([link_address(tag) for tag in row or ()] for row in tags.to_pylist())
+    return pa.array([[x for x in row if x is not None] for row in found], pa.list_(pa.string()))
 
 
 def sha1_digest(content: Column) -> Column:
@@ -23,14 +57,12 @@ def sha1_digest(content: Column) -> Column:
         F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
 
 
-def page_text(html: Column) -> Column:
+def page_text(page: Column) -> Column:
     """Visible text: no scripts, styles or comments, a line per block element."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>", " ")
+    text = F.regexp_replace(page, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>", " ")
     text = F.regexp_replace(text, r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|title)\b[^>]*|br\s*/?)>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
-    for name, sign in ENTITIES:
-        text = F.replace(text, F.lit(name), F.lit(sign))
-    return F.trim(F.regexp_replace(text, r"[ \t\r\f]*\n\s*", "\n"), F.lit("\n "))
+    return F.trim(F.regexp_replace(_decoded(text), r"[ \t\r\f]*\n\s*", "\n"), F.lit("\n "))
 
 
 def _derived_id(kind: str) -> Column:
@@ -47,9 +79,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
     source_headers, source_digest, block_digest, content_length and content.  A null payload
     reads as empty and a missing payload digest is computed.  Equal rows give equal records.
     """
+    textbytes.bound_batches(responses.sparkSession)
     payload = F.coalesce("payload", F.lit(""))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), F.coalesce(value, F.lit("")), F.lit("\r\n"))
-    links = F.array_distinct(F.regexp_extract_all(payload, F.lit(r'(?i)<a\s[^>]*?href="([^"]*)"'), F.lit(1)))
+    tags = F.regexp_extract_all(payload, F.lit(r"""(?i)<a\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""), F.lit(0))
+    links = F.array_distinct(_addresses(tags))
     headers = F.coalesce("http_headers", F.lit(""))
     metadata = F.concat(
         field("title", page_text(F.regexp_extract(payload, r"(?is)<title[^>]*>(.*?)</title>", 1))),

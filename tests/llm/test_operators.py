@@ -271,6 +271,18 @@ def test_derived_records_refer_to_their_source(spark):
     assert re.search("outlink: /x", fields) and "source-header: H: 1" in fields
 
 
+def test_derived_records_decode_references_and_read_all_links(spark):
+    page = ("<title>Caf&eacute; &#8217;</title><p>a &mdash; b&nbsp;&#x41; &amp;lt;</p><a href='/one?a=1&amp;b=2'>1</a>"
+            "<a class=x href=/two?a=1&copy=2>2</a><A title=\"a > href=no\" HREF = \"/three&eacute;\">3</A><a name=y>4</a>")
+    rows = spark.createDataFrame([("<id:1>", "http://a/", "d", "", page, None)],
+                                 "record_id string, target_uri string, date string, http_headers string, "
+                                 "payload string, payload_digest string")
+    found = {r.record_type: r.content for r in warc.derive_records(rows).collect()}
+    assert found["conversion"].startswith("Café ’\na — b A &lt;\n")
+    assert "title: Café ’\r\n" in found["metadata"]
+    assert re.findall("outlink: (.*)\r\n", found["metadata"]) == ["/one?a=1&b=2", "/two?a=1&copy=2", "/threeé"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_documents, tmp_path):
     spark.createDataFrame([(4, 0), (6, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for documents in (odd_documents, odd_documents.limit(0)):
