@@ -27,10 +27,27 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("All-rights-reserved", "All rights reserved."),
+    ("All-rights-reserved", "Alle Rechte vorbehalten."),
+    ("All-rights-reserved", "Todos los derechos reservados."),
+    ("All-rights-reserved", "Tous droits réservés."),
+    ("Apache-2.0", "Distributed under Apache 2.0"),
+    ("Apache-2.0", "Lizenziert unter der Apache-Lizenz, Version 2.0."),
+    ("Apache-2.0", "Publicado bajo la licencia Apache 2.0."),
+    ("Apache-2.0", "Distribué sous licence Apache 2.0."),
+    ("MIT", "Distributed under MIT"),
+    ("MIT", "Veröffentlicht unter der MIT-Lizenz."),
+    ("MIT", "Publicado bajo la licencia MIT."),
+    ("MIT", "Distribué sous licence MIT."),
+    ("GPL-3.0", "Distributed under GPL v3"),
+    ("GPL-3.0", "Veröffentlicht unter der GPL-Lizenz, Version 3."),
+    ("GPL-3.0", "Publicado bajo la licencia GPL versión 3."),
+    ("GPL-3.0", "Distribué sous licence GPL version 3."),
 )
-"""Short notices of common licences, by family."""
-MENTION = "(?i)licen[cs]e|copyright|permission|redistribut|creative commons|warrant"
-"""Paragraphs without any of these words share none of the notices' wording and aren't scored."""
+"""Short notices of common licences in several languages, by family."""
+MENTION = (r"(?i)licen[cszç]|lizenz|copyright|©|permission|redistribut|creative commons|warrant|rights reserved"
+           r"|rechte vorbehalten|derechos reservados|droits réservés|(?-i:\b(?:Apache|MIT|[AL]?GPL|GNU|BSD|CC)\b)")
+"""Paragraphs with any of these may be notices, so they don't teach the unknown class."""
 VARIANTS = 40
 UNKNOWN_PARAGRAPHS = 2_000
 """At most so many paragraphs of the corpus, chosen by hash, teach the unknown class."""
@@ -52,7 +69,7 @@ def fit_licence_model(paragraphs: DataFrame) -> tuple[PipelineModel, list[str]]:
         F.xxhash64("paragraph")).limit(UNKNOWN_PARAGRAPHS).select(F.lit(0.0).alias("label"), "paragraph")
     stray = spark.createDataFrame([(0.0, t) for t in (
         "you need permission to enter", "the licence plate of the car", "a driving license is required",
-        "he could not warrant the risk", "copyright law is taught here", "all rights reserved")], known.schema)
+        "he could not warrant the risk", "copyright law is taught here")], known.schema)
     stages = [RegexTokenizer(inputCol="paragraph", outputCol="w1", pattern=WORDS), NGram(n=2, inputCol="w1", outputCol="w2"),
               HashingTF(inputCol="w1", outputCol="f1", numFeatures=4096, binary=True),
               HashingTF(inputCol="w2", outputCol="f2", numFeatures=4096, binary=True),
@@ -77,7 +94,9 @@ def find_licences(documents: DataFrame) -> DataFrame:
     plain = documents.filter(text.isNotNull()).orderBy(F.xxhash64("doc_id", F.length("text"))).select(
         "doc_id", "text").limit(UNKNOWN_PARAGRAPHS)
     model, families = fit_licence_model(lines(plain))
-    found = model.transform(lines(documents.filter(text.rlike(MENTION))).filter(F.col("paragraph").rlike(MENTION)))
+    found = model.transform(lines(documents).filter(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))).withColumn(
+        "chance", F.array_max(vector_to_array("chances"))).filter(
+        (F.col("family_index") != families.index(UNKNOWN)) & (F.col("chance") >= MIN_CHANCE))
     names = F.array(*(F.lit(f) for f in families))
     family = names[F.col("family_index").cast("int")]
     overlaps = []
@@ -85,11 +104,9 @@ def find_licences(documents: DataFrame) -> DataFrame:
         words = F.array_distinct(F.filter(F.split(F.lower(F.lit(template)), WORDS), lambda w: w != ""))
         overlaps.append(F.when(family == name, F.size(F.array_intersect(words, "w1")) / F.size(words)))
     overlap = F.coalesce(F.greatest(*overlaps), F.lit(0.0))
-    rows = found.select("doc_id", "paragraph_index", family.alias("family"),
-                        F.array_max(vector_to_array("chances")).alias("chance"), overlap.alias("overlap"), "paragraph")
-    return rows.filter((F.col("family") != UNKNOWN) & (F.col("chance") >= MIN_CHANCE)).select(
-        "doc_id", "paragraph_index", "family", "chance", "overlap",
-        (F.col("overlap") >= MIN_OVERLAP).alias("confirmed"), "paragraph")
+    rows = found.select("doc_id", "paragraph_index", family.alias("family"), "chance", overlap.alias("overlap"), "paragraph")
+    return rows.select("doc_id", "paragraph_index", "family", "chance", "overlap",
+                       (F.col("overlap") >= MIN_OVERLAP).alias("confirmed"), "paragraph")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

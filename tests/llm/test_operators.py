@@ -254,6 +254,14 @@ def test_licence_notices(spark, odd_documents, no_documents):
     assert licences.find_licences(odd_documents).count() == 0 and licences.find_licences(no_documents).count() == 0
 
 
+def test_licence_notices_in_other_words(spark):
+    notices = {"All rights reserved.": "All-rights-reserved", "Distributed under GPL v3": "GPL-3.0",
+               "Veröffentlicht unter der MIT-Lizenz.": "MIT", "Publicado bajo la licencia Apache 2.0.": "Apache-2.0"}
+    rows = [(k, sentence(k, 30) + "\n" + notice) for k, notice in enumerate(notices)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.paragraph: r.family for r in found if r.confirmed} == notices and len(found) == 4
+
+
 def test_derived_records_refer_to_their_source(spark):
     import base64
     import hashlib
