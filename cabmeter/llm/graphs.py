@@ -78,15 +78,20 @@ def _beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, en
         ids[active], near[active], fresh[active] = (np.take_along_axis(x, order, 1) for x in (all_ids, all_near, all_fresh))
 
 
+def _heights(count: int) -> np.ndarray:
+    """Highest layer of each vector, the same for every graph of this size."""
+    draw = np.random.Generator(np.random.PCG64(count)).random(count)
+    return np.floor(-np.log(np.maximum(draw, 1e-12)) / np.log(DEGREE)).astype(int)
+
+
 def build_graph(vectors: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
     """Links of each layer, the top one first; layer rows of absent vectors are -1.
 
-    A vector is in each higher layer with a chance of one in ``degree``.  Batches of vectors
+    A vector is in each higher layer with a chance of one in ``DEGREE``.  Batches of vectors
     are inserted together: each is linked with the best of a search and of its own batch.
     """
     count = len(vectors)
-    draw = np.random.Generator(np.random.PCG64(count)).random(count)
-    height = np.floor(-np.log(np.maximum(draw, 1e-12)) / np.log(degree)).astype(int)
+    height = _heights(count)
     order = np.argsort(-height, kind="stable")
     layers: list[np.ndarray] = []
     for level in range(height.max(), -1, -1):
@@ -139,8 +144,8 @@ def close_pairs(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
     margin = threshold - 0.002 * beam
     for low in range(0, len(queries), _BATCH):
         part = queries[low:low + _BATCH]
-        # Any vector of the top layer will do to start from.
-        entry = np.full(len(part), (layers[0] >= 0).any(1).argmax())
+        # The top layer may have a single member, which has no links there.
+        entry = np.full(len(part), _heights(len(vectors)).argmax())
         for upper in layers[:-1]:
             entry = _beam_search(vectors, upper, part, entry, 1)[0][:, 0]
         ids, near = _beam_search(vectors, layers[-1], part, entry, beam)

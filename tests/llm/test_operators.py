@@ -213,6 +213,15 @@ def test_vector_links_match_brute_force(vectors):
     assert graphs.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_searches_start_in_the_top_layer(monkeypatch):
+    count = next(n for n in range(300, 900) if (graphs._heights(n) == graphs._heights(n).max()).sum() == 1)
+    matrix = np.random.Generator(np.random.PCG64(1)).standard_normal((count, 8)).astype(np.float32)
+    layers, starts, search = graphs.build_graph(matrix), [], graphs._beam_search
+    monkeypatch.setattr(graphs, "_beam_search", lambda *a: starts.append(a[3]) or search(*a))
+    graphs.close_pairs(matrix, layers, matrix[:5], 0.93, 24)
+    assert (graphs._heights(count)[starts[0]] == len(layers) - 1).all()
+
+
 def test_neighbours_match_brute_force(vectors):
     rows = [r for r in vectors.collect() if r.vec_id <= 600 or r.vec_id == 605]
     matrix, ids = np.array([r.embedding for r in rows]), np.array([r.vec_id for r in rows])
