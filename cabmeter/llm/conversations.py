@@ -167,14 +167,14 @@ def plan_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     ``conversations`` may name further conv_ids, which appear with zeros and an empty audit if
     they have no turns.  A null conv_id is a conversation like others.
     """
-    grouped = _ordered_turns(turns).repartition("conv_id")
-    seen = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
-    marks = grouped.withColumn("copy", F.row_number().over(seen) > 1).select(
-        "conv_id", "turn", "role", "digest", _code(F.col("copy")).alias("code"))
+    rows = _ordered_turns(turns)
     if conversations is not None:
-        marks = marks.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
+        rows = rows.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
+    seen = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
+    marks = rows.repartition("conv_id").withColumn("copy", F.row_number().over(seen) > 1).select(
+        "conv_id", "turn", "role", "digest", F.when(F.col("role").isNotNull(), _code(F.col("copy"))).alias("code"))
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return marks.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest").mapInArrow(
+    return marks.sortWithinPartitions("conv_id", "turn", "role", "digest").mapInArrow(
         _plans, f"conv_id {kind}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
                 "audit string")
 

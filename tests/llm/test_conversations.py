@@ -68,3 +68,14 @@ def test_result_does_not_depend_on_partitions(spark, partitions):
     frame = spark.createDataFrame(rows, SCHEMA)
     assert sorted(conversation_repairs(frame.repartition(partitions)).collect()) == sorted(
         conversation_repairs(frame.orderBy("text")).collect())
+
+
+def test_conversations_without_turns_meet_the_others_in_many_partitions(spark):
+    rows = [(i // 5, i % 5, "usa"[i % 3], f"turn {i}." + " " * 900, "") for i in range(20_000)]
+    frame = spark.createDataFrame(rows, SCHEMA).repartition(16)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    try:
+        found = conversation_repairs(frame, frame.select("conv_id").union(spark.range(4_000, 4_100).toDF("conv_id"))).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert sorted(r["conv_id"] for r in found) == list(range(4_100))
