@@ -113,13 +113,13 @@ def _ordered_turns(turns: DataFrame) -> DataFrame:
                         F.md5(text).alias("digest"))
 
 
-def _code(copy: Column) -> Column:
-    """A turn as one number, as ``cheapest_edits`` takes it."""
+def _code() -> Column:
+    """A turn's role and faults as one number: 4 for a truncated text, 16 for a blank one."""
     initial = F.substring("role", 1, 1)
     role = F.when(initial == "s", 0).when(initial == "u", 1).when(initial == "a", 2).otherwise(3)
     ending = F.substring(F.regexp_replace("text", r"[ \t-\r]+$", ""), -1, 1)
-    fault = F.when(F.col("text").rlike(BLANK), 16).when(copy, 8).when(~ending.isin(".", "!", "?"), 4).otherwise(0)
-    return role + fault
+    fault = F.when(F.col("text").rlike(BLANK), 16).when(~ending.isin(".", "!", "?"), 4).otherwise(0)
+    return F.when(F.col("role").isNotNull(), role + fault)
 
 
 def _plan(conversation: object, turns: list[int | None], codes: bytes) -> tuple:
@@ -171,8 +171,9 @@ def plan_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     if conversations is not None:
         rows = rows.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
     seen = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
-    marks = rows.repartition("conv_id").withColumn("copy", F.row_number().over(seen) > 1).select(
-        "conv_id", "turn", "role", "digest", F.when(F.col("role").isNotNull(), _code(F.col("copy"))).alias("code"))
+    code = F.col("code")
+    marks = rows.select("conv_id", "turn", "role", "digest", _code().alias("code")).repartition("conv_id").withColumn(
+        "code", F.when((F.row_number().over(seen) > 1) & (code < 16), code % 4 + 8).otherwise(code))
     kind = turns.schema["conv_id"].dataType.simpleString()
     return marks.sortWithinPartitions("conv_id", "turn", "role", "digest").mapInArrow(
         _plans, f"conv_id {kind}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "

@@ -71,7 +71,7 @@ def test_result_does_not_depend_on_partitions(spark, partitions):
 
 
 def test_conversations_without_turns_meet_the_others_in_many_partitions(spark):
-    rows = [(i // 5, i % 5, "usa"[i % 3], f"turn {i}." + " " * 900, "") for i in range(20_000)]
+    rows = [(i // 5, i % 5, "usa"[i % 3], random.Random(i).randbytes(300).hex(), "") for i in range(20_000)]
     frame = spark.createDataFrame(rows, SCHEMA).repartition(16)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
     try:
