@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARDS = 8
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 
 
 def _unit(*values: Column | str) -> Column:
