@@ -7,12 +7,14 @@ into the scan where possible.
 Rules, with New York's bounds (``Bounds`` holds others):
 
 * ``null``: every checked column is non-null and no double is NaN.
-* ``bad_time``: both time texts parse (``cabmeter.functions.times``).
+* ``bad_time``: both time texts parse (``cabmeter.functions.times``), and the pickup lies in the
+  period, if one is set.
 * ``pickup_box``: pickup latitude in [40.53, 40.88] and longitude in
   [-74.09, -73.72], each value first narrowed to single precision and then
   compared with the decimal bounds.  So latitudes of exactly 40.53 or 40.88
   fail while both longitude edges pass.
-* ``distance``: 0.25 <= trip_distance < 31.
+* ``distance``: 0.25 <= trip_distance < 31.  The duration flow narrows the value to single precision
+  first, so 30.9999999 fails there; the fare flow compares the stored value.
 * ``passengers``: 1 <= passenger_count <= 6.
 * ``total_amount``: 2.5 < total_amount < 500.
 * ``speed``: drop-off strictly after pickup (a positive speed).
@@ -46,6 +48,8 @@ class Bounds:
     distance: tuple[float, float] = (0.25, 31.0)
     passengers: tuple[int, int] = (1, 6)
     total: tuple[float, float] = (2.5, 500.0)
+    period: tuple[str, str] | None = None
+    """First pickup time, and the time before which pickups lie; any pickup if not set."""
 
 
 NEW_YORK = Bounds()
@@ -99,6 +103,17 @@ def distance_rule(col: str = "trip_distance", bounds: Bounds = NEW_YORK) -> Colu
     return (c >= F.lit(bounds.distance[0])) & (c < F.lit(bounds.distance[1]))
 
 
+def narrowed_distance_rule(col: str = "trip_distance", bounds: Bounds = NEW_YORK) -> Column:
+    """The distance rule on the value narrowed to single precision.
+
+    The slightly wider plain range changes nothing, but reaches the file reader.
+    """
+    low, high = bounds.distance
+    c, narrow = F.col(col), F.col(col).cast("float")
+    return ((c >= F.lit(low - 1e-6 * abs(low))) & (c < F.lit(high + 1e-6 * abs(high)))
+            & (narrow >= F.lit(low)) & (narrow < F.lit(high)))
+
+
 def passengers_rule(col: str = "passenger_count", bounds: Bounds = NEW_YORK) -> Column:
     c = F.col(col)
     return (c >= F.lit(bounds.passengers[0])) & (c <= F.lit(bounds.passengers[1]))
@@ -109,17 +124,21 @@ def total_amount_rule(col: str = "total_amount", bounds: Bounds = NEW_YORK) -> C
     return (c > F.lit(bounds.total[0])) & (c < F.lit(bounds.total[1]))
 
 
-def times_rule(layout: TripLayout = YELLOW) -> Column:
-    return parse_trip_time(layout.pickup_text).isNotNull() & parse_trip_time(
-        layout.dropoff_text).isNotNull()
+def times_rule(layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
+    pickup = parse_trip_time(layout.pickup_text)
+    parsed = pickup.isNotNull() & parse_trip_time(layout.dropoff_text).isNotNull()
+    if bounds.period is None:
+        return parsed
+    first, end = (F.lit(t).cast("timestamp") for t in bounds.period)
+    return parsed & (pickup >= first) & (pickup < end)
 
 
 def positive_duration_rule(layout: TripLayout = YELLOW) -> Column:
     return parse_trip_time(layout.dropoff_text) > parse_trip_time(layout.pickup_text)
 
 
-FARE_RULES = ("null", "pickup_box", "distance", "passengers", "total_amount")
-"""Rules of the fare flow; the duration flow uses all."""
+FARE_RULES = ("null", "pickup_box", "stored_distance", "passengers", "total_amount")
+"""Rules of the fare flow; the duration flow uses those of ``RULE_ORDER``."""
 
 
 def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> dict[str, Column]:
@@ -129,9 +148,10 @@ def rule_conditions(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds =
     """
     return {
         "null": complete_rule(df, layout.unchecked),
-        "bad_time": times_rule(layout),
+        "bad_time": times_rule(layout, bounds),
         "pickup_box": pickup_box_rule(bounds=bounds),
-        "distance": distance_rule(bounds=bounds),
+        "distance": narrowed_distance_rule(bounds=bounds),
+        "stored_distance": distance_rule(bounds=bounds),
         "passengers": passengers_rule(bounds=bounds),
         "total_amount": total_amount_rule(bounds=bounds),
         "speed": positive_duration_rule(layout),
@@ -144,7 +164,8 @@ def rule_columns(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NE
 
 
 def duration_rules(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
-    return all_of(rule_columns(df, layout, bounds).values())
+    r = rule_columns(df, layout, bounds)
+    return all_of(r[k] for k in RULE_ORDER)
 
 
 def fare_rules(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> Column:
@@ -154,7 +175,8 @@ def fare_rules(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_
 
 def clean_for_duration(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
     """Rows passing every duration-flow rule, columns unchanged, copies kept."""
-    return df.filter(all_of(rule_conditions(df, layout, bounds).values()))
+    conditions = rule_conditions(df, layout, bounds)
+    return df.filter(all_of(conditions[k] for k in RULE_ORDER))
 
 
 def clean_for_fare(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW_YORK) -> DataFrame:
@@ -190,11 +212,10 @@ def rule_report(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW
     A row counts for every rule it fails, whatever else it fails.
     """
     rules = rule_columns(df, layout, bounds)
-    kept_fare = all_of(rules[k] for k in ("null", "pickup_box", "distance", "passengers",
-                                        "total_amount"))
-    kept_duration = all_of(rules.values())
+    kept_fare = all_of(rules[k] for k in FARE_RULES)
+    kept_duration = all_of(rules[k] for k in RULE_ORDER)
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(~c).alias(name) for name, c in rules.items()]
+    aggs += [F.count_if(~rules[name]).alias(name) for name in RULE_ORDER]
     aggs += [F.count_if(kept_duration).alias("kept_duration"),
              F.count_if(kept_fare).alias("kept_fare")]
     wide = df.agg(*aggs)
@@ -208,3 +229,8 @@ def rule_report(df: DataFrame, layout: TripLayout = YELLOW, bounds: Bounds = NEW
         F.col("r.failing").cast("bigint").alias("failing"),
         F.try_divide(F.col("r.failing").cast("double"), F.col("__rows").cast("double")).alias("share"),
     )
+
+
+def as_numbers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The columns as doubles; text that isn't a number becomes null."""
+    return df.withColumns({c: F.col(c).try_cast("double") for c in columns})

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from cabmeter.functions.geo import with_nearest
 from cabmeter.session import shared_dir
 
-# Rows per partition of a fit.  Every boosting round is a few short jobs, so its
-# partitions are sized for few tasks; the other fits use at least all cores.
-FIT_ROWS, BOOSTING_ROWS = 500_000, 50_000
+FIT_ROWS = 500_000
+"""Rows per partition of a fit."""
 
 
 @contextmanager
@@ -191,42 +190,3 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "l
         model = rf.fit(cached)
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
                                  model])
-
-
-@dataclass
-class BoostedModel:
-    """Boosted trees on centred labels: prediction = base + trees(features)."""
-
-    pipeline: PipelineModel
-    base: float
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return (self.pipeline.transform(df)
-                .withColumn("prediction", F.col("prediction") + F.lit(self.base)))
-
-
-def fit_boosted_trees(train: DataFrame, features: Sequence[str], label: str = "label",
-                      rounds: int = 1000, max_depth: int = 3, learning_rate: float = 0.01,
-                      max_bins: int = 32, seed: int = 42) -> BoostedModel:
-    """Gradient-boosted depth-limited regression trees with squared loss.
-
-    The model starts from the mean training label: trees are fitted to labels
-    minus that mean, which is added back when scoring.  MLlib fits each tree to
-    the negative gradient of its squared error, 2 (label - prediction), so a
-    step of learning_rate / 2 shrinks each tree's residual fit by learning_rate.
-    Long runs checkpoint the boosting state into the shared folder every 50
-    rounds.  Node-id caching only pays for deep trees and is off here.
-    """
-    shared_dir(train.sparkSession)
-    base = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    data = _assembled(train.withColumn(label, F.col(label).cast("double") - F.lit(base)),
-                      features, label, [])
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds,
-                       maxDepth=max_depth, stepSize=learning_rate / 2.0, lossType="squared",
-                       maxBins=max_bins, seed=seed, subsamplingRate=1.0,
-                       featureSubsetStrategy="all", checkpointInterval=50, cacheNodeIds=False)
-    narrow = data.select("features", "label")
-    with persisted(narrow, sized_partitions(narrow, BOOSTING_ROWS, least=2)) as cached:
-        model = gbt.fit(cached)
-    return BoostedModel(PipelineModel(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"), model]), float(base))

@@ -8,16 +8,17 @@ parameters of the operators for callers who want honest inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.features import round_cents_half_even
 from cabmeter.functions.hashing import seeded_uniform
 from cabmeter.operators import cleaning, profiles
+from cabmeter.operators.boosting import fit_boosted_trees
 from cabmeter.operators.enrich import enrich_trips
 from cabmeter.operators.metrics import regression_metrics
 from cabmeter.operators.models import (
-    cluster_summary, fit_boosted_trees, fit_kmeans, fit_linear, fit_random_forest,
+    cluster_summary, fit_kmeans, fit_linear, fit_random_forest,
     linear_prediction, persisted)
 from cabmeter.operators.scaling import standardization_stats, standardize, unit_variance
 from cabmeter.operators import splits
@@ -48,12 +49,15 @@ CLUSTERS, CLUSTER_SEED = 15, 1
 # ---------------------------------------------------------------- inputs and splits
 
 
-def fare_input(df: DataFrame) -> DataFrame:
-    """Label and seven features of fare-cleaned rows; six features narrowed to float."""
-    clean = cleaning.clean_for_fare(df)
+def fare_columns(clean: DataFrame, *more: Column) -> DataFrame:
+    """trip_id, label and seven features, six of them narrowed to float, with further columns."""
     return clean.select("trip_id", F.col("fare_amount").alias("label"),
-                        *[F.col(c).cast("float").alias(c) for c in FARE_FLOAT_FEATURES],
-                        F.col("tip_amount"))
+                        *[F.col(c).cast("float").alias(c) for c in FARE_FLOAT_FEATURES], "tip_amount", *more)
+
+
+def fare_input(df: DataFrame) -> DataFrame:
+    """Label and features of fare-cleaned rows."""
+    return fare_columns(cleaning.clean_for_fare(df))
 
 
 def fare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,12 +248,34 @@ def fare_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
         z = _boosting_inputs(split)
         model = fit_boosted_trees(z.filter(F.col("side") == "train"), FARE_FEATURES,
                                   rounds=BOOSTING_ROUNDS, max_depth=BOOSTING_DEPTH,
-                                  learning_rate=BOOSTING_RATE, seed=SPLIT_SEED)
+                                  learning_rate=BOOSTING_RATE)
         out = model.transform(z.filter(F.col("side") == "test")).select(
             "trip_id", "label", "prediction")
         return _materialise(spark, out, "boosting-predictions", data_dir)
 
 
+def fare_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature matters to the forest and the boosted trees, beside its linear weight.
+
+    Importance is the feature's share of the squared error that the splits take away.  The linear weight
+    is in dollars per population standard deviation of the feature over the train rows.
+    """
+    with persisted(fare_split(spark, data_dir)) as split:
+        train = split.filter(F.col("side") == "train")
+        forest = fit_random_forest(train, FARE_FEATURES, num_trees=FOREST_TREES, max_depth=FOREST_DEPTH,
+                                   max_bins=FOREST_BINS, seed=SPLIT_SEED).stages[-1].featureImportances.toArray()
+        spread = train.agg(*(F.stddev_pop(F.col(c).cast("double")).alias(c) for c in FARE_FEATURES)).first()
+        linear = [w * spread[c] for c, w in fit_linear(train, FARE_FEATURES).terms()[1:]]
+    with persisted(fare_split(spark, data_dir, BOOSTING_TEST_FRACTION)) as split:
+        boosting = fit_boosted_trees(_boosting_inputs(split).filter(F.col("side") == "train"), FARE_FEATURES,
+                                     rounds=BOOSTING_ROUNDS, max_depth=BOOSTING_DEPTH,
+                                     learning_rate=BOOSTING_RATE).importances()
+    return spark.createDataFrame(
+        [(model, feature, float(share), float(weight)) for model, shares in (("forest", forest), ("boosting", boosting))
+         for feature, share, weight in zip(FARE_FEATURES, shares, linear, strict=True)],
+        "model string, feature string, importance double, linear_weight double")
+
+
 def _materialise(spark: SparkSession, df: DataFrame, kind: str, data_dir: str) -> DataFrame:
     """Write a result under the shared folder and read it back, ending its lineage."""
     path = run_path(spark, kind, table_path(data_dir, "yellow_trips"))
@@ -269,7 +295,7 @@ def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         z = _boosting_inputs(split)
         boosting = fit_boosted_trees(z.filter(F.col("side") == "train"), FARE_FEATURES,
                                      rounds=BOOSTING_ROUNDS, max_depth=BOOSTING_DEPTH,
-                                     learning_rate=BOOSTING_RATE, seed=SPLIT_SEED).transform(
+                                     learning_rate=BOOSTING_RATE).transform(
             z.filter(F.col("side") == "test"))
         mean = _mean_scored(split).filter(F.col("side") == "test")
         scored = profiles.merge_frames([
@@ -319,7 +345,7 @@ def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         z = _boosting_inputs(split)
         model = fit_boosted_trees(z.filter(F.col("side") == "train"), FARE_FEATURES,
                                   rounds=BOOSTING_ROUNDS, max_depth=BOOSTING_DEPTH,
-                                  learning_rate=BOOSTING_RATE, seed=SPLIT_SEED)
+                                  learning_rate=BOOSTING_RATE)
         boost = (regression_metrics(model.transform(z), group_cols=["side"])
                  .withColumn("model", F.lit("boosting")).collect())
     rows = [r for rs in first for r in rs] + boost

@@ -41,6 +41,8 @@ BOX = ("(CAST(CAST(pickup_latitude AS FLOAT) AS DOUBLE) >= CAST(40.53 AS DOUBLE)
        " AND CAST(CAST(pickup_longitude AS FLOAT) AS DOUBLE) >= CAST(-74.09 AS DOUBLE)"
        " AND CAST(CAST(pickup_longitude AS FLOAT) AS DOUBLE) <= CAST(-73.72 AS DOUBLE))")
 DISTANCE = "(trip_distance >= 0.25 AND trip_distance < 31)"
+NARROWED_DISTANCE = ("(CAST(CAST(trip_distance AS FLOAT) AS DOUBLE) >= 0.25"
+                     " AND CAST(CAST(trip_distance AS FLOAT) AS DOUBLE) < 31)")
 PASSENGERS = "(passenger_count >= 1 AND passenger_count <= 6)"
 TOTAL = "(total_amount > 2.5 AND total_amount < 500)"
 PICKUP_TS = parse_time("tpep_pickup_datetime")
@@ -49,7 +51,7 @@ TIMES = f"({PICKUP_TS} IS NOT NULL AND {DROPOFF_TS} IS NOT NULL)"
 SPEED = f"({DROPOFF_TS} > {PICKUP_TS})"
 
 FARE_RULES = f"({complete()} AND {BOX} AND {DISTANCE} AND {PASSENGERS} AND {TOTAL})"
-DURATION_RULES = f"({FARE_RULES} AND {TIMES} AND {SPEED})"
+DURATION_RULES = f"({complete()} AND {BOX} AND {NARROWED_DISTANCE} AND {PASSENGERS} AND {TOTAL} AND {TIMES} AND {SPEED})"
 
 CLEAN_FARE = f"(SELECT * FROM yellow_trips WHERE {FARE_RULES})"
 CLEAN_DURATION = f"(SELECT * FROM yellow_trips WHERE coalesce({DURATION_RULES}, false))"

@@ -45,7 +45,8 @@ WITH t AS (SELECT
   coalesce({q.complete()}, false) AS ok_null,
   coalesce({q.TIMES}, false) AS ok_time,
   coalesce({q.BOX}, false) AS ok_box,
-  coalesce({q.DISTANCE}, false) AS ok_dist,
+  coalesce({q.NARROWED_DISTANCE}, false) AS ok_dist,
+  coalesce({q.DISTANCE}, false) AS ok_fare_dist,
   coalesce({q.PASSENGERS}, false) AS ok_pass,
   coalesce({q.TOTAL}, false) AS ok_total,
   coalesce({q.SPEED}, false) AS ok_speed
@@ -60,7 +61,7 @@ c AS (SELECT count(*) AS n,
   count(*) FILTER (WHERE NOT ok_speed) AS f_speed,
   count(*) FILTER (WHERE ok_null AND ok_time AND ok_box AND ok_dist AND ok_pass AND ok_total
                    AND ok_speed) AS k_dur,
-  count(*) FILTER (WHERE ok_null AND ok_box AND ok_dist AND ok_pass AND ok_total) AS k_fare
+  count(*) FILTER (WHERE ok_null AND ok_box AND ok_fare_dist AND ok_pass AND ok_total) AS k_fare
   FROM t)
 SELECT rule, failing, failing / n AS share FROM c,
   (VALUES ('null', f_null), ('bad_time', f_time), ('pickup_box', f_box),
@@ -116,7 +117,7 @@ SELECT trip_id,
   CASE WHEN NOT coalesce({q.complete()}, false) THEN 'null'
        WHEN NOT coalesce({q.TIMES}, false) THEN 'bad_time'
        WHEN NOT coalesce({q.BOX}, false) THEN 'pickup_box'
-       WHEN NOT coalesce({q.DISTANCE}, false) THEN 'distance'
+       WHEN NOT coalesce({q.NARROWED_DISTANCE}, false) THEN 'distance'
        WHEN NOT coalesce({q.PASSENGERS}, false) THEN 'passengers'
        WHEN NOT coalesce({q.TOTAL}, false) THEN 'total_amount'
        WHEN NOT coalesce({q.SPEED}, false) THEN 'speed' END AS reason,

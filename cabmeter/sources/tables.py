@@ -95,7 +95,8 @@ def read_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = YELLOW_SCHEMA,
-                   infer_schema: bool = False, null_value: str | None = None) -> DataFrame:
+                   infer_schema: bool = False, null_value: str | None = None,
+                   quote_escape: str = "\\") -> DataFrame:
     """Read delivered comma-separated trip files: one file, a folder or a glob.
 
     The header row names the columns.  With ``schema`` the types are declared;
@@ -103,10 +104,11 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     of an extra pass over the files.  Times stay text either way, so that the
     cleaning rules judge them as delivered.  Empty fields are nulls unless
     ``null_value`` names another null marker, in which case quoted empty texts
-    stay empty texts.  White space around values is kept.
+    stay empty texts.  White space around values is kept.  ``quote_escape`` is what
+    marks a quote inside a quoted value: a backslash, or another quote.
     """
     use_utc(spark)
-    reader = (spark.read.option("header", True).option("sep", ",").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("sep", ",").option("mode", "PERMISSIVE").option("escape", quote_escape)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

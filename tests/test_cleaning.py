@@ -30,6 +30,20 @@ def test_value_bounds(spark):
     assert kept(spark, rows) == [2, 5, 9, 10]
 
 
+def test_duration_flow_narrows_distances_first(spark):
+    rows = [trip(trip_id=1, trip_distance=30.9999999), trip(trip_id=2, trip_distance=0.2499999999),
+            trip(trip_id=3, trip_distance=30.99)]
+    assert kept(spark, rows) == [2, 3]
+    assert kept(spark, rows, cleaning.clean_for_fare) == [1, 3]
+
+
+def test_a_period_bounds_pickups(spark):
+    rows = [trip(trip_id=i, tpep_pickup_datetime=t, tpep_dropoff_datetime="2016-03-05 00:00:00")
+            for i, t in enumerate(["2016-02-28 23:59:59", "2016-02-29 00:00:00", "2016-03-01 00:00:00"])]
+    bounds = cleaning.Bounds(period=("2016-02-29 00:00:00", "2016-03-01 00:00:00"))
+    assert kept(spark, rows, lambda df: cleaning.clean_for_duration(df, bounds=bounds)) == [1]
+
+
 def test_nulls_and_nan_drop_a_row(spark):
     rows = [trip(trip_id=1, tip_amount=None), trip(trip_id=2, store_and_fwd_flag=None),
             trip(trip_id=3, dropoff_longitude=float("nan")), trip(trip_id=4)]

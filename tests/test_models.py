@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabmeter.operators.boosting import fit_boosted_trees
 from cabmeter.operators.models import (
-    cluster_summary, fit_boosted_trees, fit_kmeans, fit_linear, fit_random_forest)
+    cluster_summary, fit_kmeans, fit_linear, fit_random_forest)
 
 
 def test_ols_and_ridge_match_closed_form(spark):

@@ -16,7 +16,7 @@ def pushed_filters(df) -> str:
 def test_cleaning_is_one_scan_with_pushed_filters(spark, small):
     p = plan(trips.clean_for_duration(spark, small))
     assert "PushedFilters: [IsNotNull(trip_id)" in p
-    for bound in ("GreaterThanOrEqual(trip_distance,0.25)", "LessThan(trip_distance,31.0)", "LessThan(total_amount,500.0)"):
+    for bound in ("GreaterThanOrEqual(trip_distance,0.24999975)", "LessThan(trip_distance,31.000031)", "LessThan(total_amount,500.0)"):
         assert bound in pushed_filters(trips.clean_for_duration(spark, small))
     assert "Exchange" not in p
 
