@@ -34,6 +34,8 @@ PART_SIZE = 2.5
 """Mean n-grams per part of the largest sets of a band."""
 BLOCK_NGRAMS = 2_000_000
 """A comparing task holds about two blocks of so many n-grams at once."""
+BUCKET_NGRAMS = 1_000_000
+"""Signatures are compared in buckets of those of about so many n-grams."""
 _FLUSH = 3_000_000
 _U = np.uint64
 
@@ -126,7 +128,7 @@ def _signature_packs(buckets: int, words: int, percent: int):
 
         def flush() -> pa.RecordBatch:
             codes, nodes = (np.concatenate(x) for x in zip(*held, strict=True))
-            bucket = ((codes >> _U(48)) * _U(buckets)) >> _U(16)
+            bucket = ((codes >> _U(40)) * _U(buckets)) >> _U(24)
             order = np.argsort(bucket, kind="stable")
             codes, nodes, bucket = codes[order], nodes[order], bucket[order]
             rows: list[tuple[int, bytes, bytes, bytes]] = []
@@ -157,19 +159,31 @@ def _signature_packs(buckets: int, words: int, percent: int):
 
 
 def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of different sets with a common signature; equal groups appear once per task."""
-    codes, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """Groups of different sets with a common signature, for rows sorted by bucket.
+
+    One bucket is held at a time, and equal groups appear once per bucket.
+    """
+    bucket, codes, nodes = None, [], []
     for batch in batches:
         for row in batch.to_pylist():
+            if row["bucket"] != bucket:
+                yield from _groups(codes, nodes)
+                bucket, codes, nodes = row["bucket"], [], []
             raw = np.frombuffer(row["codes"], np.uint8).reshape(-1, 5)
             wide = np.zeros((len(raw), 8), np.uint8)
             wide[:, :5] = raw
-            codes.append(wide.view(np.uint64).ravel() + (_U(row["bucket"]) << _U(48)))
+            codes.append(wide.view(np.uint64).ravel())
             nodes.append(np.repeat(np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["counts"], np.uint32)))
-    code, node = np.concatenate(codes), np.concatenate(nodes)
-    del codes, nodes
-    if not len(code):
+    yield from _groups(codes, nodes)
+
+
+def _groups(codes: list[np.ndarray], nodes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sets that share a signature, from the signatures of one bucket; empties both lists."""
+    if not codes:
         return
+    code, node = np.concatenate(codes), np.concatenate(nodes)
+    codes.clear()
+    nodes.clear()
     order = np.argsort(code)
     code, node = code[order], node[order]
     same = code[1:] == code[:-1]
@@ -333,7 +347,6 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     textbytes.bound_batches(documents.sparkSession)
     spark = documents.sparkSession
     shared_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     @F.arrow_udf("n long, set_code long, data binary")
@@ -356,9 +369,11 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     known = texts.select("doc_id", summarise("text").alias("s")).select("doc_id", "s.*").checkpoint()
     filled = known.filter("n > 0 and doc_id is not null")
     classes = filled.groupBy("set_code").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
+    ngrams = classes.agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + ngrams // BUCKET_NGRAMS
     packs = texts.filter("doc_id is not null").select("text").mapInArrow(
         _signature_packs(buckets, words, percent), "bucket int, codes binary, nodes binary, counts binary")
-    groups = packs.repartition(buckets, "bucket").mapInArrow(
+    groups = packs.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _shared_signatures, "set_group long, members long, set_code long")
     groups = groups.dropDuplicates(["set_group", "set_code"]).join(classes, "set_code").select(
         "set_group", "members", "doc_id", F.col("doc_id").alias("label"), "n").checkpoint()
