@@ -1,10 +1,11 @@
 """Exact Jaccard similarity join of word n-gram sets, with PartEnum signatures.
 
 Sets of similar size share a size band.  In a band, the domain of hashed n-grams is cut into
-parts, and each part of a set that isn't empty gives one signature.  Two sets over the
-similarity threshold differ in fewer n-grams than either has such parts, so that some part
-is untouched by the differences and both have its signature.  A set with too few filled
-parts also signs a second cut, and so on; the last resort is one signature for the band.
+parts, and every part into three pieces.  Each choice of two pieces of a part gives one signature,
+unless both are empty.  Sets over the similarity threshold differ in so few n-grams that in some part
+at most one piece differs, and both sets have the signature of the other two.  This takes more
+parts with two filled pieces than can hold two differences each.  A set with too few of them also signs a
+second cut, and so on; the last resort is one signature for the band.
 
 Documents with a signature in common are candidates.  A small sketch of each set, one
 fingerprint per bin of the domain, bounds from below in how many n-grams two sets differ, and
@@ -15,6 +16,7 @@ links, never all pairs, and hold groups in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,14 @@ WORDS = 5
 PERCENT = 75
 CUTS = 6
 """So many cuts of the domain are tried before the band's common signature."""
-PART_SIZE = 2.5
+PART_SIZE = 5.4
 """Mean n-grams per part of the largest sets of a band."""
 BLOCK_NGRAMS = 2_000_000
 """A comparing task holds about two blocks of so many n-grams at once."""
 BUCKET_NGRAMS = 1_000_000
 """Signatures are compared in buckets of those of about so many n-grams."""
+CODE_BYTES, NODE_BYTES = 4, 5
+"""Bytes kept of signatures and set codes; chance matches only add candidates."""
 _FLUSH = 3_000_000
 _U = np.uint64
 
@@ -73,19 +77,32 @@ def _set_codes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, codes, _U(0)).astype(np.int64)
 
 
-def _runs(hashes: np.ndarray, counts: np.ndarray, band: np.ndarray, parts: np.ndarray,
-          cut: int) -> tuple[np.ndarray, np.ndarray]:
-    """A signature per filled part of each set, and how many each set has."""
+PIECES, SPARED = 3, 1
+"""Pieces of a part, and how many of them a signature leaves out."""
+
+
+def _part_signatures(hashes: np.ndarray, counts: np.ndarray, band: np.ndarray, parts: np.ndarray,
+                     cut: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all choices that aren't empty, their sets, and each set's parts with two filled pieces."""
     owner = np.repeat(np.arange(len(counts)), counts)
-    part = ((hashes >> _U(32)) * parts.astype(np.uint64)[owner]) >> _U(32)
-    new = np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])) if len(part) else np.zeros(0, bool)
-    starts = np.flatnonzero(new)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(counts), int)
-    sums = np.add.reduceat(textbytes.scramble(hashes + _U(3)), starts)
-    tags = band[owner[starts]].astype(np.uint64) * _U(64) + _U(cut)
-    return (textbytes.scramble(sums + textbytes.scramble(part[starts] * _U(2**16) + tags)),
-            np.bincount(owner[starts], minlength=len(counts)))
+    first = np.cumsum(parts) - parts
+    piece = PIECES * first[owner] + (((hashes >> _U(32)) * (PIECES * parts).astype(np.uint64)[owner]) >> _U(32)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+    pieces = np.zeros(PIECES * int(parts.sum()), np.uint64)
+    pieces[piece[starts]] = textbytes.scramble(np.add.reduceat(textbytes.scramble(hashes + _U(3)), starts)
+                                               + (piece[starts] % PIECES).astype(np.uint64))
+    pieces = pieces.reshape(-1, PIECES)
+    owner = np.repeat(np.arange(len(counts)), parts)
+    place = (np.arange(len(pieces)) - first[owner]).astype(np.uint64)
+    tags = textbytes.scramble(place * _U(2**16) + band[owner].astype(np.uint64) * _U(64) + _U(cut))
+    found, owners = [], []
+    for choice in combinations(range(PIECES), PIECES - SPARED):
+        sums = pieces[:, choice].sum(1)
+        filled = np.flatnonzero(sums)
+        found.append(textbytes.scramble(sums[filled] + tags[filled] + _U(sum(1 << k for k in choice))))
+        owners.append(owner[filled])
+    sound = np.bincount(owner, (pieces != 0).sum(1) > SPARED, len(counts))
+    return np.concatenate(found), np.concatenate(owners), sound
 
 
 def signatures(hashes: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
@@ -111,16 +128,16 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -
                 values = textbytes.scramble(values + _U(cut * 2**33 + 1))
                 values = values[np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))]
             parts = np.ceil(np.exp((band[chosen] + 1) * step) / PART_SIZE).astype(int) + 2
-            codes, filled = _runs(values, sizes, band[chosen], parts, cut)
+            codes, signers, sound = _part_signatures(values, sizes, band[chosen], parts, cut)
             found.append(codes)
-            owners.append(np.repeat(chosen, filled))
-            # At most this many n-grams differ between the set and any similar one.
-            chosen = chosen[filled <= (100 - percent) * sizes // percent]
+            owners.append(chosen[signers])
+            # At most (100 - percent) * size / percent n-grams differ between the set and any similar one.
+            chosen = chosen[sound <= (100 - percent) * sizes // percent // (SPARED + 1)]
     return (np.concatenate(found), np.concatenate(owners)) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
 
 
 def _signature_packs(buckets: int, words: int, percent: int):
-    """Signatures of a task's distinct sets, packed by bucket (five bytes per signature)."""
+    """Signatures of a task's distinct sets, packed by bucket, with nine bytes per signature."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -131,16 +148,11 @@ def _signature_packs(buckets: int, words: int, percent: int):
             bucket = ((codes >> _U(40)) * _U(buckets)) >> _U(24)
             order = np.argsort(bucket, kind="stable")
             codes, nodes, bucket = codes[order], nodes[order], bucket[order]
-            rows: list[tuple[int, bytes, bytes, bytes]] = []
-            edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-            for a, b in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
-                own = nodes[a:b]
-                at = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                rows.append((int(bucket[a]), codes[a:b].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
-                             own[at].tobytes(), np.diff(np.append(at, b - a)).astype(np.uint32).tobytes()))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
-                names=["bucket", "codes", "nodes", "counts"])
+            edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+            codes, nodes = (x.view(np.uint8).reshape(-1, 8)[:, :size] for x, size in ((codes, CODE_BYTES), (nodes, NODE_BYTES)))
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]) for x in (codes, nodes)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]].astype(np.int32)), *packed],
+                                              names=["bucket", "codes", "nodes"])
 
         for batch in batches:
             for _, _, hashes, counts in ngram_sets(batch.column(0), words):
@@ -158,6 +170,13 @@ def _signature_packs(buckets: int, words: int, percent: int):
     return pack
 
 
+def _widened(data: bytes, size: int) -> np.ndarray:
+    """Numbers of ``size`` bytes as 64-bit ones."""
+    wide = np.zeros((len(data) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return wide.view(np.int64).ravel()
+
+
 def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of different sets with a common signature, for rows sorted by bucket.
 
@@ -169,11 +188,8 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             if row["bucket"] != bucket:
                 yield from _groups(codes, nodes)
                 bucket, codes, nodes = row["bucket"], [], []
-            raw = np.frombuffer(row["codes"], np.uint8).reshape(-1, 5)
-            wide = np.zeros((len(raw), 8), np.uint8)
-            wide[:, :5] = raw
-            codes.append(wide.view(np.uint64).ravel())
-            nodes.append(np.repeat(np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["counts"], np.uint32)))
+            codes.append(_widened(row["codes"], CODE_BYTES))
+            nodes.append(_widened(row["nodes"], NODE_BYTES))
     yield from _groups(codes, nodes)
 
 
@@ -206,7 +222,7 @@ def _groups(codes: list[np.ndarray], nodes: list[np.ndarray]) -> Iterator[pa.Rec
     group, size, node = np.repeat(groups, sizes)[rows], np.repeat(sizes, sizes)[rows], node[rows]
     for a in range(0, len(group), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(x[a:a + 100_000]) for x in (group, size, node)],
-                                         names=["set_group", "members", "set_code"])
+                                         names=["set_group", "members", "node"])
 
 
 def sketch_sets(hashes: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -372,10 +388,11 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     ngrams = classes.agg(F.sum("n")).first()[0] or 0
     buckets = 1 + ngrams // BUCKET_NGRAMS
     packs = texts.filter("doc_id is not null").select("text").mapInArrow(
-        _signature_packs(buckets, words, percent), "bucket int, codes binary, nodes binary, counts binary")
+        _signature_packs(buckets, words, percent), "bucket int, codes binary, nodes binary")
     groups = packs.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        _shared_signatures, "set_group long, members long, set_code long")
-    groups = groups.dropDuplicates(["set_group", "set_code"]).join(classes, "set_code").select(
+        _shared_signatures, "set_group long, members long, node long")
+    node = F.col("set_code").bitwiseAND(F.lit((1 << 8 * NODE_BYTES) - 1))
+    groups = groups.dropDuplicates(["set_group", "node"]).join(classes.withColumn("node", node), "node").select(
         "set_group", "members", "doc_id", F.col("doc_id").alias("label"), "n").checkpoint()
 
     # The largest group of each document settles most near copies; then the other groups.
