@@ -34,13 +34,13 @@ CUTS = 6
 """So many cuts of the domain are tried before the band's common signature."""
 PART_SIZE = 5.4
 """Mean n-grams per part of the largest sets of a band."""
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 1_000_000
 """A comparing task holds about two blocks of so many n-grams at once."""
 BUCKET_NGRAMS = 1_000_000
 """Signatures are compared in buckets of those of about so many n-grams."""
 CODE_BYTES, NODE_BYTES = 4, 5
 """Bytes kept of signatures and set codes; chance matches only add candidates."""
-_FLUSH = 3_000_000
+_FLUSH = 1_000_000
 _U = np.uint64
 
 
