@@ -245,11 +245,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
 
     Returns vec_id, n_links, component_id and kept, a row per input row.  Rows with a null
     label or an unusable vector link with nothing, and vectors only with others of their length.
+    Rows that repeat an id count as one vector; of different vectors under one id, n_links is the largest.
     """
     shared_dir(vectors.sparkSession)
     known = vectors.filter(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.xxhash64(F.col("label").cast("string")).alias("label"),
-        F.size("embedding").alias("size"), F.col("embedding").alias("vector"))
+        F.size("embedding").alias("size"), F.col("embedding").alias("vector")).dropDuplicates()
     same = ["label", "size", "vector"]
     classes = known.groupBy(same).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     shards = classes.groupBy("label", "size").agg((1 + F.floor(F.count("*") / SHARD_ROWS)).cast("int").alias("shards"))
@@ -266,7 +267,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     copies = members.filter("vec_id <> first").select("vec_id", F.col("first").alias("root"))
     component = connected_components(found.select("vec_id", "root").union(copies), "vec_id", "root")
     counted = members.join(links.withColumnRenamed("vec_id", "first"), "first", "left").select(
-        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).groupBy(
+        "vec_id").agg(F.max("n_links").alias("n_links"))
     label = F.coalesce("component", "vec_id")
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(counted, "vec_id", "left")
             .join(component.withColumnRenamed("node", "vec_id"), "vec_id", "left")

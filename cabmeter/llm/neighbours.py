@@ -70,7 +70,8 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
             floor = np.where(own, -np.inf, row - slack)
             least = np.partition(floor, -count)[-count] if len(floor) > count else -np.inf
             chosen = np.flatnonzero((row + slack >= least) & ~own)
-            exact = vectors[chosen] @ query
+            # A sum along rows adds every row in the same order, so equal vectors get equal scores.
+            exact = (vectors[chosen] * query).sum(1)
             order = np.lexsort((ids[chosen], -exact))[:count]
             yield int(query_id), ids[chosen][order], exact[order]
 

@@ -58,8 +58,11 @@ def sha1_digest(content: Column) -> Column:
 
 
 def page_text(page: Column) -> Column:
-    """Visible text: no scripts, styles or comments, a line per block element."""
-    text = F.regexp_replace(page, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>", " ")
+    """Visible text: no scripts, styles or comments, a line per block element.
+
+    A script, style or comment without an end reaches to the end of the page.
+    """
+    text = F.regexp_replace(page, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<!doctype[^>]*>", " ")
     text = F.regexp_replace(text, r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|title)\b[^>]*|br\s*/?)>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     return F.trim(F.regexp_replace(_decoded(text), r"[ \t\r\f]*\n\s*", "\n"), F.lit("\n "))

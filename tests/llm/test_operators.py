@@ -308,3 +308,22 @@ def test_pipeline_stages_keep_the_columns(spark, odd_documents, tmp_path):
             assert documents.columns == odd_documents.columns
             documents = documents.checkpoint()
         corpus_pipeline.STAGES[-1][1](spark, documents, str(tmp_path)).count()
+
+
+def test_repeated_vectors_keep_their_rows_and_order(spark):
+    draw = np.random.default_rng(4)
+    base = draw.normal(size=(40, 24)).tolist()
+    rows = [(i, base[i % 40], 1) for i in range(120)] + [(5, base[5], 1), (5, base[5], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    links = graphs.near_duplicate_vectors(frame).collect()
+    assert len(links) == len(rows)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in links} == {(i, 2, i % 40) for i in range(120)}
+    found = neighbours.nearest_neighbours(frame.dropDuplicates(["vec_id"]), frame.filter("vec_id = 7"), count=50).collect()
+    assert [(r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank)] == sorted(
+        ((r.score, r.vec_id) for r in found), key=lambda x: (-x[0], x[1]))
+    assert len({r.score for r in found}) <= 18
+
+
+def test_unclosed_comments_take_linear_time(spark):
+    pages = spark.createDataFrame([("<p>Seen</p>" + "<!-- " * 20_000,), ("a<script>b",)], "html string")
+    assert [r[0] for r in pages.select(warc.page_text(F.col("html"))).collect()] == ["Seen", "a"]
