@@ -21,9 +21,15 @@ from cabmeter.session import run_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity models score 0.7 or more; null and empty texts stay."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = toxicity.fit_toxicity(toxicity.training_rows(docs, labels))
+    """Drop documents that the toxicity models score 0.7 or more; null and empty texts stay.
+
+    If the labelled documents aren't of both kinds, there is nothing to tell apart and all stay.
+    """
+    known = toxicity.training_rows(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    kinds = known.agg(F.min("toxic").alias("least"), F.max("toxic").alias("most")).first()
+    if kinds["least"] == kinds["most"]:
+        return docs
+    model = toxicity.fit_toxicity(known)
     return docs.filter(toxicity.toxicity_score(spark, model, F.col("text")) < toxicity.THRESHOLD)
 
 
@@ -56,9 +62,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's token pieces in sequences of 1024 tokens."""
+    """Place every document's token pieces, with their ids, in sequences of 1024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(docs, vocabulary, with_ids=False)
+    return packing.pack_documents(docs, vocabulary)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
