@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from cabmeter.operators.cleaning import GREEN, YELLOW, TripLayout
 from cabmeter.operators.dedup import dedup_trips
 from cabmeter.operators.ingest import quarantined, trip_table_schema, typed_trips
+from cabmeter.operators.repair import repair_log, repair_trips
 from cabmeter.plans import sqlparts as q
 from cabmeter.session import run_path, use_utc
 from cabmeter.sources.sinks import write_table
@@ -53,6 +54,19 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_trips(quarantined(read_yellow(spark, data_dir)))
 
 
+def trip_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips with times and swapped coordinates repaired, one row per trip.
+
+    Writes the repaired table and, beside it, the log of every changed value.
+    """
+    base = run_path(spark, "trip-repair", table_path(data_dir, "yellow_trips"))
+    raw = read_yellow(spark, data_dir)
+    repaired = repair_trips(dedup_trips(raw))
+    write_table(repaired, f"{base}/trips")
+    write_table(repair_log(raw).dropDuplicates(), f"{base}/log")
+    return spark.read.schema(repaired.schema).parquet(f"{base}/trips")
+
+
 TRIP_INGEST_SQL = q.TRIP_TABLE_SQL
 
 GREEN_TRIP_INGEST_SQL = f"""
@@ -72,3 +86,29 @@ SELECT trip_id,
   tpep_pickup_datetime, tpep_dropoff_datetime
 FROM {q.one_per_trip('yellow_trips')}
 WHERE {q.PICKUP_TS} IS NULL OR {q.DROPOFF_TS} IS NULL"""
+
+
+def _repaired_time(text: str) -> str:
+    t, clock = f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))", "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+    written = (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]{clock}')"
+               f" THEN replace({t}[:19], 'T', ' ')"
+               f" WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} {clock}')"
+               f" THEN {t}[7:10] || '-' || {t}[1:2] || '-' || {t}[4:5] || {t}[11:19] END")
+    return f"CASE WHEN try_strptime({written}, '%Y-%m-%d %H:%M:%S') IS NULL THEN {text} ELSE {written} END"
+
+
+def _swapped(end: str) -> str:
+    return f"({end}_latitude < 0 AND {end}_longitude > 0 AND NOT {q.is_nan(f'{end}_longitude')})"
+
+
+_REPAIRED = {"tpep_pickup_datetime": _repaired_time("tpep_pickup_datetime"),
+             "tpep_dropoff_datetime": _repaired_time("tpep_dropoff_datetime")} | {
+    f"{end}_{a}": f"CASE WHEN {_swapped(end)} THEN {end}_{b} ELSE {end}_{a} END"
+    for end in ("pickup", "dropoff") for a, b in (("latitude", "longitude"), ("longitude", "latitude"))}
+
+TRIP_REPAIR_SQL = f"""
+SELECT {", ".join(f"{_REPAIRED.get(c, f't.{c}')} AS {c}" for c in q.YELLOW_COLUMNS)},
+       coalesce({_REPAIRED["tpep_pickup_datetime"]} <> tpep_pickup_datetime, false)
+       OR coalesce({_REPAIRED["tpep_dropoff_datetime"]} <> tpep_dropoff_datetime, false)
+       OR coalesce({_swapped("pickup")}, false) OR coalesce({_swapped("dropoff")}, false) AS repaired
+FROM {q.one_per_trip("yellow_trips")} t"""

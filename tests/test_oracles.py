@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cabmeter.plans import demand, fleet, ingest, models, profiles, streams, trips
+from cabmeter.plans import demand, dispatch, fleet, ingest, models, profiles, streams, trips
 from conftest import duck
 from frames import assert_same_rows
 
@@ -23,6 +23,8 @@ PAIRS = {
     "trip_ingest": (ingest.trip_ingest, ingest.TRIP_INGEST_SQL),
     "green_trip_ingest": (ingest.green_trip_ingest, ingest.GREEN_TRIP_INGEST_SQL),
     "trip_quarantine": (ingest.trip_quarantine, ingest.TRIP_QUARANTINE_SQL),
+    "trip_repair": (ingest.trip_repair, ingest.TRIP_REPAIR_SQL),
+    "shared_ride_pairs": (dispatch.shared_ride_pairs, dispatch.SHARED_RIDE_PAIRS_SQL),
     "fleet_union": (fleet.fleet_union, fleet.FLEET_UNION_SQL),
     "duration_feature_table": (demand.duration_feature_table, demand.DURATION_FEATURE_TABLE_SQL),
     "fare_model_input": (models.fare_model_input, models.FARE_MODEL_INPUT_SQL),
