@@ -271,6 +271,16 @@ def test_licence_notices_in_other_words(spark):
     assert {r.paragraph: r.family for r in found if r.confirmed} == notices and len(found) == 4
 
 
+def test_other_licences_are_unknown(spark):
+    others = ["Licensed under CC BY-SA 4.0.", "Released under the BSL License.", "Released under the ISC License.",
+              "This work is licensed under the GNU General Public License, version 2.", "Distributed under LGPL 2.1"]
+    known = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Released under the MIT License.": "MIT",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0"}
+    rows = [(k, sentence(k, 30) + "\n" + notice) for k, notice in enumerate([*others, *known, *known])]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.paragraph: r.family for r in found if r.confirmed} == known and len(found) == 6
+
+
 def test_derived_records_refer_to_their_source(spark):
     import base64
     import hashlib
