@@ -3,11 +3,8 @@
 The centres (zone centres or fitted cluster centres) are a small table whose
 size is checked before use and which travels to the tasks inside the function
 closure.  Labelling is a narrow, Arrow-batched NumPy evaluation over each
-batch of rows: no join and no shuffle of the trips.
-
-An expression form exists too (``nearest_expression``), but a few dozen
-centres turn it into a generated method too large for the JVM to compile to
-native code, and it runs several times slower than the vectorised form.
+batch of rows: no join and no shuffle of the trips.  Few centres are all
+compared; many are indexed on a grid that is searched ring by ring.
 """
 
 from __future__ import annotations
@@ -20,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_CENTRES = 100_000
+MAX_CENTRES = 2_000_000
+"""Default bound of a centre table, about 50 MB in each task's function."""
 ROW_CHUNK = 4096
 CENTRE_CHUNK = 1024
+RINGS = 6
+"""Rings of grid cells searched around a point before it is compared with all centres."""
 
 
 def _col(c: str | Column) -> Column:
@@ -74,15 +74,83 @@ def _kernel(row_chunk: int, centre_chunk: int):
     return search
 
 
+def _grid_kernel(ids: np.ndarray, c_lat: np.ndarray, c_lon: np.ndarray, row_chunk: int, centre_chunk: int, rings: int):
+    """The same search through a grid over the centres, for large centre sets.
+
+    The grid's lines lie at quantiles of the centres, so that no row or column of cells is
+    crowded.  A point is done when its best centre is nearer than anything outside the
+    searched cells.  Points far from all centres, such as zero coordinates, are compared with
+    every centre, once per distinct point.
+    """
+    brute = _kernel(row_chunk, centre_chunk)
+    # Of centres in the same place only the first can win.
+    first = np.sort(np.unique(np.column_stack([c_lat, c_lon]), axis=0, return_index=True)[1])
+    lines = max(1, int(np.sqrt(len(first) / 2)))
+    steps = np.linspace(0, 1, lines + 1)[:-1]
+    edges = [np.unique(np.quantile(c[first], steps, method="lower")) for c in (c_lat, c_lon)]
+    width = len(edges[1])
+
+    def cell(values, axis):
+        return np.maximum(np.searchsorted(edges[axis], values, "right") - 1, 0)
+
+    cells = cell(c_lat[first], 0) * width + cell(c_lon[first], 1)
+    order = first[np.argsort(cells, kind="stable")]
+    starts = np.searchsorted(np.sort(cells), np.arange(len(edges[0]) * width + 1))
+    low, high = ([np.append(-np.inf, e[1:]) for e in edges], [np.append(e[1:], np.inf) for e in edges])
+
+    def search(lat, lon):
+        best_i, best_d = np.full(len(lat), len(ids)), np.full(len(lat), np.inf)
+        row, col = cell(lat, 0), cell(lon, 1)
+        active = np.arange(len(lat))
+        for ring in range(rings):
+            for down in range(-ring, ring + 1):
+                for right in range(-ring, ring + 1) if abs(down) == ring else (-ring, ring):
+                    r, c = row[active] + down, col[active] + right
+                    inside = (r >= 0) & (r < len(edges[0])) & (c >= 0) & (c < width)
+                    points, at = active[inside], r[inside] * width + c[inside]
+                    place, end = starts[at], starts[at + 1]
+                    while len(points):
+                        held = place < end
+                        points, place, end = points[held], place[held], end[held]
+                        centre = order[place]
+                        dlat, dlon = lat[points] - c_lat[centre], lon[points] - c_lon[centre]
+                        d = dlat * dlat + dlon * dlon
+                        better = (d < best_d[points]) | ((d == best_d[points]) & (centre < best_i[points]))
+                        best_d[points[better]], best_i[points[better]] = d[better], centre[better]
+                        place = place + 1
+            reach = np.full(len(active), np.inf)
+            for axis, (values, own) in enumerate(((lat, row), (lon, col))):
+                last = len(edges[axis]) - 1
+                with np.errstate(invalid="ignore"):  # infinite coordinates stay active
+                    reach = np.minimum(reach, values[active] - low[axis][np.maximum(own[active] - ring, 0)])
+                    reach = np.minimum(reach, high[axis][np.minimum(own[active] + ring, last)] - values[active])
+            active = active[~(best_d[active] < reach * reach * (1 - 1e-12))]
+            if not len(active):
+                return best_i, best_d
+        points, back = np.unique(np.column_stack([lat[active], lon[active]]), axis=0, return_inverse=True)
+        found = brute(points[:, 0], points[:, 1], ids, c_lat, c_lon)
+        best_i[active], best_d[active] = (x[back.ravel()] for x in found)
+        return best_i, best_d
+
+    return search
+
+
 def nearest_arrays(lat: np.ndarray, lon: np.ndarray, ids: np.ndarray, c_lat: np.ndarray,
                    c_lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index into the centres and squared distance of each point's nearest centre.
 
     Centres must be in ascending id order, so the first minimum is the
     smallest id.  Rows are taken in chunks and centres in blocks, so memory
-    stays bounded for large centre sets.
+    stays bounded.  Sets of more than one block are searched through a grid.
     """
-    return _kernel(ROW_CHUNK, CENTRE_CHUNK)(lat, lon, ids, c_lat, c_lon)
+    return _searcher(ids, c_lat, c_lon)(lat, lon)
+
+
+def _searcher(ids: np.ndarray, c_lat: np.ndarray, c_lon: np.ndarray):
+    if len(ids) > CENTRE_CHUNK:
+        return _grid_kernel(ids, c_lat, c_lon, ROW_CHUNK, CENTRE_CHUNK, RINGS)
+    every = _kernel(ROW_CHUNK, CENTRE_CHUNK)
+    return lambda lat, lon: every(lat, lon, ids, c_lat, c_lon)
 
 
 _NEAREST_TYPE = T.StructType([T.StructField("id", T.IntegerType()),
@@ -95,14 +163,14 @@ def nearest_udf(centres: Sequence[tuple[int, float, float]]):
     ids = np.array([c[0] for c in ordered], dtype=np.int64)
     c_lat = np.array([c[1] for c in ordered], dtype=np.float64)
     c_lon = np.array([c[2] for c in ordered], dtype=np.float64)
-    search = _kernel(ROW_CHUNK, CENTRE_CHUNK)
+    search = _searcher(ids, c_lat, c_lon)
 
     @F.pandas_udf(_NEAREST_TYPE)
     def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
         la = lat.to_numpy(dtype=np.float64, na_value=np.nan)
         lo = lon.to_numpy(dtype=np.float64, na_value=np.nan)
         bad = np.isnan(la) | np.isnan(lo)
-        idx, dist = search(np.where(bad, 0.0, la), np.where(bad, 0.0, lo), ids, c_lat, c_lon)
+        idx, dist = search(np.where(bad, 0.0, la), np.where(bad, 0.0, lo))
         out = pd.DataFrame({"id": pd.array(ids[idx], dtype="Int32"), "d": dist})
         out.loc[bad, "id"] = pd.NA
         out.loc[bad, "d"] = np.nan
@@ -126,17 +194,6 @@ def with_nearest(df: DataFrame, lat: str | Column, lon: str | Column,
     return out.drop(tmp)
 
 
-def nearest_expression(lat: str | Column, lon: str | Column,
-                       centres: Sequence[tuple[int, float, float]]) -> Column:
-    """The nearest centre id as one built-in expression (least over (d, id) structs)."""
-    la, lo = _col(lat), _col(lon)
-    items = [F.struct(squared_distance(la, lo, cl, co).alias("d"), F.lit(cid).alias("id"))
-             for cid, cl, co in sorted(centres)]
-    best = items[0] if len(items) == 1 else F.least(*items)
-    usable = la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
-    return F.when(usable, best["id"])
-
-
 def grid_cell(value: str | Column, size: float) -> Column:
     """Index of the cell of width ``size`` holding a value (floor division)."""
     return F.floor(_col(value) / F.lit(float(size))).cast("bigint")
