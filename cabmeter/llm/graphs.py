@@ -2,10 +2,12 @@
 
 Vectors of one label are dealt over shards of bounded size, and each shard gets a layered graph.
 Every vector is then searched in every shard of its label.  A search descends the layers,
-keeps a beam of the best vectors found, and spreads from there through all close ones.  A
-sample of the searches is compared with all vectors of the shard; until that audit misses
-no link, beams widen.  Links count only if the cosine in double precision reaches the
-threshold.  Tasks return link counts and spanning links, from which components are joined.
+keeps a beam of the best vectors found, and spreads from there through all close ones.  Two
+shards meet once and are searched from both sides: each link can be found from either end, so
+links found from one end only show what searches miss.  Beams widen until both sides agree and
+a sample compared in full misses nothing.  Links count only if the cosine in double precision
+reaches the threshold.  Tasks return link counts and spanning links, from which components are
+joined.
 """
 
 from __future__ import annotations
@@ -167,26 +169,40 @@ def close_pairs(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def audited_pairs(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
-                  threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All linked pairs: the beam doubles until a sample of searches misses none."""
-    exact = lambda a, b: np.concatenate([np.einsum("nd,nd->n", queries[a[k:k + 100_000]], vectors[b[k:k + 100_000]])
-                                         for k in range(0, len(a), 100_000)] or [np.zeros(0)]) >= threshold
-    sample = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
-    truth = (queries[sample] @ vectors.T >= threshold).sum(1)
-    small = vectors.astype(np.float32), queries.astype(np.float32)
+Shard = tuple[np.ndarray, list[np.ndarray]]
+"""A shard's unit vectors in double precision and the layers of its graph."""
+
+
+def _linked(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], threshold: float) -> np.ndarray:
+    """The pairs whose cosine reaches the threshold, as sorted numbers: row of left times rows of right, plus row of right."""
+    a, b = pairs
+    near = [np.einsum("nd,nd->n", left[a[k:k + 100_000]], right[b[k:k + 100_000]]) for k in range(0, len(a), 100_000)]
+    kept = np.concatenate(near or [np.zeros(0)]) >= threshold
+    return np.unique(a[kept] * len(right) + b[kept])
+
+
+def audited_pairs(left: Shard, right: Shard, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All linked pairs (row of left, row of right) of two shards, or of a shard with itself.
+
+    The beam doubles until searches from both sides find the same links and a sample misses
+    none.  Shards whose graphs fail at the widest beam are compared in full.
+    """
+    (one, one_graph), (two, two_graph) = left, right
+    small = one.astype(np.float32), two.astype(np.float32)
+    sample = np.arange(0, len(one), max(1, len(one) // AUDITED))
+    truth = (one[sample] @ two.T >= threshold).sum(1)
     beam = BEAM
-    while True:
-        a, b = close_pairs(small[0], layers, small[1], threshold, beam)
-        linked = exact(a, b)
-        a, b = a[linked], b[linked]
-        if (np.bincount(a, minlength=len(queries))[sample] >= truth).all():
-            return a, b
-        if beam >= WIDEST:  # a graph that fails its audits is read in full
-            every = [np.nonzero(queries[k:k + _BATCH] @ vectors.T >= threshold) for k in range(0, len(queries), _BATCH)]
-            return (np.concatenate([x[0] + k * _BATCH for k, x in enumerate(every)]),
-                    np.concatenate([x[1] for x in every]))
+    while beam <= WIDEST:
+        ahead = close_pairs(small[1], two_graph, small[0], threshold, beam)
+        back = (ahead if one is two else close_pairs(small[0], one_graph, small[1], threshold, beam))[::-1]
+        ahead, back = (_linked(one, two, x, threshold) for x in (ahead, back))
+        if np.array_equal(ahead, back):
+            a, b = np.divmod(ahead, len(two))
+            if (np.bincount(a, minlength=len(one))[sample] >= truth).all():
+                return a, b
         beam *= 2
+    every = [np.nonzero(one[k:k + _BATCH] @ two.T >= threshold) for k in range(0, len(one), _BATCH)]
+    return (np.concatenate([x[0] + k * _BATCH for k, x in enumerate(every)]), np.concatenate([x[1] for x in every]))
 
 
 def _graph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,19 +225,27 @@ def _graph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["label", "size", "shard", "ids", "copies", "vectors", "graph"])
 
 
+def _shard(vectors: bytes, graph: bytes, rows: int) -> Shard:
+    return np.frombuffer(vectors).reshape(rows, -1), list(np.frombuffer(graph, np.int32).reshape(-1, rows, 2 * DEGREE))
+
+
 def _search_rows(threshold: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, copies, asked = (np.frombuffer(row[k], np.int64) for k in ("ids", "copies", "query_ids"))
-                vectors, queries = (np.frombuffer(row[k]).reshape(-1, row["size"]) for k in ("vectors", "queries"))
-                layers = list(np.frombuffer(row["graph"], np.int32).reshape(-1, len(ids), 2 * DEGREE))
-                a, b = audited_pairs(vectors, layers, queries, threshold)
-                apart = asked[a] != ids[b]
+                ids, copies, other_ids, other_copies = (
+                    np.frombuffer(row[k], np.int64) for k in ("ids", "copies", "other_ids", "other_copies"))
+                left = _shard(row["vectors"], row["graph"], len(ids))
+                right = left if row["same"] else _shard(row["other_vectors"], row["other_graph"], len(other_ids))
+                a, b = audited_pairs(left, right, threshold)
+                apart = ids[a] != other_ids[b]
                 a, b = a[apart], b[apart]
-                links = np.bincount(a, weights=copies[b], minlength=len(asked)).astype(np.int64)
-                nodes, place = np.unique(np.concatenate([asked, ids]), return_inverse=True)
-                left, right = place[:len(asked)][a], place[len(asked):][b]
+                nodes, place = np.unique(np.concatenate([ids, other_ids]), return_inverse=True)
+                count = np.zeros(len(nodes), np.int64)
+                np.add.at(count, place[a], other_copies[b])
+                left, right = place[a], place[len(ids):][b]
+                if not row["same"]:  # within a shard each link is there in both directions
+                    np.add.at(count, right, copies[a])
                 root = np.arange(len(nodes))
                 while True:
                     low = np.minimum(root[left], root[right])
@@ -231,8 +255,6 @@ def _search_rows(threshold: float):
                     root = root[root]
                     if (root == before).all():
                         break
-                count = np.zeros(len(nodes), np.int64)
-                count[place[:len(asked)]] = links
                 keep = (count > 0) | (root != np.arange(len(nodes)))
                 yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (nodes, count, nodes[root])],
                                                  names=["vec_id", "links", "root"])
@@ -259,8 +281,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         F.col("first").alias("vec_id"), "copies", "vector", "shards")
     kinds = "label long, size int, shard int, ids binary, copies binary, vectors binary, graph binary"
     graphs = dealt.drop("shards").repartition("label", "size", "shard").mapInArrow(_graph_rows, kinds).checkpoint()
-    queries = graphs.select("label", "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = graphs.join(queries, ["label", "size"]).drop("label", "shard").repartition(F.xxhash64("ids", "query_ids"))
+    others = graphs.select("label", "size", F.col("shard").alias("other"), *(
+        F.col(c).alias(f"other_{c}") for c in ("ids", "copies", "vectors", "graph")))
+    pairs = graphs.join(others, ["label", "size"]).filter("shard <= other").withColumn(
+        "same", F.col("shard") == F.col("other")).repartition("label", "size", "shard", "other")
     found = pairs.mapInArrow(_search_rows(threshold), "vec_id long, links long, root long").checkpoint()
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     members = known.join(classes, same).select("vec_id", "first", "copies")
