@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from cabmeter.session import shared_dir
 
-BLOCKS = 512
-"""Blocks of a source.  The count is fixed, so that orders of blocks stay small at any size."""
-SHARD_LEVELS = 5
-"""The tree has two to the power of so many shards."""
+SHARD_WORDS = 20_000_000
+"""Output shards hold about so many words, 100 to 150 MB of text."""
+LEAST_LEVELS = 5
+"""The tree has two to the power of so many shards at least, to occupy small clusters."""
+BLOCKS_PER_SHARD = 16
+"""Blocks of a source for each output shard, so that shards of any number fill evenly."""
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -120,13 +122,19 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select("shard", F.posexplode("counts").alias("place", "blocks"))
 
 
-def plan_mix(documents: DataFrame, repeats: int = MAX_REPEATS, levels: int = SHARD_LEVELS, seed: int = 1) -> DataFrame:
+def shard_levels(words: int, shard_words: int = SHARD_WORDS) -> int:
+    """Levels of the splitting tree that keep shards at ``shard_words`` words or fewer."""
+    return max(LEAST_LEVELS, (-(-words // shard_words) - 1).bit_length())
+
+
+def plan_mix(documents: DataFrame, repeats: int = MAX_REPEATS, shard_words: int = SHARD_WORDS, seed: int = 1) -> DataFrame:
     """How often and where each document enters the mix.
 
     Takes doc_id, text and source.  Returns doc_id, source, size (words), source_size, target
     and ``shards``, one entry per copy that the mix takes (empty: left out).  Null and blank
     texts have size 0 and a null source is a source of its own.  Rows with the same doc_id
-    and source are taken alike.  An empty table gives an empty plan.
+    and source are taken alike.  The number of shards follows the number of words.  An empty
+    table gives an empty plan.
     """
     shared_dir(documents.sparkSession)
     sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast(
@@ -136,7 +144,8 @@ def plan_mix(documents: DataFrame, repeats: int = MAX_REPEATS, levels: int = SHA
     targets = targets.withColumns({
         "passes": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)})
     targets = targets.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")).checkpoint()
-    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).alias("block")
+    levels = shard_levels(targets.agg(F.sum("source_size")).first()[0] or 0, shard_words)
+    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS_PER_SHARD << levels)).alias("block")
     blocks = sized.groupBy("source", block).agg(F.sum("size").alias("words"))
     small = targets.withColumnRenamed("source", "name")
     draws = blocks.join(small, F.col("source").eqNullSafe(F.col("name"))).select(
@@ -151,11 +160,12 @@ def plan_mix(documents: DataFrame, repeats: int = MAX_REPEATS, levels: int = SHA
     draws = draws.withColumn("position", F.row_number().over(Window.partitionBy("place").orderBy("pass", "rank"))).checkpoint()
     quotas = targets.join(draws.groupBy("place").agg(F.count("*").alias("quota")), "place", "left").select(
         "place", F.coalesce("quota", F.lit(0).cast("long")).alias("quota"))
-    shards = split_quotas(quotas, levels, seed).withColumn("until", F.sum("blocks").over(
-        Window.partitionBy("place").orderBy("shard")))
-    ends = shards.groupBy("place").agg(F.array_sort(F.collect_list("until")).alias("ends"))
-    placed = draws.join(ends, "place").withColumn(
-        "shard", F.size(F.filter("ends", lambda e: e < F.col("position"))))
+    # A source's drawn blocks go to the shards in turn, as many to each as the tree says.
+    until = F.sum("blocks").over(Window.partitionBy("place").orderBy("shard"))
+    seats = split_quotas(quotas, levels, seed).withColumn("until", until).filter("blocks > 0").select(
+        "place", F.col("shard").cast("int").alias("shard"),
+        F.explode(F.sequence(F.col("until") - F.col("blocks") + 1, "until")).alias("position"))
+    placed = draws.join(seats, ["place", "position"])
     taken = placed.groupBy("place", "block").agg(
         F.collect_list(F.when(F.col("room").isNull(), F.col("shard"))).alias("whole"),
         F.max(F.struct("room", "shard")).alias("part"))

@@ -149,6 +149,15 @@ def test_mix_of_odd_rows(odd_documents, no_documents):
     assert mixing.plan_mix(no_documents).count() == 0 and mixing.mix_documents(no_documents).count() == 0
 
 
+def test_shards_follow_the_number_of_words(spark):
+    assert [mixing.shard_levels(n, 10) for n in (0, 320, 321, 640, 641)] == [5, 5, 6, 6, 7]
+    rows = [(k, "two words", "ab"[k % 5 == 0]) for k in range(6000)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), shard_words=100)
+    filled = {r.shard: r.n for r in plan.select(F.explode("shards").alias("shard")).groupBy("shard").agg(
+        F.count("*").alias("n")).collect()}
+    assert set(filled) == set(range(128)) and max(filled.values()) <= 2 * 6000 / 128
+
+
 def test_hypergeometric_draws_have_the_right_mean(spark):
     draws = spark.range(4000).select(mixing._hypergeometric(
         F.lit(50), F.lit(20), F.lit(10), mixing._uniform(F.lit(5), F.col("id"))).alias("x"))
