@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators.boosting import fit_boosted_trees
 from cabmeter.operators.models import (
-    cluster_summary, fit_kmeans, fit_linear, fit_random_forest)
+    cluster_summary, default_parallelism, fit_kmeans, fit_linear, fit_random_forest)
 
 
 def test_ols_and_ridge_match_closed_form(spark):
@@ -63,3 +63,12 @@ def test_tree_models_beat_the_mean(spark):
     gbt = fit_boosted_trees(train, ["a", "b"], rounds=30, learning_rate=0.1)
     mse = gbt.transform(test).select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
     assert mse < base
+
+
+def test_fits_take_as_many_partitions_as_cores_whatever_shuffles_take(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert default_parallelism(spark.range(5)) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
