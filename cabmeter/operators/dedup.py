@@ -13,8 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+TASK_ROWS = 300_000
+"""Rows that one task of ``spread_trips`` receives."""
+
 
 def dedup_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
     """One row per trip id, all columns unchanged."""
     texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name != key]
     return df.dropDuplicates([key, *texts])
+
+
+def spread_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Deal whole rows out by trip id before ``dedup_trips``, in as many tasks as the table needs.
+
+    Deduplication holds a task's distinct trips in memory.  Where few trips are sent twice, that is nearly
+    every row of an input split, however large the splits are.
+    """
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(least, -(-df.count() // TASK_ROWS)), key)

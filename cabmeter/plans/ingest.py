@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cabmeter.operators.cleaning import GREEN, YELLOW, TripLayout
-from cabmeter.operators.dedup import dedup_trips
+from cabmeter.operators.dedup import dedup_trips, spread_trips
 from cabmeter.operators.ingest import quarantined, trip_table_schema, typed_trips
 from cabmeter.operators.repair import repair_log, repair_trips
 from cabmeter.plans import sqlparts as q
@@ -29,7 +29,7 @@ def ingest_trip_files(spark: SparkSession, source: str, table: str, quarantine:
     use_utc(spark)
     reader = spark.read.schema(schema)
     raw = reader.parquet(source) if fmt == "parquet" else reader.option("header", True).csv(source)
-    write_table(dedup_trips(typed_trips(raw, layout)), table, ["pickup_month"])
+    write_table(dedup_trips(spread_trips(typed_trips(raw, layout))), table, ["pickup_month"])
     write_table(dedup_trips(quarantined(raw, layout)), quarantine)
     return spark.read.schema(trip_table_schema(schema, layout)).parquet(table)
 

@@ -1,6 +1,8 @@
 """Shapes of physical plans that matter at scale."""
 
-from cabmeter.plans import demand, trips
+from cabmeter.operators import dedup
+from cabmeter.plans import demand, ingest, trips
+from rows import trip, trips_frame
 
 
 def plan(df) -> str:
@@ -42,3 +44,16 @@ def test_clean_trip_reports_deduplicate_by_hash_and_join_nothing_large(spark, sm
 def test_preview_is_a_top_n(spark, small):
     p = plan(trips.trip_preview(spark, small))
     assert "TakeOrderedAndProject" in p
+
+
+def test_ingest_deals_trips_out_to_as_many_tasks_as_they_need(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 2)
+    rows = trips_frame(spark, [trip(trip_id=k // 2) for k in range(100)])
+    tasks = dedup.spread_trips(rows).rdd.glom().map(lambda part: {r["trip_id"] for r in part}).collect()
+    assert len(tasks) == 50 and sum(map(len, tasks)) == 50
+
+    seen, spread = [], ingest.spread_trips
+    monkeypatch.setattr(ingest, "spread_trips", lambda df: (seen.append(df), spread(df))[1])
+    rows.write.parquet(f"{tmp_path}/delivered")
+    table = ingest.ingest_trip_files(spark, f"{tmp_path}/delivered", f"{tmp_path}/trips", f"{tmp_path}/quarantine")
+    assert seen and sorted(r["trip_id"] for r in table.collect()) == list(range(50))
