@@ -30,7 +30,8 @@ LENGTH = 1024
 END_OF_TEXT = 2
 PIECES_PER_TASK = 200_000
 """Tasks pack about so many pieces each; a task leaves less than one sequence unfilled."""
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 20_000
+"""Words whose ids a worker remembers; frequent ones are soon back after it starts anew."""
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 """The byte-level vocabulary's published split pattern."""
 

@@ -5,6 +5,7 @@ All texts, labels and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -346,3 +347,11 @@ def test_repeated_vectors_keep_their_rows_and_order(spark):
 def test_unclosed_comments_take_linear_time(spark):
     pages = spark.createDataFrame([("<p>Seen</p>" + "<!-- " * 20_000,), ("a<script>b",)], "html string")
     assert [r[0] for r in pages.select(warc.page_text(F.col("html"))).collect()] == ["Seen", "a"]
+
+
+def test_a_tokenizer_remembers_a_bounded_number_of_words():
+    ranks = b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256))
+    tokenizer = packing.Tokenizer(ranks)
+    text = " ".join(f"word{k}" for k in range(30_000))
+    assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == list(text.encode())
+    assert len(tokenizer) <= 20_000
