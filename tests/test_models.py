@@ -65,10 +65,10 @@ def test_tree_models_beat_the_mean(spark):
     assert mse < base
 
 
-def test_fits_take_as_many_partitions_as_cores_whatever_shuffles_take(spark):
+def test_fits_take_two_partitions_per_core_at_most_whatever_shuffles_take(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
     try:
-        assert default_parallelism(spark.range(5)) == spark.sparkContext.defaultParallelism
+        assert default_parallelism(spark.range(5)) == 2 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
