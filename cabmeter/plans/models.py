@@ -393,8 +393,10 @@ def fit_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """15 k-means centres of the kept drop-off points, with points and cost per centre."""
     clean = cleaning.clean_for_duration(read_yellow(spark, data_dir)).select(
         "dropoff_latitude", "dropoff_longitude")
-    centres = fit_kmeans(clean, "dropoff_latitude", "dropoff_longitude", CLUSTERS, CLUSTER_SEED)
-    return cluster_summary(clean, centres, "dropoff_latitude", "dropoff_longitude")
+    with persisted(clean) as kept:  # cleaning takes longer than the fit
+        centres = fit_kmeans(kept, "dropoff_latitude", "dropoff_longitude", CLUSTERS, CLUSTER_SEED)
+        found = cluster_summary(kept, centres, "dropoff_latitude", "dropoff_longitude")
+        return spark.createDataFrame(found.collect(), found.schema)
 
 
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Linear fits against the closed form; clustering and tree models on small made-up data."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabmeter.operators import models
 from cabmeter.operators.boosting import fit_boosted_trees
 from cabmeter.operators.models import (
     cluster_summary, default_parallelism, fit_kmeans, fit_linear, fit_random_forest)
@@ -46,6 +48,21 @@ def test_kmeans_centres_are_means_of_their_points(spark):
         assert abs(near[:, 0].mean() - la) < 1e-6 and abs(near[:, 1].mean() - lo) < 1e-6
 
 
+def test_kmeans_rounds_look_at_points_near_borders_only(monkeypatch):
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal(size=(40_000, 2)), np.zeros((5_000, 2))])
+    centres = np.vstack([rng.normal(size=(6, 2)), [[90.0, 90.0]]])
+    batch = pa.RecordBatch.from_arrays([pa.array(pts[:, 0]), pa.array(pts[:, 1])], names=["x", "y"])
+    runs = [models._runs(b["points"][0].as_py()) for b in models._near_points(iter([batch]))]
+    looked, nearest = [], models._nearest
+    monkeypatch.setattr(models, "_nearest", lambda p, c: (looked.append(len(p)), nearest(p, c))[1])
+    found = sum(models._centre_sums(iter(runs), centres))
+    at = ((pts[:, None] - centres)**2).sum(2).argmin(1)
+    assert found[:, 2].tolist() == np.bincount(at, minlength=7).tolist()
+    assert np.allclose(found[:, :2], [pts[at == i].sum(0) for i in range(7)])
+    assert sum(looked) < len(pts) / 2
+
+
 def test_tree_models_beat_the_mean(spark):
     rng = np.random.default_rng(8)
     X = rng.uniform(0, 10, size=(600, 2))
