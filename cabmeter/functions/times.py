@@ -2,8 +2,9 @@
 
 A time text is valid only when it is exactly ``yyyy-MM-dd HH:mm:ss`` with no
 surrounding white space and names a real calendar time.  The shape check is a
-regular expression; the calendar check is Spark's strict datetime parser, which
-returns null (via ``try_to_timestamp``) for days such as 2016-06-31.
+regular expression; the calendar check is Spark's cast, which returns null
+(via ``try_cast``) for days such as 2016-06-31.  It takes a small part of the time of a
+parser with a format, which matters as cleaning parses every trip's times.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ def _col(c: str | Column) -> Column:
 def parse_trip_time(text: str | Column) -> Column:
     """Parsed wall-clock time, or null when the text is null or not valid."""
     t = _col(text)
-    return F.when(t.rlike(TIME_SHAPE), F.try_to_timestamp(t, F.lit(TIME_FORMAT)))
+    # The length excludes a line break at the end, which "$" and the cast both pass over.
+    return F.when((F.length(t) == 19) & t.rlike(TIME_SHAPE), t.try_cast("timestamp"))
 
 
 def time_text(ts: str | Column) -> Column:

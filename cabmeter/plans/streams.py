@@ -19,7 +19,7 @@ from cabmeter.streaming import trips as st
 
 # Bumped whenever a stream's plan or state layout changes, so that a new plan
 # never resumes from a checkpoint written by an older one.
-STATE_VERSION = "5"
+STATE_VERSION = "6"
 
 
 def _base(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:

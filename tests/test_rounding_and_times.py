@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from cabmeter.functions.times import parse_trip_time
 from cabmeter.operators.profiles import kernel_density
 from cabmeter.plans.ingest import ingest_trip_files
 from cabmeter.plans.profiles import passenger_percent
@@ -31,3 +32,12 @@ def test_times_stay_wall_clock_in_any_session_zone(spark):
         assert table.selectExpr(f"date_format({pickup}, 'HH:mm') AS t").first().t == "02:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_only_whole_times_in_the_delivered_form_parse(spark):
+    right = ["2016-02-29 23:59:59", "0001-01-01 00:00:00"]
+    wrong = ["2015-02-29 00:00:00", "2016-01-01 24:00:00", "2016-01-01 23:59:60", "2016-01-01 00:00:00\n", "2016-01-01 00:00:0Z",
+             "2016-01-01 00:00:0 ", "2016-01-01T00:00:00", "2016-1-01 00:00:00Z", "+016-01-01 00:00:00", "", None]
+    texts = spark.createDataFrame([(t,) for t in right + wrong], "t string")
+    parsed = texts.filter(parse_trip_time("t").isNotNull()).collect()
+    assert sorted(r.t for r in parsed) == sorted(right)
