@@ -164,7 +164,7 @@ def improve(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, room: int)
 
 
 def pack_task(length: int):
-    """Pack all pieces of a task; columns doc_id, piece, length, start, ids_crc32 pass through."""
+    """Pack all pieces of a task, which it holds at once; the columns pass through."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
@@ -195,6 +195,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = LENGTH,
     piece, start (its document's tokens before it), length, ids_crc32, sequence_id and offset,
     and with ``with_ids`` the token ids as little-endian 32-bit integers.  A null or empty text
     is just its end token.  Repeated rows are packed each, and so are rows with a null doc_id.
+    Packing tasks hold no ids: these join their pieces afterwards, by a number that each piece has.
     """
     textbytes.bound_batches(documents.sparkSession)
     spark = documents.sparkSession
@@ -204,11 +205,16 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = LENGTH,
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut_pieces(ranks, length, end, with_ids), kinds)
-    pieces = (pieces if with_ids else pieces.drop("ids")).checkpoint()
+    pieces = (pieces.withColumn("row", F.monotonically_increasing_id()) if with_ids else pieces.drop("ids")).checkpoint()
     tasks = 1 + pieces.count() // PIECES_PER_TASK
-    kinds = ", ".join(f"{c} {t}" for c, t in pieces.dtypes)
-    spread = pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
-    return spread.mapInArrow(pack_task(length), f"{kinds.replace('bigint', 'long')}, sequence_id long, offset long")
+    light = pieces.drop("ids")
+    kinds = ", ".join(f"{c} {t}" for c, t in light.dtypes)
+    spread = light.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
+    packed = spread.mapInArrow(pack_task(length), f"{kinds.replace('bigint', 'long')}, sequence_id long, offset long")
+    if not with_ids:
+        return packed
+    return packed.join(pieces.select("row", "ids"), "row").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

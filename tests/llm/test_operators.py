@@ -6,6 +6,7 @@ All texts, labels and vectors here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import binascii
 import os
 import random
 import re
@@ -187,6 +188,25 @@ def test_packing_restores_every_token(odd_documents, no_documents):
     assert packing.pack_documents(no_documents, VOCABULARY).count() == 0
 
 
+def test_packing_tasks_hold_no_token_ids(odd_documents, monkeypatch):
+    pack_task = packing.pack_task
+
+    def watched(length):
+        pack = pack_task(length)
+
+        def checked(batches):
+            for batch in batches:
+                assert "ids" not in batch.schema.names
+                yield batch
+
+        return lambda batches: pack(checked(batches))
+
+    monkeypatch.setattr(packing, "pack_task", watched)
+    rows = packing.pack_documents(odd_documents, VOCABULARY, length=64).collect()
+    assert all(len(r.ids) == 4 * r.length and binascii.crc32(r.ids) == r.ids_crc32 for r in rows)
+    assert {r.doc_id for r in rows} == {r.doc_id for r in odd_documents.collect()}
+
+
 def test_exchanges_never_need_more_sequences():
     lengths = np.random.Generator(np.random.PCG64(1)).integers(200, 700, 400)
     place, free = packing.best_fit(lengths, 1024)
